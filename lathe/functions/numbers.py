@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER_FORM = r"^[+-]?[0-9]+$"
+_INTEGER_FORM = r"\A[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:

@@ -28,7 +28,8 @@ def write_kv_text(df: DataFrame, path: str, key: str, value: str, single_file: b
 
 def read_kv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read key<TAB>value lines back as ``key, value`` strings, split at the first tab."""
-    lines = spark.read.text(path)
+    # Only LF ends a line: a carriage return inside a value is data.
+    lines = spark.read.option("lineSep", "\n").text(path)
     return lines.select(
         F.substring_index("value", "\t", 1).alias("key"),
         F.expr("CASE WHEN instr(value, '\t') > 0 THEN substring(value, instr(value, '\t') + 1) ELSE '' END")
