@@ -26,23 +26,25 @@ def _struct_schema(schema) -> StructType:
     return StructType.fromDDL(schema)
 
 
-def _emit(rows: list, names: list[str]) -> pa.RecordBatch:
+def _emit(rows: list, arrow_schema: pa.Schema) -> pa.RecordBatch:
+    names = arrow_schema.names
     cols = list(zip(*rows)) if rows else [[] for _ in names]
-    return pa.RecordBatch.from_pydict({n: list(c) for n, c in zip(names, cols)})
+    return pa.RecordBatch.from_pydict({n: list(c) for n, c in zip(names, cols)}, schema=arrow_schema)
 
 
 def _buffered(out_rows: Iterable[tuple], schema: StructType) -> Iterator[pa.RecordBatch]:
-    names = schema.fieldNames()
-    arrow_schema = None
+    """Group output tuples into Arrow batches typed exactly as the declared schema."""
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    arrow_schema = to_arrow_schema(schema)
     buf: list = []
     for r in out_rows:
         buf.append(tuple(r))
         if len(buf) >= _BATCH_ROWS:
-            yield _emit(buf, names)
+            yield _emit(buf, arrow_schema)
             buf = []
     if buf:
-        yield _emit(buf, names)
-    del arrow_schema
+        yield _emit(buf, arrow_schema)
 
 
 def flat_map_columns(df: DataFrame, rows: Column, keep: Iterable[str] = ()) -> DataFrame:

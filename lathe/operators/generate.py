@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -225,18 +226,66 @@ def gen_numbered_tuples(spark: SparkSession, n: int, seed: int = 0) -> DataFrame
 
 def radical_inverse(k, base: int, digits: int):
     """Radical inverse of the integer column ``k`` in ``base``: its digits mirrored after
-    the radix point, as a double. ``digits`` bounds the digit count of any k."""
-    positions = F.sequence(F.lit(0), F.lit(digits - 1))
+    the radix point, as a double. Digits are taken exactly with integer division by the
+    powers base^0 .. base^(digits-1), all of which fit in 64 bits."""
+    powers = F.array(*[F.lit(base**j).cast("bigint") for j in range(digits)])
     terms = F.transform(
-        positions,
-        lambda j: (F.floor(k / F.pow(F.lit(base), j)) % base) / F.pow(F.lit(base), j + 1),
+        powers,
+        lambda pw, j: F.pmod(F.expr("0").cast("bigint") + F.floor(k / pw), F.lit(base)).cast("double")
+        / (pw.cast("double") * base),
     )
     return F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)
 
 
+# Digit counts that cover every 64-bit index: 2^62 and 3^39 still fit in a bigint.
+_DIGITS = {2: 63, 3: 40}
+
+
 def gen_halton_points(spark: SparkSession, n: int, offset: int = 0) -> DataFrame:
     """``id, x, y``: Halton points in bases 2 and 3 for indices k = offset + id + 1."""
     k = F.col("id") + F.lit(offset + 1)
     return spark.range(0, n).select(
-        "id", radical_inverse(k, 2, 64).alias("x"), radical_inverse(k, 3, 41).alias("y")
+        "id", radical_inverse(k, 2, _DIGITS[2]).alias("x"), radical_inverse(k, 3, _DIGITS[3]).alias("y")
+    )
+
+
+def exact_inside(k: int) -> bool:
+    """Whether Halton point k lies in the circle inscribed in the unit square, decided on
+    the exact fractions x = a / 2^p and y = b / 3^q."""
+    a, p, m = 0, 0, k
+    while m:
+        m, d = divmod(m, 2)
+        a, p = a * 2 + d, p + 1
+    b, q, m = 0, 0, k
+    while m:
+        m, d = divmod(m, 3)
+        b, q = b * 3 + d, q + 1
+    dx, dy = 2 * a - 2**p, 2 * b - 3**q
+    return dx * dx * 9**q + dy * dy * 4**p <= 4**p * 9**q
+
+
+# Points whose double-precision distance is this close to the circle are decided exactly.
+_BORDER = 1e-9
+
+
+def halton_inside(spark: SparkSession, n: int, offset: int = 0) -> DataFrame:
+    """``id, inside`` for the first n Halton points.
+
+    The distance is computed in doubles inside generated code; only points within 1e-9 of
+    the circle (in practice none) are sent to an exact rational test in Python.
+    """
+    pts = gen_halton_points(spark, n, offset)
+    d = (F.col("x") - 0.5) * (F.col("x") - 0.5) + (F.col("y") - 0.5) * (F.col("y") - 0.5)
+    scored = pts.select("id", d.alias("d"))
+    clear = scored.where(F.abs(F.col("d") - 0.25) > _BORDER).select("id", (F.col("d") <= 0.25).alias("inside"))
+
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("boolean")
+    def decide(ks: pd.Series) -> pd.Series:
+        return pd.Series([exact_inside(int(k)) for k in ks])
+
+    close = scored.where(F.abs(F.col("d") - 0.25) <= _BORDER).select(
+        "id", decide(F.col("id") + F.lit(offset + 1)).alias("inside")
     )
+    return clear.unionByName(close)

@@ -8,6 +8,7 @@ of landing in one task; equal keys may appear in any order, so this is always al
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -136,7 +137,6 @@ def assign_range_bucket(df: DataFrame, key: str, boundaries: list) -> DataFrame:
         return df.withColumn("bucket", F.size(F.filter(arr, lambda b: b <= F.col(key))).cast("int"))
     from bisect import bisect_right
 
-    import pandas as pd
     from pyspark.sql.functions import pandas_udf
 
     shared = df.sparkSession.sparkContext.broadcast(bounds)

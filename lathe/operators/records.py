@@ -90,7 +90,7 @@ def parse_int_pairs(df: DataFrame, col: str = "line", keep=("file_name", "offset
     sign and decimal digits within the 32-bit range; such rows carry null numbers.
     """
     toks = token_array(col)
-    first_txt = F.element_at(toks, 1)
+    first_txt = F.try_element_at(toks, F.lit(1))
     second_txt = F.try_element_at(toks, F.lit(2))
     first = strict_int(first_txt)
     second = F.when(second_txt.isNull(), F.lit(0)).otherwise(strict_int(second_txt))
