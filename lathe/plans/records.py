@@ -258,3 +258,28 @@ WHERE record_type = 1 AND fields >= 5
 SMS_STATUS_COUNT_SQL = f"""
 SELECT status, count(*)::BIGINT AS count FROM ({SMS_RECORDS_SQL}) s GROUP BY status
 """
+
+
+def sort_by_temperature(
+    spark: SparkSession, tables_dir: str, n: int | None = None, output: str | None = None
+) -> DataFrame:
+    """Valid readings in global temperature order, stored as gzip block-compressed
+    container files (temperature -> line) whose name order is temperature order.
+
+    The range sort is staged once as Parquet; global positions come from per-file row
+    counts, and the containers are cut from the positioned rows by position ranges.
+    """
+    from lathe.sources.seqfile import write_sequence_file
+
+    lines = R.parse_fixed_width(table(spark, tables_dir, "weather_lines"), keep=("file_name", "offset", "line"))
+    readings = R.valid_readings(lines).select("temperature", "line", "file_name", "offset")
+    parts = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = output or fresh_dir(spark, "sorted-temperatures")
+    staged = path + "-staged"
+    O.sort_total(readings, ["temperature"], parts).select("temperature", "line").write.mode(
+        "errorifexists"
+    ).parquet(staged)
+    positioned = O.positions_from_files(spark, staged)
+    containers = positioned.repartitionByRange(parts, "position").sortWithinPartitions("position")
+    write_sequence_file(containers, path, "temperature", "line", codec="gzip")
+    return positioned.select("position", "temperature", "line")

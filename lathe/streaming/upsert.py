@@ -1,0 +1,101 @@
+"""Versioned result tables upserted once per micro-batch."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_VERSION = "v="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def committed_versions(spark: SparkSession, result_dir: str) -> list[int]:
+    """Batch ids of the result versions whose write completed (a _SUCCESS marker)."""
+    fs, p, jvm = _fs(spark, result_dir)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(_VERSION):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[len(_VERSION):]))
+    return sorted(out)
+
+
+def version_path(result_dir: str, batch_id: int) -> str:
+    return f"{result_dir.rstrip('/')}/{_VERSION}{batch_id:012d}"
+
+
+def read_result(spark: SparkSession, result_dir: str, schema: str) -> DataFrame:
+    """The current result table: its latest committed version (empty before any batch)."""
+    versions = committed_versions(spark, result_dir)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(version_path(result_dir, versions[-1]))
+
+
+def upsert_batch(
+    spark: SparkSession,
+    result_dir: str,
+    batch_id: int,
+    updates: DataFrame,
+    keys: list[str],
+    merge: list[Column],
+) -> None:
+    """Merge one batch's per-key rows into the version before ``batch_id`` and write
+    version ``batch_id``. Writing the same batch again replaces the same version."""
+    earlier = [v for v in committed_versions(spark, result_dir) if v < batch_id]
+    if earlier:
+        base = spark.read.parquet(version_path(result_dir, earlier[-1]))
+        combined = base.unionByName(updates).groupBy(*keys).agg(*merge)
+    else:
+        combined = updates.groupBy(*keys).agg(*merge)
+    combined.write.mode("overwrite").parquet(version_path(result_dir, batch_id))
+
+
+def run_upsert_stream(
+    spark: SparkSession,
+    source_dir: str,
+    source_schema: str,
+    prepare: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    merge: list[Column],
+    result_dir: str,
+    checkpoint_dir: str,
+    quarantine: Callable[[DataFrame], DataFrame] | None = None,
+    quarantine_dir: str | None = None,
+    files_per_batch: int = 1,
+) -> None:
+    """Process every file that has arrived in ``source_dir`` and stop.
+
+    ``prepare`` turns a batch of source rows into per-key rows (``keys`` plus the merged
+    columns); ``merge`` are the aggregate expressions that fold them into the result.
+    Rows selected by ``quarantine`` are stored under ``quarantine_dir/batch=<id>``.
+    """
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        if quarantine is not None and quarantine_dir:
+            quarantine(batch).write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/batch={batch_id:012d}")
+        upsert_batch(spark, result_dir, batch_id, prepare(batch), keys, merge)
+
+    stream = (
+        spark.readStream.schema(source_schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
+        .parquet(source_dir)
+    )
+    query = (
+        stream.writeStream.foreachBatch(each)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
