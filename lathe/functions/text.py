@@ -34,7 +34,7 @@ def blank_split(line) -> Column:
     of only spaces and tabs gives none, and a null line gives none.
     """
     c = _col(line)
-    trimmed = F.regexp_replace(c, r"[ \t]+$", "")
+    trimmed = F.regexp_replace(c, r"[ \t]+\z", "")
     pieces = F.split(trimmed, r"[ \t]", -1)
     return (
         F.when(c.isNull(), F.array().cast("array<string>"))

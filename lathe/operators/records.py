@@ -117,7 +117,7 @@ def split_fields(line: Column, sep: str = ";") -> Column:
 
     An empty line gives one empty piece, as Java's String.split does.
     """
-    trimmed = F.regexp_replace(line, "(" + _quote(sep) + ")+$", "")
+    trimmed = F.regexp_replace(line, "(" + _quote(sep) + r")+\z", "")
     return (
         F.when(line == F.lit(""), F.array(F.lit("")))
         .when(trimmed == F.lit(""), F.array().cast("array<string>"))

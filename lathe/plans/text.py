@@ -197,3 +197,29 @@ FROM (
                        generate_subscripts(regexp_extract_all(line, '[A-Z][a-z]+'), 1) AS pos) t
 )
 """
+
+_BLANK_PIECES_SQL = r"""
+SELECT file_name, "offset",
+       CASE WHEN line IS NULL THEN []::VARCHAR[]
+            WHEN line = '' THEN ['']
+            WHEN regexp_replace(line, '[ \t]+$', '') = '' THEN []::VARCHAR[]
+            ELSE regexp_split_to_array(regexp_replace(line, '[ \t]+$', ''), '[ \t]') END AS pieces
+FROM text_lines
+"""
+
+SPLIT_ON_BLANKS_SQL = f"""
+SELECT file_name, "offset", (i - 1)::INTEGER AS position, pieces[i] AS word
+FROM ({_BLANK_PIECES_SQL}) p, LATERAL (SELECT unnest(range(1, len(pieces) + 1)) AS i) r
+"""
+
+AGGREGATE_WORD_HISTOGRAM_SQL = f"""
+WITH c AS (SELECT word, count(*) AS c
+           FROM (SELECT unnest(pieces) AS word FROM ({_BLANK_PIECES_SQL}) p) w GROUP BY word),
+     s AS (SELECT count(*)::BIGINT AS d, min(c) AS mn, max(c) AS mx, sum(c) AS s1, sum(c * c) AS s2 FROM c)
+SELECT d AS distinct_words, mn::BIGINT AS min_count,
+       (SELECT c FROM c ORDER BY c LIMIT 1 OFFSET (SELECT d // 2 FROM s))::BIGINT AS median_count,
+       mx::BIGINT AS max_count,
+       CASE WHEN d > 0 THEN s1::DOUBLE / d END AS mean_count,
+       CASE WHEN d > 0 THEN sqrt(s2::DOUBLE / d - (s1::DOUBLE / d) * (s1::DOUBLE / d)) END AS stddev_count
+FROM s
+"""
