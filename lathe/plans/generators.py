@@ -70,3 +70,11 @@ def random_text_writer(spark: SparkSession, tables_dir: str, seed: int = 0) -> D
     lines = table(spark, tables_dir, "text_lines")
     total = lines.agg(F.coalesce(F.sum(F.octet_length("line")), F.lit(0))).first()[0]
     return G.gen_random_text(spark, total, VOCABULARY, seed)
+
+
+def pi_hex_digits(spark: SparkSession, tables_dir: str, start: int = 1) -> DataFrame:
+    """Hexadecimal digits of pi from ``start``, as many as there are small files."""
+    from lathe.operators.digits import pi_hex_digits as digits
+
+    n = table(spark, tables_dir, "small_files").count()
+    return digits(spark, start, n)

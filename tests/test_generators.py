@@ -84,3 +84,13 @@ def test_random_text_shapes_and_determinism(spark):
 def test_numbered_rows(spark):
     got = sorted(tuple(r) for r in G.gen_numbered_rows(spark, 20).collect())
     assert got[17] == (17, "value17") and len(got) == 20
+
+
+def test_pi_hex_digits(spark):
+    from lathe.operators.digits import hex_digits_at, pi_hex_digits
+
+    # The first 50 hexadecimal digits of pi after the point.
+    known = "243F6A8885A308D313198A2E03707344A4093822299F31D008"
+    got = "".join(r.digit for r in pi_hex_digits(spark, 1, 50, block=7, blocks_per_task=2).orderBy("position").collect())
+    assert got == known
+    assert hex_digits_at(17, 5) == known[16:21]
