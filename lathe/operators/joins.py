@@ -26,12 +26,31 @@ def join_inner(inputs: list[DataFrame], key: str = "key", value: str = "value")
     return reduce(lambda a, b: a.join(b, "key", "inner"), _slots(inputs, key, value))
 
 
-def join_outer(inputs: list[DataFrame], key: str = "key", value: str = "value") -> DataFrame:
-    """Keys present in any input; an input without the key leaves a null slot.
+def _full_outer(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Full outer join on ``key`` as inner join plus the unmatched rows of each side.
 
-    Joining by column name merges the key of both sides, so no coalesce is needed.
+    Adaptive execution can split a skewed partition of an inner or anti join but not of
+    a full outer join, so this form keeps a hot key from landing in a single task. The
+    anti joins probe the other side's distinct keys, which are aggregated partially
+    before the shuffle.
     """
-    return reduce(lambda a, b: a.join(b, "key", "full"), _slots(inputs, key, value))
+    a_vals = [c for c in a.columns if c != "key"]
+    b_vals = [c for c in b.columns if c != "key"]
+    a_keys = a.select("key").distinct()
+    b_keys = b.select("key").distinct()
+    both = a.join(b, "key", "inner")
+    only_a = a.join(b_keys, "key", "left_anti").select(
+        "key", *a_vals, *[F.lit(None).cast(b.schema[c].dataType).alias(c) for c in b_vals]
+    )
+    only_b = b.join(a_keys, "key", "left_anti").select(
+        "key", *[F.lit(None).cast(a.schema[c].dataType).alias(c) for c in a_vals], *b_vals
+    )
+    return both.unionByName(only_a).unionByName(only_b)
+
+
+def join_outer(inputs: list[DataFrame], key: str = "key", value: str = "value") -> DataFrame:
+    """Keys present in any input; an input without the key leaves a null slot."""
+    return reduce(_full_outer, _slots(inputs, key, value))
 
 
 def join_override(inputs: list[DataFrame], key: str = "key", value: str = "value") -> DataFrame:

@@ -79,7 +79,13 @@ def terasort(spark: SparkSession, tables_dir: str, output: str | None = None, sy
     ).parquet(path + "-bad-records")
     good = raw.where(F.col("length") == V.RECORD_BYTES).select("key", "value")
     n = _sort_partitions(spark, good.count())
-    write_fixed_records(O.sort_total(good, ["key"], n), path, sync=sync)
+    from lathe.operators.metrics import with_counters
+
+    counted, written = with_counters(O.sort_total(good, ["key"], n), F.concat("key", "value"), "terasort")
+    write_fixed_records(counted, path, sync=sync)
+    spark.createDataFrame([written.get], "records bigint, bytes bigint").write.mode("errorifexists").json(
+        path + "-counters"
+    )
     back = read_fixed_records(spark, path)
     return numbered_in_file_order(back).select("position", "key", "value")
 
@@ -135,11 +141,9 @@ def assign_prefix_bucket(spark: SparkSession, tables_dir: str, n: int = 8) -> Da
 
 def record_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and summed record bytes of the input (a null record counts 0 bytes)."""
-    raw = table(spark, tables_dir, "sort_input")
-    return raw.agg(
-        F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum(F.coalesce(F.octet_length("record"), F.lit(0))), F.lit(0)).cast("bigint").alias("bytes"),
-    )
+    from lathe.operators.metrics import record_metrics as metrics
+
+    return metrics(table(spark, tables_dir, "sort_input"), "record")
 
 
 def random_writer(spark: SparkSession, tables_dir: str, seed: int = 0, bytes_per_partition: int = 1 << 30) -> DataFrame:

@@ -71,3 +71,19 @@ def test_sort_partitioned_sorts_each_part(spark):
         assert all(a.key.encode() <= b.key.encode() for a, b in zip(rs, rs[1:]))
         for r in rs:
             assert owner.setdefault(r.key, p) == p
+
+
+def test_outer_join_null_keys_never_match(spark):
+    a = spark.createDataFrame([(None, "a"), ("1", "b")], "key string, value string")
+    b = spark.createDataFrame([(None, "x"), ("1", "y")], "key string, value string")
+    got = sorted(J.join_outer([a, b]).collect(), key=repr)
+    assert sorted(map(tuple, got), key=repr) == sorted([(None, "a", None), (None, None, "x"), ("1", "b", "y")], key=repr)
+
+
+def test_counters_beside_a_write(spark, scratch):
+    from lathe.operators.metrics import with_counters
+
+    df = spark.createDataFrame([(b"ab",), (None,), (b"c",)], "r binary")
+    counted, obs = with_counters(df, "r")
+    counted.write.parquet(scratch + "/w")
+    assert obs.get == {"records": 3, "bytes": 3}

@@ -92,8 +92,9 @@ def test_word_count_laws(spark):
         "split_on_blanks", "aggregate_word_histogram",
     ],
 )
-def test_text_jobs_match_reference_sql(spark, name):
-    folder = tables_dir()
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_text_jobs_match_reference_sql(spark, name, scale):
+    folder = tables_dir(scale)
     sql = getattr(P, (name if name != "aggregate_word_count" else "word_count").upper() + "_SQL")
     ok, a, b = same_rows(getattr(P, name)(spark, folder), duck(folder), sql)
     assert ok, (len(a), len(b))
