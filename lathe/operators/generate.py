@@ -97,28 +97,32 @@ def ascii_record(row: int, x: int) -> tuple[bytes, bytes]:
 
 
 def _record_batches(ascii: bool):
-    make = ascii_record if ascii else binary_record
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import numpy as np
+
+        from lathe.operators.records128 import ascii_block, binary_block, states
+
+        build = ascii_block if ascii else binary_block
         for b in batches:
-            ids = b.column(0).to_pylist()
-            if not ids:
+            ids = b.column(0).to_numpy()
+            n = len(ids)
+            if not n:
                 continue
-            rows, keys, values = [], [], []
-            x = lcg_state(ids[0])
-            prev = ids[0]
-            for i in ids:
-                if i != prev:
-                    x = lcg_state(i) if i != prev + 1 else (LCG_MULTIPLIER * x + LCG_INCREMENT) & _MASK128
-                    prev = i
-                k, v = make(i, x)
-                rows.append(i)
-                keys.append(k)
-                values.append(v)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows, pa.int64()), pa.array(keys, pa.binary()), pa.array(values, pa.binary())],
-                names=["row", "key", "value"],
-            )
+            # Ids of one batch are consecutive when they come from a range; otherwise
+            # every run of consecutive ids is jumped to separately.
+            breaks = np.flatnonzero(np.diff(ids) != 1) + 1
+            blocks = []
+            for seg in np.split(ids, breaks):
+                blocks.append(build(seg, states(lcg_state(int(seg[0])), len(seg))))
+            block = np.vstack(blocks)
+            keys = pa.FixedSizeBinaryArray.from_buffers(
+                pa.binary(KEY_BYTES), n, [None, pa.py_buffer(np.ascontiguousarray(block[:, :KEY_BYTES]).tobytes())]
+            ).cast(pa.binary())
+            values = pa.FixedSizeBinaryArray.from_buffers(
+                pa.binary(RECORD_BYTES - KEY_BYTES), n,
+                [None, pa.py_buffer(np.ascontiguousarray(block[:, KEY_BYTES:]).tobytes())],
+            ).cast(pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), keys, values], names=["row", "key", "value"])
 
     return run
 
