@@ -115,11 +115,12 @@ def secondary_sort(
     pairs = good_pairs(spark, tables_dir)
     path = output or fresh_dir(spark, "secondary-sort")
     write_quarantine(_pairs(spark, tables_dir).where("bad"), path)
-    placed = pairs.select("first", "second").repartition(n, "first")
-    headers = placed.select("first").distinct().select(
-        "first", F.lit(None).cast("int").alias("second"), F.lit(0).alias("_kind")
+    # One row per group (aggregated before its shuffle) marks where each group starts;
+    # groups and their markers are hashed together into n files and sorted inside each.
+    headers = pairs.groupBy("first").agg(F.lit(0).alias("_kind")).select(
+        "first", F.lit(None).cast("int").alias("second"), "_kind"
     )
-    body = placed.select("first", "second", F.lit(1).alias("_kind"))
+    body = pairs.select("first", "second", F.lit(1).alias("_kind"))
     text = (
         headers.unionByName(body)
         .repartition(n, "first")
