@@ -293,3 +293,37 @@ def halton_inside(spark: SparkSession, n: int, offset: int = 0) -> DataFrame:
         "id", decide(F.col("id") + F.lit(offset + 1)).alias("inside")
     )
     return clear.unionByName(close)
+
+
+def _exact_ratio(scale: int):
+    from decimal import ROUND_HALF_UP, Decimal, localcontext
+
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("decimal(38,20)")
+    def ratio(inside: pd.Series, total: pd.Series) -> pd.Series:
+        out = []
+        with localcontext() as ctx:
+            ctx.prec = 80
+            for i, t in zip(inside, total):
+                out.append(
+                    None if not t else (Decimal(int(i) * scale) / Decimal(int(t))).quantize(
+                        Decimal("1e-20"), rounding=ROUND_HALF_UP
+                    )
+                )
+        return pd.Series(out, dtype=object)
+
+    return ratio
+
+
+def region_fraction(df: DataFrame, predicate, scale: int = 1) -> DataFrame:
+    """``inside, outside, estimate``: rows meeting ``predicate`` and the others, and
+    scale * inside / rows as a decimal(38,20) rounded half up (null without rows).
+
+    The counts are one partial/final aggregation; the estimate is computed exactly from
+    the single result row.
+    """
+    p = F.expr(predicate) if isinstance(predicate, str) else predicate
+    counts = df.agg(F.count_if(p).alias("inside"), F.count_if(~p).alias("outside"))
+    total = F.col("inside") + F.col("outside")
+    return counts.select("inside", "outside", _exact_ratio(scale)(F.col("inside"), total).alias("estimate"))

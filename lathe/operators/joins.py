@@ -70,6 +70,12 @@ def join_override(inputs: list[DataFrame], key: str = "key", value: str = "value
     return tagged.join(winner, ["key", "_src"], "inner").select("key", "value")
 
 
+def swap_key_value(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
+    """Exchange the key and value columns, other columns unchanged."""
+    cols = [F.col(value).alias(key) if c == key else F.col(key).alias(value) if c == value else F.col(c) for c in df.columns]
+    return df.select(*cols)
+
+
 def union_inputs(inputs: list[DataFrame]) -> DataFrame:
     """All rows of all inputs (UNION ALL); listing an input twice repeats its rows."""
     return reduce(lambda a, b: a.unionByName(b), inputs)

@@ -149,9 +149,29 @@ def assign_range_bucket(df: DataFrame, key: str, boundaries: list) -> DataFrame:
     return df.withColumn("bucket", find(F.col(key)))
 
 
+def place_by_bucket(df: DataFrame, bucket: str, n: int) -> DataFrame:
+    """Send each row to partition number ``bucket`` (0 .. n-1) without sampling or
+    hashing, so partition order follows bucket order."""
+    return df.repartitionById(n, F.col(bucket))
+
+
 def assign_prefix_bucket(df: DataFrame, key: str, n: int) -> DataFrame:
     """``bucket`` = first three key bytes (big-endian, zero-padded) div ceil(2^24 / n)."""
     if not 1 <= n <= 1 << 24:
         raise ValueError("bucket count must be in 1 .. 2^24")
     width = -(-(1 << 24) // n)
     return df.withColumn("bucket", (unsigned_prefix(key, 3) / F.lit(width)).cast("int"))
+
+
+def ranks_from_positions(positioned: DataFrame, group: str, position: str = "position", name: str = "rank") -> DataFrame:
+    """1-based rank of each row in its group from global positions of a total sort by
+    (group, order): position minus the group's first position, plus one.
+
+    The group starts come from an aggregation (one row per group); the join back is an
+    equi-join that adaptive execution splits when one group is very large, so no group
+    is ever gathered into one task.
+    """
+    starts = positioned.groupBy(group).agg(F.min(position).alias("_first"))
+    return positioned.join(starts, group).withColumn(
+        name, (F.col(position) - F.col("_first") + 1).cast("int")
+    ).drop("_first")

@@ -25,21 +25,8 @@ def pi_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``inside, outside, estimate``: four times the share of Halton points k = 1..N inside
     the inscribed circle, N the weather line count; the estimate is rounded half up to
     20 decimal places from the exact counts."""
-    from decimal import ROUND_HALF_UP, Decimal
-
     n = table(spark, tables_dir, "weather_lines").count()
-    counts = G.halton_inside(spark, n).agg(
-        F.count_if("inside").alias("inside"), F.count_if(~F.col("inside")).alias("outside")
-    )
-    inside, outside = counts.first()
-    estimate = (
-        (Decimal(4 * inside) / Decimal(n)).quantize(Decimal(1).scaleb(-20), rounding=ROUND_HALF_UP)
-        if n
-        else None
-    )
-    return spark.createDataFrame(
-        [(inside, outside, estimate)], "inside bigint, outside bigint, estimate decimal(38,20)"
-    )
+    return G.region_fraction(G.halton_inside(spark, n), F.col("inside"), scale=4)
 
 
 def _vocabulary() -> list[str]:

@@ -67,8 +67,7 @@ def union_inputs(spark: SparkSession, tables_dir: str, inputs=DEFAULT_INPUTS) ->
 
 
 def swap_key_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kv = _records(spark, tables_dir)
-    return kv.select("dataset", F.col("value").alias("key"), F.col("key").alias("value"))
+    return J.swap_key_value(_records(spark, tables_dir).select("dataset", "key", "value"))
 
 
 def sort_partitioned(

@@ -135,9 +135,17 @@ def secondary_sort(
     return O.group_ranks(pairs, "first", F.asc("second")).select("first", "rank", "second")
 
 
-def sort_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pairs = good_pairs(spark, tables_dir)
-    return O.group_ranks(pairs, "first", F.desc("second")).select("first", "rank", "second")
+def sort_mixed(spark: SparkSession, tables_dir: str, n: int | None = None, output: str | None = None) -> DataFrame:
+    """Pairs ordered by first ascending and second descending, written as range-partitioned
+    Parquet files in that order; ranks inside each group come from global positions."""
+    pairs = good_pairs(spark, tables_dir).select("first", "second")
+    parts = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = output or fresh_dir(spark, "sort-mixed")
+    O.sort_total(pairs, [F.col("first").asc(), F.col("second").desc()], parts).write.mode(
+        "errorifexists"
+    ).parquet(path)
+    positioned = O.positions_from_files(spark, path)
+    return O.ranks_from_positions(positioned, "first").select("first", "rank", "second")
 
 
 # ---- call detail records -------------------------------------------------------------

@@ -94,3 +94,21 @@ def test_pi_hex_digits(spark):
     got = "".join(r.digit for r in pi_hex_digits(spark, 1, 50, block=7, blocks_per_task=2).orderBy("position").collect())
     assert got == known
     assert hex_digits_at(17, 5) == known[16:21]
+
+
+def test_region_fraction_matches_exact_rounding(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    df = spark.range(0, 7).toDF("i")
+    row = G.region_fraction(df, "i < 3", scale=4).first()
+    assert (row.inside, row.outside) == (3, 4)
+    assert row.estimate == (Decimal(12) / Decimal(7)).quantize(Decimal("1e-20"), rounding=ROUND_HALF_UP)
+
+
+def test_place_by_bucket_keeps_bucket_order(spark):
+    from lathe.operators import ordering as O
+
+    df = spark.createDataFrame([(bytes([b, 0, 0]),) for b in range(0, 256, 5)], "key binary")
+    placed = O.place_by_bucket(O.assign_prefix_bucket(df, "key", 4), "bucket", 4)
+    got = placed.select("bucket", F.spark_partition_id().alias("p")).collect()
+    assert all(r.bucket == r.p for r in got)
