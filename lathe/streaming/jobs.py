@@ -27,48 +27,52 @@ class StreamFolders:
     quarantine: str | None = None
 
 
-def word_count_stream(spark: SparkSession, folders: StreamFolders, files_per_batch: int = 1) -> DataFrame:
+def word_count_stream(spark: SparkSession, folders: StreamFolders, files_per_batch: int = 64) -> DataFrame:
+    merge = [F.sum("count").alias("count")]
     run_upsert_stream(
         spark, folders.source, LINES_SCHEMA,
         prepare=lambda b: T.word_count(b),
-        keys=["word"], merge=[F.sum("count").alias("count")],
+        keys=["word"], merge=merge,
         result_dir=folders.result, checkpoint_dir=folders.checkpoint, files_per_batch=files_per_batch,
     )
-    return read_result(spark, folders.result, "word string, count bigint")
+    return read_result(spark, folders.result, "word string, count bigint", ["word"], merge)
 
 
-def sms_status_count_stream(spark: SparkSession, folders: StreamFolders, files_per_batch: int = 1) -> DataFrame:
+def sms_status_count_stream(spark: SparkSession, folders: StreamFolders, files_per_batch: int = 64) -> DataFrame:
     def parsed(b: DataFrame) -> DataFrame:
         return R.classify_call_records(R.parse_delimited(b, keep=("file_name", "offset", "line")))
 
+    merge = [F.sum("count").alias("count")]
     run_upsert_stream(
         spark, folders.source, LINES_SCHEMA,
         prepare=lambda b: R.sms_status_count(parsed(b).where(~F.col("bad"))),
-        keys=["status"], merge=[F.sum("count").alias("count")],
+        keys=["status"], merge=merge,
         result_dir=folders.result, checkpoint_dir=folders.checkpoint,
         quarantine=lambda b: parsed(b).where("bad").select("file_name", "offset", "line"),
         quarantine_dir=folders.quarantine, files_per_batch=files_per_batch,
     )
-    return read_result(spark, folders.result, "status string, count bigint")
+    return read_result(spark, folders.result, "status string, count bigint", ["status"], merge)
 
 
-def max_temperature_by_year_stream(spark: SparkSession, folders: StreamFolders, files_per_batch: int = 1) -> DataFrame:
+def max_temperature_by_year_stream(spark: SparkSession, folders: StreamFolders, files_per_batch: int = 64) -> DataFrame:
+    merge = [F.max("temperature").alias("temperature")]
     run_upsert_stream(
         spark, folders.source, LINES_SCHEMA,
         prepare=lambda b: R.max_temperature_by_year(R.weather_readings(b)),
-        keys=["year"], merge=[F.max("temperature").alias("temperature")],
+        keys=["year"], merge=merge,
         result_dir=folders.result, checkpoint_dir=folders.checkpoint,
         quarantine=lambda b: R.weather_readings(b).where(~F.col("parsed")).select("file_name", "offset", "line"),
         quarantine_dir=folders.quarantine, files_per_batch=files_per_batch,
     )
-    return read_result(spark, folders.result, "year int, temperature int")
+    return read_result(spark, folders.result, "year int, temperature int", ["year"], merge)
 
 
-def pageview_count_stream(spark: SparkSession, folders: StreamFolders, files_per_batch: int = 1) -> DataFrame:
+def pageview_count_stream(spark: SparkSession, folders: StreamFolders, files_per_batch: int = 64) -> DataFrame:
+    merge = [F.sum("pageview").alias("pageview")]
     run_upsert_stream(
         spark, folders.source, ACCESS_SCHEMA,
         prepare=pageviews,
-        keys=["url"], merge=[F.sum("pageview").alias("pageview")],
+        keys=["url"], merge=merge,
         result_dir=folders.result, checkpoint_dir=folders.checkpoint, files_per_batch=files_per_batch,
     )
-    return read_result(spark, folders.result, "url string, pageview bigint")
+    return read_result(spark, folders.result, "url string, pageview bigint", ["url"], merge)

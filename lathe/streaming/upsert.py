@@ -1,13 +1,25 @@
-"""Versioned result tables upserted once per micro-batch."""
+"""Keyed result tables upserted once per micro-batch, merged on read.
+
+Layout under the result folder:
+
+* ``delta/batch=<id>`` - the per-key partial rows of one micro-batch;
+* ``base/batch=<id>`` - a compacted snapshot of every batch up to ``<id>``.
+
+A batch writes only its own delta (cost proportional to the batch, not to the table).
+Every ``compact_every`` batches the latest base and the newer deltas are folded into a
+new base. Readers merge the latest complete base with the complete deltas after it. A
+folder counts only once its ``_SUCCESS`` marker exists, and a replayed batch overwrites
+the folder it wrote before, so a restart after any failure neither loses nor repeats
+rows.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-_VERSION = "v="
+_BATCH = "batch="
 
 
 def _fs(spark: SparkSession, path: str):
@@ -16,30 +28,40 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed_versions(spark: SparkSession, result_dir: str) -> list[int]:
-    """Batch ids of the result versions whose write completed (a _SUCCESS marker)."""
-    fs, p, jvm = _fs(spark, result_dir)
+def committed(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids of the complete (``_SUCCESS``-marked) sub-folders of ``folder``."""
+    fs, p, jvm = _fs(spark, folder)
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(_VERSION):
+        if st.isDirectory() and name.startswith(_BATCH):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[len(_VERSION):]))
+                out.append(int(name[len(_BATCH):]))
     return sorted(out)
 
 
-def version_path(result_dir: str, batch_id: int) -> str:
-    return f"{result_dir.rstrip('/')}/{_VERSION}{batch_id:012d}"
+def _path(result_dir: str, kind: str, batch_id: int) -> str:
+    return f"{result_dir.rstrip('/')}/{kind}/{_BATCH}{batch_id:012d}"
+
+
+def _merged(spark: SparkSession, result_dir: str, upto: int | None, keys: list[str], merge: list[Column]):
+    """Latest base at or below ``upto`` merged with the complete deltas after it."""
+    bases = [b for b in committed(spark, f"{result_dir}/base") if upto is None or b <= upto]
+    base = bases[-1] if bases else -1
+    deltas = [d for d in committed(spark, f"{result_dir}/delta") if d > base and (upto is None or d <= upto)]
+    paths = ([_path(result_dir, "base", base)] if bases else []) + [_path(result_dir, "delta", d) for d in deltas]
+    if not paths:
+        return None
+    frames = spark.read.parquet(*paths)
+    return frames.groupBy(*keys).agg(*merge)
 
 
-def read_result(spark: SparkSession, result_dir: str, schema: str) -> DataFrame:
-    """The current result table: its latest committed version (empty before any batch)."""
-    versions = committed_versions(spark, result_dir)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(version_path(result_dir, versions[-1]))
+def read_result(spark: SparkSession, result_dir: str, schema: str, keys: list[str], merge: list[Column]) -> DataFrame:
+    """The current result table: one row per key over every committed batch."""
+    merged = _merged(spark, result_dir, None, keys, merge)
+    return merged if merged is not None else spark.createDataFrame([], schema)
 
 
 def upsert_batch(
@@ -49,16 +71,13 @@ def upsert_batch(
     updates: DataFrame,
     keys: list[str],
     merge: list[Column],
+    compact_every: int = 10,
 ) -> None:
-    """Merge one batch's per-key rows into the version before ``batch_id`` and write
-    version ``batch_id``. Writing the same batch again replaces the same version."""
-    earlier = [v for v in committed_versions(spark, result_dir) if v < batch_id]
-    if earlier:
-        base = spark.read.parquet(version_path(result_dir, earlier[-1]))
-        combined = base.unionByName(updates).groupBy(*keys).agg(*merge)
-    else:
-        combined = updates.groupBy(*keys).agg(*merge)
-    combined.write.mode("overwrite").parquet(version_path(result_dir, batch_id))
+    """Store one batch's per-key rows; every ``compact_every`` batches, compact."""
+    updates.groupBy(*keys).agg(*merge).write.mode("overwrite").parquet(_path(result_dir, "delta", batch_id))
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        merged = _merged(spark, result_dir, batch_id, keys, merge)
+        merged.write.mode("overwrite").parquet(_path(result_dir, "base", batch_id))
 
 
 def run_upsert_stream(
@@ -72,19 +91,21 @@ def run_upsert_stream(
     checkpoint_dir: str,
     quarantine: Callable[[DataFrame], DataFrame] | None = None,
     quarantine_dir: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int = 64,
+    compact_every: int = 10,
 ) -> None:
     """Process every file that has arrived in ``source_dir`` and stop.
 
     ``prepare`` turns a batch of source rows into per-key rows (``keys`` plus the merged
-    columns); ``merge`` are the aggregate expressions that fold them into the result.
-    Rows selected by ``quarantine`` are stored under ``quarantine_dir/batch=<id>``.
+    columns); ``merge`` are the aggregate expressions that fold rows of one key together
+    (a sum of counts, a maximum, ...), applied within a batch and across batches. Rows
+    selected by ``quarantine`` are stored under ``quarantine_dir/batch=<id>``.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if quarantine is not None and quarantine_dir:
-            quarantine(batch).write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/batch={batch_id:012d}")
-        upsert_batch(spark, result_dir, batch_id, prepare(batch), keys, merge)
+            quarantine(batch).write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/{_BATCH}{batch_id:012d}")
+        upsert_batch(spark, result_dir, batch_id, prepare(batch), keys, merge, compact_every)
 
     stream = (
         spark.readStream.schema(source_schema)

@@ -3,7 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from lathe.streaming import jobs as S
-from lathe.streaming.upsert import committed_versions, upsert_batch, version_path
+from lathe.streaming.upsert import committed, read_result, upsert_batch
 
 
 def folders(base):
@@ -31,15 +31,16 @@ def test_word_count_stream_resumes_without_double_counting(spark, scratch):
     assert final == {"x": 3, "y": 2, "z": 1, "w": 2}
 
 
-def test_replayed_batch_rewrites_its_own_version(spark, scratch):
+def test_replayed_batch_rewrites_its_own_delta_and_compacts(spark, scratch):
     result = os.path.join(scratch, "res")
     merge = [F.sum("count").alias("count")]
-    batch = spark.createDataFrame([("a", 1)], "word string, count bigint")
-    upsert_batch(spark, result, 0, batch, ["word"], merge)
-    upsert_batch(spark, result, 1, batch, ["word"], merge)
-    upsert_batch(spark, result, 1, batch, ["word"], merge)  # the same batch after a crash
-    assert committed_versions(spark, result) == [0, 1]
-    assert spark.read.parquet(version_path(result, 1)).first()["count"] == 2
+    batch = spark.createDataFrame([("a", 1), ("b", 2), ("a", 1)], "word string, count bigint")
+    for batch_id in (0, 1, 1, 2, 3):  # batch 1 again, as after a crash before its commit
+        upsert_batch(spark, result, batch_id, batch, ["word"], merge, compact_every=2)
+    assert committed(spark, result + "/delta") == [0, 1, 2, 3]
+    assert committed(spark, result + "/base") == [1, 3]
+    got = dict(read_result(spark, result, "word string, count bigint", ["word"], merge).collect())
+    assert got == {"a": 8, "b": 8}
 
 
 def test_late_years_and_quarantine(spark, scratch):
