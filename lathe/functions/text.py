@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The five token separators: space, tab, line feed, carriage return and form feed.
+# Tokens are runs of characters other than the five separators: space, tab, line feed,
+# carriage return and form feed.
 # Vertical tab, no-break space and every other character belong to tokens, so the
 # regular-expression class \s (which also matches vertical tab) must not be used.
-SEPARATOR_CLASS = r"[ \t\n\r\f]"
+TOKEN_PATTERN = r"[^ \t\n\r\f]+"
 
 # Characters above U+FFFF take two UTF-16 code units.
 _ASTRAL = r"[\x{10000}-\x{10FFFF}]"
@@ -21,10 +22,10 @@ def _col(c) -> Column:
 def token_array(line) -> Column:
     """Array of the maximal runs of non-separator characters of ``line``.
 
-    A null or blank line gives an empty array; no token is empty.
+    A null or blank line gives an empty array; no token is empty. One regular-expression
+    pass with no lambda, so the expression stays inside generated code.
     """
-    parts = F.split(F.coalesce(_col(line), F.lit("")), SEPARATOR_CLASS + "+")
-    return F.filter(parts, lambda t: t != F.lit(""))
+    return F.regexp_extract_all(F.coalesce(_col(line), F.lit("")), F.lit(TOKEN_PATTERN), 0)
 
 
 def blank_split(line) -> Column:
@@ -53,6 +54,12 @@ def match_texts(line, regex: str, group: int = 0) -> Column:
 
 
 def utf16_length(s) -> Column:
-    """Length in UTF-16 code units: characters above U+FFFF count two."""
+    """Length in UTF-16 code units: characters above U+FFFF count two.
+
+    A string whose UTF-8 byte count equals its character count is ASCII and needs no
+    further look; only the others are scanned for characters above U+FFFF.
+    """
     c = _col(s)
-    return F.length(c) + F.regexp_count(c, F.lit(_ASTRAL))
+    return F.when(F.octet_length(c) == F.length(c), F.length(c)).otherwise(
+        F.length(c) + F.regexp_count(c, F.lit(_ASTRAL))
+    )
