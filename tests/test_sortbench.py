@@ -190,3 +190,23 @@ def test_random_writer_budget_and_seed(spark):
     c = G.gen_random_bytes(spark, 200_000, seed=1, bytes_per_partition=1 << 30).collect()
     d = G.gen_random_bytes(spark, 200_000, seed=2, bytes_per_partition=1 << 30).collect()
     assert sorted(map(tuple, b)) == sorted(map(tuple, c)) != sorted(map(tuple, d))
+
+
+def test_validation_catches_a_planted_swap(spark, scratch):
+    out = os.path.join(scratch, "sorted")
+    gen = G.gen_sort_records(spark, 400)
+    write_fixed_records(O.sort_total(gen.select("key", "value"), ["key"], 3), out)
+    clean = read_fixed_records(spark, out).select("file_name", "offset", F.concat("key", "value").alias("record"))
+    report = {r.kind: r for r in V.validation_report(clean).collect()}
+    assert set(report) == {"checksum"}
+    assert report["checksum"].checksum == crc_sum_hex(gen)
+    # Swap the keys of the second and fifth records of the first file.
+    rows = clean.collect()
+    first = sorted((r for r in rows if r.file_name == rows[0].file_name), key=lambda r: r.offset)
+    a, b = first[1], first[4]
+    swapped = [
+        (r.file_name, r.offset, bytes(b.record) if r is a else bytes(a.record) if r is b else bytes(r.record)) for r in rows
+    ]
+    bad = spark.createDataFrame(swapped, "file_name string, offset bigint, record binary")
+    kinds = [r.kind for r in V.validation_report(bad).collect()]
+    assert kinds.count("misorder") >= 1 and "checksum" in kinds
