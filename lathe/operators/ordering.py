@@ -72,8 +72,8 @@ def positions_from_files(spark: SparkSession, path: str, name: str = "position")
 def group_ranks(df: DataFrame, group: str, order: Column, name: str = "rank") -> DataFrame:
     """Secondary sort: 1-based position of each row inside its group under ``order``.
 
-    The window needs each group in one task, which is the defining contract of a
-    secondary sort (a group's values are seen together, in order).
+    The window needs each group in one task, which is what a secondary sort promises:
+    a group's values are seen together, in order.
     """
     w = Window.partitionBy(group).orderBy(order)
     return df.withColumn(name, F.row_number().over(w).cast("int"))

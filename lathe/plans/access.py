@@ -46,7 +46,8 @@ def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile(access, pageviews(access))
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views under their names.
+# The same results stated in SQL (DuckDB dialect), over the tables registered as views
+# under their names.
 PAGEVIEW_COUNT_SQL = "SELECT url, count(*)::BIGINT AS pageview FROM access_log GROUP BY url"
 
 RECONCILE_COUNTS_SQL = """

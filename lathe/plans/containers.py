@@ -84,7 +84,8 @@ def tuple_roundtrip(spark: SparkSession, tables_dir: str, seed: int = 0) -> Data
     return read_tuples(spark, path, [0, 1, 2])
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views under their names.
+# The same results stated in SQL (DuckDB dialect), over the tables registered as views
+# under their names.
 SEQUENCE_FILE_ROUNDTRIP_SQL = "SELECT dataset, key, value FROM kv_records"
 WRITE_COMPRESSED_SQL = SEQUENCE_FILE_ROUNDTRIP_SQL
 CONVERT_FORMAT_SQL = "SELECT key, value FROM kv_records"

@@ -48,7 +48,8 @@ def multi_file_word_count(spark: SparkSession, tables_dir: str, output: str | No
     return back.select(F.col("key").alias("word"), F.col("value").cast("bigint").alias("count"))
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views under their names.
+# The same results stated in SQL (DuckDB dialect), over the tables registered as views
+# under their names.
 PACK_SMALL_FILES_SQL = """
 SELECT path, octet_length(content)::BIGINT AS length, content FROM small_files
 """

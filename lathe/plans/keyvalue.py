@@ -100,7 +100,8 @@ def sort_total(spark: SparkSession, tables_dir: str, n: int = 8, output: str | N
     return O.positions_from_files(spark, path).select("position", "key", "value")
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views under their names.
+# The same results stated in SQL (DuckDB dialect), over the tables registered as views
+# under their names.
 def _slot_sql(i: int, name: str) -> str:
     return f"(SELECT key, value AS v{i} FROM kv_records WHERE dataset = '{name}')"
 

@@ -174,7 +174,8 @@ def sms_status_count(spark: SparkSession, tables_dir: str, output: str | None =
     return back.select(F.col("key").alias("status"), F.col("value").cast("bigint").alias("count"))
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views under their names.
+# The same results stated in SQL (DuckDB dialect), over the tables registered as views
+# under their names.
 _WEATHER_FIELDS_SQL = r"""
 SELECT file_name, "offset", line,
        CASE WHEN length(line) >= 15 THEN substr(line, 5, 11) END AS station,

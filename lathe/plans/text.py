@@ -120,7 +120,8 @@ def approx_word_length_median(spark: SparkSession, tables_dir: str) -> DataFrame
     return T.approx_word_length_median(_lines(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views under their names.
+# The same results stated in SQL (DuckDB dialect), over the tables registered as views
+# under their names.
 # The token class is the five separators; lengths add one unit per character above U+FFFF.
 _TOKENS_SQL = r"unnest(regexp_extract_all(line, '[^ \t\n\r\f]+'))"
 _U16 = r"(length(word) + length(regexp_replace(word, '[^\x{10000}-\x{10FFFF}]', '', 'g')))"

@@ -46,31 +46,6 @@ def require_new_output(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output folder already exists: {path}")
 
 
-def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
-    """(full path, length) of the data files directly inside a folder, in name order.
-
-    Only file-system metadata is listed; hidden files such as ``_SUCCESS`` are skipped.
-    """
-    fs, p = _hadoop_path(spark, folder)
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isFile() and not name.startswith(("_", ".")):
-            out.append((st.getPath().toString(), int(st.getLen())))
-    return sorted(out)
-
-
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of a tables folder, ``{tables_dir}/{name}.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Write an intermediate result to the shared work folder and read it back.
-
-    This cuts lineage (a lost executor recomputes from the stored table, not from the
-    start of the job) and lets a costly input be scanned several times cheaply.
-    """
-    path = fresh_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)

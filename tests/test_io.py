@@ -104,7 +104,7 @@ def test_lines_with_origin_offsets_and_terminators(spark, scratch):
 
 
 @pytest.mark.parametrize("name", ["pack_small_files", "multi_file_word_count"])
-def test_file_jobs_match_reference_sql(spark, name):
+def test_file_jobs_match_their_sql(spark, name):
     folder = tables_dir()
     ok, a, b = same_rows(getattr(PF, name)(spark, folder), duck(folder), getattr(PF, name.upper() + "_SQL"))
     assert ok, (len(a), len(b))
@@ -116,7 +116,7 @@ def test_file_jobs_match_reference_sql(spark, name):
                  ("numbered_rows", "NUMBERED_ROWS_SQL")],
 )
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_container_jobs_match_reference_sql(spark, name, sql, scale):
+def test_container_jobs_match_their_sql(spark, name, sql, scale):
     folder = tables_dir(scale)
     ok, a, b = same_rows(getattr(C, name)(spark, folder), duck(folder), getattr(C, sql))
     assert ok, (len(a), len(b))
@@ -129,3 +129,11 @@ def test_tuples_project_by_position(spark):
     assert all(0 <= int(r.f2.split(":")[1]) < n for r in rows.values())
     again = {r.key: r.f2 for r in C.tuple_roundtrip(spark, tables_dir("sf0.001"), seed=3).collect()}
     assert again == {k: r.f2 for k, r in rows.items()}
+
+
+def test_read_lines_ends_lines_at_lf_cr_and_crlf(spark, scratch):
+    from lathe.sources.files import read_lines
+
+    path = os.path.join(scratch, "t.txt")
+    open(path, "wb").write(b"a\r\nb\rc\n\nd")
+    assert [r.line for r in read_lines(spark, path).collect()] == ["a", "b", "c", "", "d"]

@@ -43,7 +43,7 @@ def test_copartitioned_join_moves_no_rows(spark):
     "name", ["join_inner", "join_outer", "join_override", "join_copartitioned", "union_inputs", "swap_key_value"]
 )
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_key_value_jobs_match_reference_sql(spark, name, scale):
+def test_key_value_jobs_match_their_sql(spark, name, scale):
     folder = tables_dir(scale)
     ok, a, b = same_rows(getattr(P, name)(spark, folder), duck(folder), getattr(P, name.upper() + "_SQL"))
     assert ok, (len(a), len(b))

@@ -131,7 +131,7 @@ def test_sort_by_temperature_laws(spark):
     ],
 )
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_record_jobs_match_reference_sql(spark, name, scale):
+def test_record_jobs_match_their_sql(spark, name, scale):
     folder = tables_dir(scale)
     ok, a, b = same_rows(getattr(P, name)(spark, folder), duck(folder), getattr(P, name.upper() + "_SQL"))
     assert ok, (len(a), len(b))

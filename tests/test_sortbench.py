@@ -210,3 +210,18 @@ def test_validation_catches_a_planted_swap(spark, scratch):
     bad = spark.createDataFrame(swapped, "file_name string, offset bigint, record binary")
     kinds = [r.kind for r in V.validation_report(bad).collect()]
     assert kinds.count("misorder") >= 1 and "checksum" in kinds
+
+
+def test_vectorised_records_equal_record_by_record_construction():
+    import numpy as np
+
+    from lathe.operators.records128 import ascii_block, binary_block, states
+
+    first = 987_654_321
+    limbs = states(G.lcg_state(first), 300)
+    rows = np.arange(first, first + 300, dtype=np.int64)
+    binary, printable = binary_block(rows, limbs), ascii_block(rows, limbs)
+    for j in range(300):
+        x = G.lcg_state(first + j)
+        assert bytes(binary[j]) == b"".join(G.binary_record(first + j, x))
+        assert bytes(printable[j]) == b"".join(G.ascii_record(first + j, x))

@@ -93,7 +93,7 @@ def test_word_count_laws(spark):
     ],
 )
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_text_jobs_match_reference_sql(spark, name, scale):
+def test_text_jobs_match_their_sql(spark, name, scale):
     folder = tables_dir(scale)
     sql = getattr(P, (name if name != "aggregate_word_count" else "word_count").upper() + "_SQL")
     ok, a, b = same_rows(getattr(P, name)(spark, folder), duck(folder), sql)
