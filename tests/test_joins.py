@@ -87,3 +87,34 @@ def test_counters_beside_a_write(spark, scratch):
     counted, obs = with_counters(df, "r")
     counted.write.parquet(scratch + "/w")
     assert obs.get == {"records": 3, "bytes": 3}
+
+
+def test_joins_with_a_hot_key_under_skew_splitting(spark):
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        hot = [("h", f"l{i}") for i in range(3000)] + [(str(i), f"x{i}") for i in range(200)]
+        left = spark.createDataFrame(hot, "key string, value string")
+        right = spark.createDataFrame([("h", "r1"), ("h", "r2"), ("7", "r3"), ("zz", "r4")], "key string, value string")
+        inner = J.join_inner([left, right]).collect()
+        assert len(inner) == 3000 * 2 + 1
+        outer = J.join_outer([left, right]).collect()
+        assert len(outer) == 3000 * 2 + 1 + 199 + 1
+        assert sum(1 for r in outer if r.key == "zz" and r.v0 is None) == 1
+        override = J.join_override([left, right]).collect()
+        assert sorted(r.value for r in override if r.key == "h") == ["r1", "r2"]
+        assert len(override) == 2 + 1 + 199 + 1
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
