@@ -16,18 +16,29 @@ from lathe.sources.seqfile import read_sequence_file, write_sequence_file
 PACKED_FILE_BYTES = 128 << 20
 
 
-def pack_small_files(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Compact the files into container files of full path -> bytes, empty files kept.
+def pack_small_files(
+    spark: SparkSession, tables_dir: str, output: str | None = None, container: str = "parquet"
+) -> DataFrame:
+    """Compact the files into containers of full path -> bytes, empty files kept.
 
     Files are spread over about total/128 MiB containers, sorted by path inside each.
+    ``container='parquet'`` (the default) stays in the JVM end to end;
+    ``container='sequence'`` writes typed key/value container files (Text -> bytes)
+    through Python row conversion, for tools that read that format.
     """
     files = table(spark, tables_dir, "small_files").select("path", "content")
     total = files.agg(F.coalesce(F.sum(F.octet_length("content")), F.lit(0))).first()[0]
     n = max(1, math.ceil(total / PACKED_FILE_BYTES))
     packed = files.repartition(n, "path").sortWithinPartitions("path")
     path = output or fresh_dir(spark, "packed")
-    write_sequence_file(packed, path, "path", "content")
-    back = read_sequence_file(spark, path, "path string, content binary")
+    if container == "sequence":
+        write_sequence_file(packed, path, "path", "content")
+        back = read_sequence_file(spark, path, "path string, content binary")
+    elif container == "parquet":
+        packed.write.mode("errorifexists").parquet(path)
+        back = spark.read.parquet(path)
+    else:
+        raise ValueError("container must be 'parquet' or 'sequence'")
     return back.select("path", F.octet_length("content").cast("bigint").alias("length"), "content")
 
 

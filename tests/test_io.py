@@ -137,3 +137,10 @@ def test_read_lines_ends_lines_at_lf_cr_and_crlf(spark, scratch):
     path = os.path.join(scratch, "t.txt")
     open(path, "wb").write(b"a\r\nb\rc\n\nd")
     assert [r.line for r in read_lines(spark, path).collect()] == ["a", "b", "c", "", "d"]
+
+
+def test_pack_small_files_as_typed_containers(spark):
+    folder = tables_dir("sf0.001")
+    a = sorted((r.path, bytes(r.content)) for r in PF.pack_small_files(spark, folder, container="sequence").collect())
+    b = sorted((r.path, bytes(r.content)) for r in spark.read.parquet(f"{folder}/small_files.parquet").collect())
+    assert a == b
