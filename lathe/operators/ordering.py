@@ -54,8 +54,11 @@ def positions_from_files(spark: SparkSession, path: str, name: str = "position")
     """Read sorted Parquet output and number its rows globally in file-name order.
 
     Each file's row index comes from the scan's metadata; per-file counts (one row per
-    file, a size bounded by the number of files) give each file's starting offset.
+    file) give each file's starting offset. The per-file table is broadcast only when the
+    folder's file count is within the runtime's bound.
     """
+    from lathe.runtime import per_file_side
+
     rows = spark.read.parquet(path).select(
         "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_idx")
     )
@@ -63,7 +66,7 @@ def positions_from_files(spark: SparkSession, path: str, name: str = "position")
     w = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     starts = per_file.select("_file", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_start"))
     return (
-        rows.join(F.broadcast(starts), "_file")
+        rows.join(per_file_side(spark, path, starts), "_file")
         .withColumn(name, F.col("_start") + F.col("_idx"))
         .drop("_file", "_idx", "_start")
     )

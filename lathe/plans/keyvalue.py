@@ -79,6 +79,7 @@ def sort_partitioned(
     path = output or fresh_dir(spark, "sort-partitioned")
     placed.select("part", "key", "value").write.mode("errorifexists").parquet(path)
     stored = O.positions_from_files(spark, path, "_global")
+    # One row per part: n rows, fixed by the caller.
     starts = stored.groupBy("part").agg(F.min("_global").alias("_first"))
     return (
         stored.join(F.broadcast(starts), "part")

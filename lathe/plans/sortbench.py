@@ -37,13 +37,16 @@ def _sort_partitions(spark: SparkSession, records: int) -> int:
     return max(floor, math.ceil(records * V.RECORD_BYTES / SORTED_FILE_BYTES))
 
 
-def numbered_in_file_order(df: DataFrame, name: str = "position") -> DataFrame:
-    """Number records read from fixed-length files globally, in file-name then offset
-    order, using per-file record counts (one row per file) as starting offsets."""
+def numbered_in_file_order(df: DataFrame, folder: str, name: str = "position") -> DataFrame:
+    """Number records read from the fixed-length files of ``folder`` globally, in
+    file-name then offset order, using per-file record counts (one row per file) as
+    starting offsets; that table is broadcast only for a bounded number of files."""
+    from lathe.runtime import per_file_side
+
     per_file = df.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     starts = per_file.select("file_name", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_start"))
-    return df.join(F.broadcast(starts), "file_name").withColumn(
+    return df.join(per_file_side(df.sparkSession, folder, starts), "file_name").withColumn(
         name, F.col("_start") + F.floor(F.col("offset") / F.lit(V.RECORD_BYTES))
     ).drop("_start")
 
@@ -87,7 +90,7 @@ def terasort(spark: SparkSession, tables_dir: str, output: str | None = None, sy
         path + "-counters"
     )
     back = read_fixed_records(spark, path)
-    return numbered_in_file_order(back).select("position", "key", "value")
+    return numbered_in_file_order(back, path).select("position", "key", "value")
 
 
 def teravalidate(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

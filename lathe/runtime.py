@@ -46,6 +46,24 @@ def require_new_output(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output folder already exists: {path}")
 
 
+def file_count(spark: SparkSession, folder: str) -> int:
+    """Number of files below ``folder``, from one file-system metadata call."""
+    fs, p = _hadoop_path(spark, folder)
+    return int(fs.getContentSummary(p).getFileCount())
+
+
+# Per-file tables (a few numbers per file) are broadcast up to this many files; beyond it
+# they are joined by a shuffle.
+BROADCAST_FILES = 1_000_000
+
+
+def per_file_side(spark: SparkSession, folder: str, per_file: DataFrame) -> DataFrame:
+    """``per_file`` marked for broadcast when ``folder`` holds few enough files."""
+    from pyspark.sql import functions as F
+
+    return F.broadcast(per_file) if file_count(spark, folder) <= BROADCAST_FILES else per_file
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of a tables folder, ``{tables_dir}/{name}.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
