@@ -17,9 +17,16 @@ def work_root(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "no shared work folder: set spark.checkpoint.dir to a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no shared work folder: set spark.checkpoint.dir to a folder every executor can reach"
+            )
+        # A local session has one machine, so a fresh temporary folder is shared by all
+        # of its tasks; it is recorded on the session for the jobs that follow.
+        import tempfile
+
+        base = tempfile.mkdtemp(prefix="lathe-work-")
+        spark.conf.set("spark.checkpoint.dir", base)
     return base.rstrip("/")
 
 
