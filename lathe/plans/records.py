@@ -109,30 +109,23 @@ def secondary_sort(
 ) -> DataFrame:
     """Group pairs by first with seconds ascending; write each group after a separator.
 
-    Groups are hashed to n files and sorted inside each, so a group is never split
-    across files. The text rows are the separator then first<TAB>second lines.
+    Groups are hashed to n files; the rank window runs on that same partitioning (no
+    further exchange) and its sorted output is written as text, the separator line
+    emitted before each group's first row, so a group is never split across files.
     """
     pairs = good_pairs(spark, tables_dir)
     path = output or fresh_dir(spark, "secondary-sort")
     write_quarantine(_pairs(spark, tables_dir).where("bad"), path)
-    # One row per group (aggregated before its shuffle) marks where each group starts;
-    # groups and their markers are hashed together into n files and sorted inside each.
-    headers = pairs.groupBy("first").agg(F.lit(0).alias("_kind")).select(
-        "first", F.lit(None).cast("int").alias("second"), "_kind"
-    )
-    body = pairs.select("first", "second", F.lit(1).alias("_kind"))
-    text = (
-        headers.unionByName(body)
-        .repartition(n, "first")
-        .sortWithinPartitions("first", "_kind", "second")
-        .select(
-            F.when(F.col("_kind") == 0, F.lit(GROUP_SEPARATOR))
-            .otherwise(F.concat_ws("\t", F.col("first").cast("string"), F.col("second").cast("string")))
-            .alias("value")
-        )
+    placed = pairs.select("first", "second").repartition(n, "first")
+    ranked = O.group_ranks(placed, "first", F.asc("second"))
+    line = F.concat_ws("\t", F.col("first").cast("string"), F.col("second").cast("string"))
+    text = ranked.sortWithinPartitions("first", "second").select(
+        F.explode(
+            F.when(F.col("rank") == 1, F.array(F.lit(GROUP_SEPARATOR), line)).otherwise(F.array(line))
+        ).alias("value")
     )
     text.write.mode("errorifexists").text(path)
-    return O.group_ranks(pairs, "first", F.asc("second")).select("first", "rank", "second")
+    return ranked.select("first", "rank", "second")
 
 
 def sort_mixed(spark: SparkSession, tables_dir: str, n: int | None = None, output: str | None = None) -> DataFrame:
