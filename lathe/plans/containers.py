@@ -84,6 +84,18 @@ def tuple_roundtrip(spark: SparkSession, tables_dir: str, seed: int = 0) -> Data
     return read_tuples(spark, path, [0, 1, 2])
 
 
+def kv_checksum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``records, checksum``: row count and the order-independent sum of CRC-32 over each
+    record's UTF-8 key, a tab and its value, as lower-case hex. Two copies of a data set
+    in any order or file layout give the same row, so it verifies container and format
+    round trips without comparing rows."""
+    from lathe.operators.validate import checksum
+
+    kv = table(spark, tables_dir, "kv_records")
+    record = F.encode(F.concat_ws("\t", F.col("key"), F.col("value")), "UTF-8")
+    return checksum(kv, record)
+
+
 # The same results stated in SQL (DuckDB dialect), over the tables registered as views
 # under their names.
 SEQUENCE_FILE_ROUNDTRIP_SQL = "SELECT dataset, key, value FROM kv_records"

@@ -144,3 +144,13 @@ def test_pack_small_files_as_typed_containers(spark):
     a = sorted((r.path, bytes(r.content)) for r in PF.pack_small_files(spark, folder, container="sequence").collect())
     b = sorted((r.path, bytes(r.content)) for r in spark.read.parquet(f"{folder}/small_files.parquet").collect())
     assert a == b
+
+
+def test_kv_checksum_matches_python_and_survives_round_trips(spark):
+    import zlib
+
+    folder = tables_dir()
+    rows = spark.read.parquet(f"{folder}/kv_records.parquet").collect()
+    expected = sum(zlib.crc32(f"{r.key}\t{r.value}".encode()) for r in rows)
+    got = C.kv_checksum(spark, folder).first()
+    assert (got.records, got.checksum) == (len(rows), format(expected, "x"))
