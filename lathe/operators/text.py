@@ -113,15 +113,19 @@ def word_stddev(df: DataFrame, col: str = "line") -> DataFrame:
 
 
 def word_median(df: DataFrame, col: str = "line") -> DataFrame:
-    """Token count and lower median token length (never an average of two lengths)."""
+    """Token count and lower median token length (never an average of two lengths).
+
+    The median is the smallest length whose running count reaches half the tokens, read
+    from the length histogram with a running total in one aggregation.
+    """
     hist = word_length_histogram(df, col)
-    w = Window.orderBy("length").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = hist.select("length", F.sum("count").over(w).alias("cum"))
-    totals = hist.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("words"))
-    median = running.crossJoin(totals).where(F.col("cum") * 2 >= F.col("words")).agg(
-        F.min("length").cast("int").alias("median")
+    running = Window.orderBy("length").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(F.lit(0))
+    steps = hist.select("length", F.sum("count").over(running).alias("cum"), F.sum("count").over(whole).alias("n"))
+    return steps.agg(
+        F.coalesce(F.max("n"), F.lit(0)).cast("bigint").alias("words"),
+        F.min(F.when(F.col("cum") * 2 >= F.col("n"), F.col("length"))).cast("int").alias("median"),
     )
-    return totals.crossJoin(median).select("words", "median")
 
 
 def aggregate_word_histogram(df: DataFrame, col: str = "line") -> DataFrame:
@@ -134,29 +138,26 @@ def aggregate_word_histogram(df: DataFrame, col: str = "line") -> DataFrame:
     pieces = df.select(F.explode(blank_split(col)).alias("word"))
     per_word = pieces.groupBy("word").agg(F.count(F.lit(1)).alias("c"))
     spectrum = per_word.groupBy("c").agg(F.count(F.lit(1)).alias("k"))
-    w = Window.orderBy("c").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = spectrum.select("c", "k", F.sum("k").over(w).alias("cum"))
-    totals = spectrum.agg(
-        F.coalesce(F.sum("k"), F.lit(0)).cast("bigint").alias("distinct_words"),
-        F.min("c").alias("min_count"),
-        F.max("c").alias("max_count"),
-        F.sum(F.col("c") * F.col("k")).alias("s1"),
-        F.sum(F.col("c") * F.col("c") * F.col("k")).alias("s2"),
-    )
+    running = Window.orderBy("c").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(F.lit(0))
+    steps = spectrum.select("c", "k", F.sum("k").over(running).alias("cum"), F.sum("k").over(whole).alias("d"))
     # Upper median: element at 0-based index floor(d / 2) of the ascending counts, i.e. the
     # smallest count whose running total exceeds floor(d / 2).
-    median = (
-        running.crossJoin(totals.select("distinct_words"))
-        .where(F.col("cum") > F.floor(F.col("distinct_words") / 2))
-        .agg(F.min("c").alias("median_count"))
+    totals = steps.agg(
+        F.coalesce(F.max("d"), F.lit(0)).cast("bigint").alias("distinct_words"),
+        F.min("c").cast("bigint").alias("min_count"),
+        F.min(F.when(F.col("cum") > F.floor(F.col("d") / 2), F.col("c"))).cast("bigint").alias("median_count"),
+        F.max("c").cast("bigint").alias("max_count"),
+        F.sum(F.col("c") * F.col("k")).alias("s1"),
+        F.sum(F.col("c") * F.col("c") * F.col("k")).alias("s2"),
     )
     n = F.col("distinct_words").cast("double")
     mean = F.col("s1").cast("double") / n
-    return totals.crossJoin(median).select(
+    return totals.select(
         "distinct_words",
-        F.col("min_count").cast("bigint").alias("min_count"),
-        F.col("median_count").cast("bigint").alias("median_count"),
-        F.col("max_count").cast("bigint").alias("max_count"),
+        "min_count",
+        "median_count",
+        "max_count",
         F.when(F.col("distinct_words") > 0, mean).alias("mean_count"),
         F.when(
             F.col("distinct_words") > 0, F.sqrt(F.col("s2").cast("double") / n - mean * mean)

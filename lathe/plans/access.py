@@ -16,10 +16,13 @@ def pageviews(access: DataFrame) -> DataFrame:
 
 def reconcile(access: DataFrame, views: DataFrame) -> DataFrame:
     """``rows, total, ok``: ok when the page views add up to the access rows, and there
-    were any. Both sides are one-row aggregates."""
-    rows = access.agg(F.count(F.lit(1)).alias("rows"))
-    total = views.agg(F.coalesce(F.sum("pageview"), F.lit(0)).cast("bigint").alias("total"))
-    return rows.crossJoin(total).select(
+    were any. Both sides are one-row aggregates, stacked and folded into one row."""
+    rows = access.agg(F.count(F.lit(1)).alias("rows"), F.lit(0).cast("bigint").alias("total"))
+    total = views.agg(
+        F.lit(0).cast("bigint").alias("rows"), F.coalesce(F.sum("pageview"), F.lit(0)).cast("bigint").alias("total")
+    )
+    both = rows.unionByName(total).agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
+    return both.select(
         "rows", "total", ((F.col("rows") == F.col("total")) & (F.col("rows") > 0)).alias("ok")
     )
 

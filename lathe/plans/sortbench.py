@@ -178,6 +178,15 @@ def sort_benchmark(spark: SparkSession, tables_dir: str, output: str | None = No
         F.count_if(F.col("kind") == "boundary").alias("boundary_errors"),
         F.max(F.when(F.col("kind") == "checksum", F.col("checksum"))).alias("output_checksum"),
     )
-    return in_sum.crossJoin(counts).select(
-        "records", F.col("checksum").alias("input_checksum"), "output_checksum", "misorders", "boundary_errors"
+    # Two one-row results stacked and folded into one row.
+    stacked = in_sum.select(
+        "records", F.col("checksum").alias("input_checksum"),
+        F.lit(None).cast("string").alias("output_checksum"),
+        F.lit(None).cast("bigint").alias("misorders"), F.lit(None).cast("bigint").alias("boundary_errors"),
+    ).unionByName(
+        counts.select(
+            F.lit(None).cast("bigint").alias("records"), F.lit(None).cast("string").alias("input_checksum"),
+            "output_checksum", "misorders", "boundary_errors",
+        )
     )
+    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
