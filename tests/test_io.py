@@ -79,6 +79,7 @@ def test_text_output_rejects_tabs(spark, scratch):
 
 
 def test_whole_files_include_empty_ones(spark, scratch):
+    # Made-up files: an empty one and one of bytes that are not text.
     root = os.path.join(scratch, "files")
     os.makedirs(os.path.join(root, "d"))
     open(os.path.join(root, "empty"), "wb").close()

@@ -47,6 +47,7 @@ def test_short_line_keeps_row_with_null_fields(spark):
 
 
 def test_call_records_status_counts(spark):
+    # Made-up call records, including deliberately malformed lines.
     df = lines(spark, "1;1;10;20;6", "2;01;10;20;6", "3;0;10;20;6", "4;1;10;20;06", "5;x;1;2;6", "", "6;1;2")
     calls = R.classify_call_records(R.parse_delimited(df, keep=("file_name", "offset", "line")))
     got = {tuple(r) for r in R.sms_status_count(calls.where(~F.col("bad"))).collect()}
@@ -65,6 +66,7 @@ def test_delimited_fields(spark, line, fields, rtype, status):
 
 
 def test_int_pairs_example(spark):
+    # Made-up pair lines, including deliberately malformed numbers.
     df = lines(spark, "2 5", "1 9", "1 -3", "1 9 7", "2", "", " +7\t007 ", "12a 3", "3 99999999999")
     pairs = R.parse_int_pairs(df)
     good = pairs.where(~F.col("bad"))

@@ -163,6 +163,7 @@ def test_fixed_records_round_trip_and_partial_file(spark, scratch):
     )
     with pytest.raises(Exception):
         write_fixed_records(gen, out)
+    # A made-up truncated record file: 150 bytes is one and a half records.
     bad = os.path.join(scratch, "bad")
     os.makedirs(bad)
     with open(os.path.join(bad, "part-00000"), "wb") as f:
