@@ -45,6 +45,7 @@ def pageview_count(spark: SparkSession, tables_dir: str, output: str | None = No
 
 
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Access rows, summed page views and whether they agree (and are non-zero)."""
     access = table(spark, tables_dir, "access_log")
     return reconcile(access, pageviews(access))
 

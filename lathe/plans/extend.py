@@ -70,6 +70,7 @@ class RecordChecksum(X.TaskFunction):
 
 
 def map_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A task function per partition of the sort input: records, bytes and CRC-32 sum per task."""
     raw = table(spark, tables_dir, "sort_input").select("record")
     return X.map_partitions(raw, RecordChecksum, "task int, records bigint, bytes bigint, checksum string")
 

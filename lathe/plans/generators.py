@@ -17,6 +17,7 @@ def row_range(spark: SparkSession, tables_dir: str, rows=None, slices: int = 8)
 
 
 def halton_points(spark: SparkSession, tables_dir: str, offset: int = 0) -> DataFrame:
+    """Halton points in bases 2 and 3, as many as there are weather lines."""
     n = table(spark, tables_dir, "weather_lines").count()
     return G.gen_halton_points(spark, n, offset)
 

@@ -32,18 +32,21 @@ def _write_tuples(df: DataFrame, output: str | None, spark: SparkSession, name:
 
 
 def join_inner(spark: SparkSession, tables_dir: str, inputs=DEFAULT_INPUTS, output: str | None = None) -> DataFrame:
+    """Inner join of the named inputs on the key, stored as key plus a tuple of value slots."""
     out = J.join_inner(_inputs(spark, tables_dir, inputs))
     _write_tuples(out, output, spark, "join-inner")
     return out
 
 
 def join_outer(spark: SparkSession, tables_dir: str, inputs=DEFAULT_INPUTS, output: str | None = None) -> DataFrame:
+    """Full outer join of the named inputs on the key, stored as key plus a tuple of value slots."""
     out = J.join_outer(_inputs(spark, tables_dir, inputs))
     _write_tuples(out, output, spark, "join-outer")
     return out
 
 
 def join_override(spark: SparkSession, tables_dir: str, inputs=DEFAULT_INPUTS) -> DataFrame:
+    """For each key, every row of the rightmost named input that holds it."""
     return J.join_override(_inputs(spark, tables_dir, inputs))
 
 
@@ -60,6 +63,7 @@ def join_copartitioned(
 
 
 def union_inputs(spark: SparkSession, tables_dir: str, inputs=DEFAULT_INPUTS) -> DataFrame:
+    """All rows of the named inputs, repeated rows kept."""
     kv = _records(spark, tables_dir)
     return J.union_inputs([kv.where(F.col("dataset") == name) for name in inputs]).select(
         "dataset", "key", "value"
@@ -67,6 +71,7 @@ def union_inputs(spark: SparkSession, tables_dir: str, inputs=DEFAULT_INPUTS) ->
 
 
 def swap_key_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record with key and value exchanged."""
     return J.swap_key_value(_records(spark, tables_dir).select("dataset", "key", "value"))
 
 

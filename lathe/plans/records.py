@@ -18,6 +18,7 @@ ORIGIN = ("file_name", "offset")
 
 
 def quarantine_path(output: str) -> str:
+    """Folder beside ``output`` that receives the malformed lines of a job."""
     return output.rstrip("/") + "-quarantine"
 
 
@@ -36,10 +37,12 @@ def _weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_fixed_width(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station, year, temperature, quality and validity of every weather line."""
     return R.parse_fixed_width(table(spark, tables_dir, "weather_lines"))
 
 
 def valid_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather lines with a present temperature and an accepted quality code."""
     parsed = R.parse_fixed_width(table(spark, tables_dir, "weather_lines"))
     return R.valid_readings(parsed)
 
@@ -57,6 +60,7 @@ def max_temperature_by_year(spark: SparkSession, tables_dir: str, output: str |
 
 
 def max_temperature_by_station_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest valid temperature and number of valid readings per station and year."""
     return R.max_temperature_by_station_year(_weather(spark, tables_dir)).select(
         "station", "year", "temperature", "readings"
     )
@@ -78,24 +82,29 @@ def parse_int_pairs(spark: SparkSession, tables_dir: str, output: str | None = N
 
 
 def good_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integer pairs of the lines whose used tokens are 32-bit integers."""
     return _pairs(spark, tables_dir).where(~F.col("bad"))
 
 
 def sum_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """64-bit total and row count of the second numbers per first number."""
     return R.sum_by_key(good_pairs(spark, tables_dir)).select("first", "total", "rows")
 
 
 def max_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest second number per first number, with no validity filter."""
     return R.max_per_key(good_pairs(spark, tables_dir)).select("first", "second")
 
 
 def first_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per first number, one line holding its largest second number."""
     pairs = good_pairs(spark, tables_dir)
     top = O.first_per_group(pairs, "first", F.desc("second"))
     return top.select("first", "second", "file_name", "offset")
 
 
 def partition_by_group(spark: SparkSession, tables_dir: str, n: int = 8) -> DataFrame:
+    """Pairs hashed into n partitions by first number, with the partition of each row."""
     pairs = good_pairs(spark, tables_dir)
     return O.partition_by_group(pairs, "first", n).select("first", "second", F.col("bucket").cast("int"))
 
@@ -150,10 +159,12 @@ def _calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The positional fields of every call detail record line."""
     return R.parse_delimited(table(spark, tables_dir, "cdr_lines"))
 
 
 def sms_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status field of every SMS record (type 1 with five fields)."""
     return R.sms_records(parse_delimited(spark, tables_dir)).select("file_name", "offset", "status")
 
 

@@ -116,14 +116,17 @@ def terasum(spark: SparkSession, tables_dir: str, output: str | None = None) ->
 
 
 def find_misordered_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose key is below the key just before them in the same file."""
     return V.misordered(_good(spark, tables_dir))
 
 
 def find_boundary_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decreases along the first and last keys of the files in file-name order."""
     return V.boundary_violations(_good(spark, tables_dir))
 
 
 def split_points(spark: SparkSession, tables_dir: str, n: int = 8, sample_size: int = 100_000) -> DataFrame:
+    """n-1 boundary keys cutting the records into n nearly equal ranges."""
     return O.split_points(_good(spark, tables_dir), "key", n, sample_size)
 
 
@@ -138,6 +141,7 @@ def assign_range_bucket(spark: SparkSession, tables_dir: str, n: int = 8) -> Dat
 
 
 def assign_prefix_bucket(spark: SparkSession, tables_dir: str, n: int = 8) -> DataFrame:
+    """Range bucket of every record from its first three key bytes, without sampling."""
     raw = table(spark, tables_dir, "sort_input")
     return O.assign_prefix_bucket(raw, "record", n).select("file_name", "offset", "bucket")
 

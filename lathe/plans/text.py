@@ -40,12 +40,14 @@ def aggregate_word_count(spark: SparkSession, tables_dir: str, output: str | Non
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per whitespace token of every line, with its position in the line."""
     return T.tokenize(_lines(spark, tables_dir)).select(
         "file_name", "offset", F.col("position").cast("int"), "word"
     )
 
 
 def split_on_blanks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per piece of every line cut at each space or tab."""
     return T.split_on_blanks(_lines(spark, tables_dir)).select(
         "file_name", "offset", F.col("position").cast("int"), "word"
     )
@@ -59,6 +61,7 @@ DEFAULT_PATTERN = r"[A-Z][a-z]+"
 def extract_matches(
     spark: SparkSession, tables_dir: str, regex: str = DEFAULT_PATTERN, group: int = 0
 ) -> DataFrame:
+    """One row per regular-expression match in every line, with its position."""
     return T.extract_matches(_lines(spark, tables_dir), regex, group).select(
         "file_name", "offset", F.col("position").cast("int"), "match"
     )
@@ -80,28 +83,34 @@ def grep_count(
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The k most frequent words, ranked by count then word."""
     return T.top_words(_lines(spark, tables_dir), k)
 
 
 def word_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count, total UTF-16 length and mean token length."""
     return T.word_mean(_lines(spark, tables_dir))
 
 
 def word_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count and lower median token length."""
     return T.word_median(_lines(spark, tables_dir))
 
 
 def word_stddev(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population deviation of token lengths with its exact sums."""
     return T.word_stddev(_lines(spark, tables_dir))
 
 
 def word_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of tokens of each length."""
     return T.word_length_histogram(_lines(spark, tables_dir)).select(
         F.col("length").cast("int"), "count"
     )
 
 
 def cumulative_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running token count over ascending token lengths."""
     hist = T.word_length_histogram(_lines(spark, tables_dir))
     return T.cumulative_frequency(hist).select(
         F.col("length").cast("int"), "count", F.col("cumulative").cast("bigint")
@@ -109,14 +118,17 @@ def cumulative_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def aggregate_word_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct blank-split words and statistics of their counts."""
     return T.aggregate_word_histogram(_lines(spark, tables_dir))
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct words (HyperLogLog, 2% relative error)."""
     return T.approx_distinct_words(_lines(spark, tables_dir))
 
 
 def approx_word_length_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact token count and approximate median token length."""
     return T.approx_word_length_median(_lines(spark, tables_dir))
 
 

@@ -43,6 +43,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, p = _hadoop_path(spark, path)
     return bool(fs.exists(p))
 

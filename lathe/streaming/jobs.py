@@ -28,6 +28,7 @@ class StreamFolders:
 
 
 def word_count_stream(spark: SparkSession, folders: StreamFolders, files_per_batch: int = 64) -> DataFrame:
+    """Word counts over every line received so far."""
     merge = [F.sum("count").alias("count")]
     run_upsert_stream(
         spark, folders.source, LINES_SCHEMA,
@@ -39,6 +40,7 @@ def word_count_stream(spark: SparkSession, folders: StreamFolders, files_per_bat
 
 
 def sms_status_count_stream(spark: SparkSession, folders: StreamFolders, files_per_batch: int = 64) -> DataFrame:
+    """SMS records per status over every call record received so far."""
     def parsed(b: DataFrame) -> DataFrame:
         return R.classify_call_records(R.parse_delimited(b, keep=("file_name", "offset", "line")))
 
@@ -55,6 +57,7 @@ def sms_status_count_stream(spark: SparkSession, folders: StreamFolders, files_p
 
 
 def max_temperature_by_year_stream(spark: SparkSession, folders: StreamFolders, files_per_batch: int = 64) -> DataFrame:
+    """Yearly maximum valid temperature over every weather line received so far."""
     merge = [F.max("temperature").alias("temperature")]
     run_upsert_stream(
         spark, folders.source, LINES_SCHEMA,
@@ -68,6 +71,7 @@ def max_temperature_by_year_stream(spark: SparkSession, folders: StreamFolders,
 
 
 def pageview_count_stream(spark: SparkSession, folders: StreamFolders, files_per_batch: int = 64) -> DataFrame:
+    """Views per URL over every access row received so far."""
     merge = [F.sum("pageview").alias("pageview")]
     run_upsert_stream(
         spark, folders.source, ACCESS_SCHEMA,
