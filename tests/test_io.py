@@ -1,8 +1,6 @@
-import gzip
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from lathe.plans import containers as C
 from lathe.plans import files as PF
