@@ -26,31 +26,36 @@ def join_inner(inputs: list[DataFrame], key: str = "key", value: str = "value")
     return reduce(lambda a, b: a.join(b, "key", "inner"), _slots(inputs, key, value))
 
 
-def _full_outer(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Full outer join on ``key`` as inner join plus the unmatched rows of each side.
-
-    Adaptive execution can split a skewed partition of an inner or anti join but not of
-    a full outer join, so this form keeps a hot key from landing in a single task. The
-    anti joins probe the other side's distinct keys, which are aggregated partially
-    before the shuffle.
-    """
-    a_vals = [c for c in a.columns if c != "key"]
-    b_vals = [c for c in b.columns if c != "key"]
-    a_keys = a.select("key").distinct()
-    b_keys = b.select("key").distinct()
-    both = a.join(b, "key", "inner")
-    only_a = a.join(b_keys, "key", "left_anti").select(
-        "key", *a_vals, *[F.lit(None).cast(b.schema[c].dataType).alias(c) for c in b_vals]
-    )
-    only_b = b.join(a_keys, "key", "left_anti").select(
-        "key", *[F.lit(None).cast(a.schema[c].dataType).alias(c) for c in a_vals], *b_vals
-    )
-    return both.unionByName(only_a).unionByName(only_b)
-
-
 def join_outer(inputs: list[DataFrame], key: str = "key", value: str = "value") -> DataFrame:
-    """Keys present in any input; an input without the key leaves a null slot."""
-    return reduce(_full_outer, _slots(inputs, key, value))
+    """Keys present in any input; an input without the key leaves a null slot.
+
+    Each input is padded with one null-valued row for every key it lacks (found from the
+    inputs' distinct keys, one aggregation each), after which the full outer join is an
+    inner join of the padded inputs on the key: every input is read a fixed number of
+    times whatever the number of inputs, and adaptive execution can split the partition
+    of a hot key, which it cannot do for a full outer join. Rows with a null key never
+    match; each appears once with only its own slot filled.
+    """
+    slots = _slots(inputs, key, value)
+    names = [f"v{i}" for i in range(len(slots))]
+    types = {n: s.schema[n].dataType for s, n in zip(slots, names)}
+    present = [s.where(F.col("key").isNotNull()) for s in slots]
+    distinct = [p.select("key").distinct() for p in present]
+    all_keys = reduce(lambda a, b: a.unionByName(b), distinct).distinct()
+    padded = []
+    for i, p in enumerate(present):
+        missing = all_keys.join(distinct[i], "key", "left_anti").select(
+            "key", F.lit(None).cast(types[names[i]]).alias(names[i])
+        )
+        padded.append(p.unionByName(missing))
+    joined = reduce(lambda a, b: a.join(b, "key", "inner"), padded)
+    null_keys = [
+        s.where(F.col("key").isNull()).select(
+            "key", *[F.col(n) if n == names[i] else F.lit(None).cast(types[n]).alias(n) for n in names]
+        )
+        for i, s in enumerate(slots)
+    ]
+    return reduce(lambda a, b: a.unionByName(b), [joined.select("key", *names)] + null_keys)
 
 
 def join_override(inputs: list[DataFrame], key: str = "key", value: str = "value") -> DataFrame:
