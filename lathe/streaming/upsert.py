@@ -93,8 +93,14 @@ def run_upsert_stream(
     quarantine_dir: str | None = None,
     files_per_batch: int = 64,
     compact_every: int = 10,
-) -> None:
-    """Process every file that has arrived in ``source_dir`` and stop.
+    every: str | None = None,
+):
+    """Process the files arriving in ``source_dir``.
+
+    By default every file that has arrived is processed and the call returns when the
+    stream has caught up. With ``every`` (e.g. ``"1 minute"``) the query keeps running,
+    starting a micro-batch at that interval, and its handle is returned for the caller to
+    stop.
 
     ``prepare`` turns a batch of source rows into per-key rows (``keys`` plus the merged
     columns); ``merge`` are the aggregate expressions that fold rows of one key together
@@ -113,10 +119,9 @@ def run_upsert_stream(
         .option("recursiveFileLookup", "true")
         .parquet(source_dir)
     )
-    query = (
-        stream.writeStream.foreachBatch(each)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query

@@ -53,3 +53,30 @@ def test_late_years_and_quarantine(spark, scratch):
     got = {r.year: r.temperature for r in S.max_temperature_by_year_stream(spark, fs).collect()}
     assert got == {1990: 200, 1950: 50}
     assert spark.read.parquet(fs.quarantine).count() == 1
+
+
+def test_continuous_run_picks_up_new_files(spark, scratch):
+    import time
+
+    from lathe.streaming.upsert import run_upsert_stream
+
+    fs = folders(scratch)
+    add_file(spark, fs, "a", [("f", 0, "p q")])
+    merge = [F.sum("count").alias("count")]
+    from lathe.operators import text as T
+
+    query = run_upsert_stream(
+        spark, fs.source, S.LINES_SCHEMA, T.word_count, ["word"], merge, fs.result, fs.checkpoint, every="1 second"
+    )
+    try:
+        add_file(spark, fs, "b", [("g", 0, "p")])
+        deadline = time.time() + 60
+        got = {}
+        while time.time() < deadline:
+            query.processAllAvailable()
+            got = dict(read_result(spark, fs.result, "word string, count bigint", ["word"], merge).collect())
+            if got.get("p") == 2:
+                break
+        assert got == {"p": 2, "q": 1}
+    finally:
+        query.stop()
