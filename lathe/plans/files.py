@@ -50,7 +50,18 @@ def decoded_files(files: DataFrame) -> DataFrame:
 
 def multi_file_word_count(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Word count over every file; files that are not valid UTF-8 are listed and skipped."""
-    files = decoded_files(table(spark, tables_dir, "small_files"))
+    return _count_files(spark, table(spark, tables_dir, "small_files"), output)
+
+
+def word_count_folder(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The same word count over a folder of files (recursively, empty files included)."""
+    from lathe.sources.files import read_whole_files
+
+    return _count_files(spark, read_whole_files(spark, folder), output)
+
+
+def _count_files(spark: SparkSession, raw: DataFrame, output: str | None) -> DataFrame:
+    files = decoded_files(raw)
     path = output or fresh_dir(spark, "multi-file-word-count")
     files.where(F.col("text").isNull()).select("path").write.mode("errorifexists").parquet(path + "-skipped")
     counts = T.word_count(files.where(F.col("text").isNotNull()), "text")

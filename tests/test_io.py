@@ -153,3 +153,17 @@ def test_kv_checksum_matches_python_and_survives_round_trips(spark):
     expected = sum(zlib.crc32(f"{r.key}\t{r.value}".encode()) for r in rows)
     got = C.kv_checksum(spark, folder).first()
     assert (got.records, got.checksum) == (len(rows), format(expected, "x"))
+
+
+def test_word_count_over_a_folder_skips_binary_files(spark, scratch):
+    root = os.path.join(scratch, "in")
+    os.makedirs(os.path.join(root, "sub"))
+    open(os.path.join(root, "a.txt"), "wb").write("x y\r\nx\u000bz é".encode())
+    open(os.path.join(root, "sub", "b.txt"), "wb").write(b"y\n")
+    open(os.path.join(root, "empty.txt"), "wb").close()
+    # A made-up file of bytes that are not UTF-8.
+    open(os.path.join(root, "bin.dat"), "wb").write(b"\xff\xfe x")
+    out = os.path.join(scratch, "out")
+    got = dict(PF.word_count_folder(spark, root, output=out).collect())
+    assert got == {"x": 1, "y": 2, "x\u000bz": 1, "é": 1}
+    assert [r.path for r in spark.read.parquet(out + "-skipped").collect()] == ["bin.dat"]
