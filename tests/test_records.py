@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,3 +139,18 @@ def test_record_jobs_match_their_sql(spark, name, scale):
     folder = tables_dir(scale)
     ok, a, b = same_rows(getattr(P, name)(spark, folder), duck(folder), getattr(P, name.upper() + "_SQL"))
     assert ok, (len(a), len(b))
+
+
+def test_temperature_containers_read_in_name_order_are_sorted(spark, scratch):
+    from lathe.sources.seqfile import read_sequence_file
+
+    out = os.path.join(scratch, "sorted")
+    rows = P.sort_by_temperature(spark, tables_dir("sf0.001"), n=3, output=out).collect()
+    parts = sorted(p for p in os.listdir(out) if p.startswith("part"))
+    temps = []
+    for p in parts:
+        head = open(os.path.join(out, p), "rb").read(200)
+        assert b"GzipCodec" in head
+        temps += [r.key for r in read_sequence_file(spark, os.path.join(out, p), "key int, value string").collect()]
+    assert temps == sorted(temps)
+    assert len(temps) == len(rows)
