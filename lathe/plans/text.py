@@ -27,6 +27,14 @@ def word_count(spark: SparkSession, tables_dir: str, output: str | None = None)
     return _counted_output(spark, T.word_count(_lines(spark, tables_dir)), output, "word-count")
 
 
+def word_count_paths(spark: SparkSession, paths, output: str | None = None) -> DataFrame:
+    """Word count over text files or folders, read by Spark's text source (small files
+    are packed into shared tasks and large ones split); LF, CR and CR LF end a line."""
+    from lathe.sources.files import read_lines
+
+    return _counted_output(spark, T.word_count(read_lines(spark, paths)), output, "word-count")
+
+
 def aggregate_word_count(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The word count declared as a long-sum aggregation spec keyed by token."""
     from lathe.operators.extend import aggregate_by_spec, AggregateSpec

@@ -138,3 +138,14 @@ def test_word_histogram_matches_brute_force(spark):
     assert got.distinct_words == len(vals)
     assert (got.min_count, got.median_count, got.max_count) == (vals[0], vals[len(vals) // 2], vals[-1])
     assert got.mean_count == pytest.approx(sum(vals) / len(vals))
+
+
+def test_word_count_over_text_files(spark, scratch):
+    import os
+
+    root = os.path.join(scratch, "corpus")
+    os.makedirs(root)
+    open(os.path.join(root, "a.txt"), "wb").write(b"the cat\r\nthe\tdog\n")
+    open(os.path.join(root, "b.txt"), "wb").write(b"cat\x0bfish")
+    got = dict(P.word_count_paths(spark, root, output=os.path.join(scratch, "out")).collect())
+    assert got == {"the": 2, "cat": 1, "dog": 1, "cat\x0bfish": 1}
