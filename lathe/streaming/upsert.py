@@ -2,15 +2,15 @@
 
 Layout under the result folder:
 
-* ``delta/batch=<id>`` - the per-key partial rows of one micro-batch;
-* ``base/batch=<id>`` - a compacted snapshot of every batch up to ``<id>``.
+* ``delta/batch=<id>/<attempt>`` - the per-key partial rows of one micro-batch;
+* ``base/batch=<id>/<attempt>`` - a compacted snapshot of every batch up to ``<id>``.
 
 A batch writes only its own delta (cost proportional to the batch, not to the table).
 Every ``compact_every`` batches the latest base and the newer deltas are folded into a
-new base. Readers merge the latest complete base with the complete deltas after it. A
-folder counts only once its ``_SUCCESS`` marker exists, and a replayed batch overwrites
-the folder it wrote before, so a restart after any failure neither loses nor repeats
-rows.
+new base. An attempt folder counts only once its ``_SUCCESS`` marker exists; a batch
+replayed after a failure writes a new attempt with the same rows, and readers take one
+complete attempt per batch (the first by name), so a restart neither loses nor repeats
+rows and nothing written earlier is ever deleted.
 """
 
 from __future__ import annotations
@@ -28,30 +28,50 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids of the complete (``_SUCCESS``-marked) sub-folders of ``folder``."""
+def _complete_attempts(spark: SparkSession, folder: str) -> dict[int, str]:
+    """For each batch id under ``folder``, the first complete attempt folder by name."""
     fs, p, jvm = _fs(spark, folder)
     if not fs.exists(p):
-        return []
-    out = []
+        return {}
+    out = {}
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(_BATCH):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[len(_BATCH):]))
-    return sorted(out)
+        if not (st.isDirectory() and name.startswith(_BATCH)):
+            continue
+        done = sorted(
+            a.getPath().toString()
+            for a in fs.listStatus(st.getPath())
+            if a.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+        )
+        if done:
+            out[int(name[len(_BATCH):])] = done[0]
+    return out
+
+
+def committed(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids with at least one complete attempt under ``folder``."""
+    return sorted(_complete_attempts(spark, folder))
+
+
+def _batch_attempt(folder: str, batch_id: int) -> str:
+    """A new attempt folder for ``batch_id`` below ``folder``."""
+    import uuid
+
+    return f"{folder.rstrip('/')}/{_BATCH}{batch_id:012d}/{uuid.uuid4().hex}"
 
 
-def _path(result_dir: str, kind: str, batch_id: int) -> str:
-    return f"{result_dir.rstrip('/')}/{kind}/{_BATCH}{batch_id:012d}"
+def _attempt_path(result_dir: str, kind: str, batch_id: int) -> str:
+    return _batch_attempt(f"{result_dir.rstrip('/')}/{kind}", batch_id)
 
 
 def _merged(spark: SparkSession, result_dir: str, upto: int | None, keys: list[str], merge: list[Column]):
     """Latest base at or below ``upto`` merged with the complete deltas after it."""
-    bases = [b for b in committed(spark, f"{result_dir}/base") if upto is None or b <= upto]
+    base_attempts = _complete_attempts(spark, f"{result_dir}/base")
+    bases = [b for b in sorted(base_attempts) if upto is None or b <= upto]
     base = bases[-1] if bases else -1
-    deltas = [d for d in committed(spark, f"{result_dir}/delta") if d > base and (upto is None or d <= upto)]
-    paths = ([_path(result_dir, "base", base)] if bases else []) + [_path(result_dir, "delta", d) for d in deltas]
+    delta_attempts = _complete_attempts(spark, f"{result_dir}/delta")
+    deltas = [d for d in sorted(delta_attempts) if d > base and (upto is None or d <= upto)]
+    paths = ([base_attempts[base]] if bases else []) + [delta_attempts[d] for d in deltas]
     if not paths:
         return None
     frames = spark.read.parquet(*paths)
@@ -74,10 +94,10 @@ def upsert_batch(
     compact_every: int = 10,
 ) -> None:
     """Store one batch's per-key rows; every ``compact_every`` batches, compact."""
-    updates.groupBy(*keys).agg(*merge).write.mode("overwrite").parquet(_path(result_dir, "delta", batch_id))
+    updates.groupBy(*keys).agg(*merge).write.parquet(_attempt_path(result_dir, "delta", batch_id))
     if compact_every and (batch_id + 1) % compact_every == 0:
         merged = _merged(spark, result_dir, batch_id, keys, merge)
-        merged.write.mode("overwrite").parquet(_path(result_dir, "base", batch_id))
+        merged.write.parquet(_attempt_path(result_dir, "base", batch_id))
 
 
 def run_upsert_stream(
@@ -110,7 +130,7 @@ def run_upsert_stream(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if quarantine is not None and quarantine_dir:
-            quarantine(batch).write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/{_BATCH}{batch_id:012d}")
+            quarantine(batch).write.parquet(_batch_attempt(quarantine_dir, batch_id))
         upsert_batch(spark, result_dir, batch_id, prepare(batch), keys, merge, compact_every)
 
     stream = (

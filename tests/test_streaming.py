@@ -38,6 +38,8 @@ def test_replayed_batch_rewrites_its_own_delta_and_compacts(spark, scratch):
     for batch_id in (0, 1, 1, 2, 3):  # batch 1 again, as after a crash before its commit
         upsert_batch(spark, result, batch_id, batch, ["word"], merge, compact_every=2)
     assert committed(spark, result + "/delta") == [0, 1, 2, 3]
+    # The replay added a second attempt; the first one is still there.
+    assert len(os.listdir(os.path.join(result, "delta", "batch=000000000001"))) == 2
     assert committed(spark, result + "/base") == [1, 3]
     got = dict(read_result(spark, result, "word string, count bigint", ["word"], merge).collect())
     assert got == {"a": 8, "b": 8}
@@ -52,7 +54,7 @@ def test_late_years_and_quarantine(spark, scratch):
     add_file(spark, fs, "b", [("g", 0, line("1950", "+0050", "1")), ("g", 1, line("1990", "+0200", "5"))])
     got = {r.year: r.temperature for r in S.max_temperature_by_year_stream(spark, fs).collect()}
     assert got == {1990: 200, 1950: 50}
-    assert spark.read.parquet(fs.quarantine).count() == 1
+    assert spark.read.option("recursiveFileLookup", "true").parquet(fs.quarantine).count() == 1
 
 
 def test_continuous_run_picks_up_new_files(spark, scratch):
