@@ -23,5 +23,5 @@ def test_file_count_and_per_file_side(spark, scratch):
     assert runtime.file_count(spark, scratch) == 3
     side = spark.createDataFrame([("f0", 1)], "f string, n int")
     marked = runtime.per_file_side(spark, scratch, side)
-    joined = spark.range(1).selectExpr("'f0' AS f").join(marked, "f")
+    joined = spark.createDataFrame([("f0",), ("f1",)], "f string").join(marked, "f")
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
