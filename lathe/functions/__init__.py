@@ -2,6 +2,7 @@
 
 from lathe.functions.text import (
     blank_split,
+    full_match,
     match_texts,
     token_array,
     utf16_length,
@@ -11,6 +12,7 @@ from lathe.functions.binary import hex_checksum, unsigned_prefix
 
 __all__ = [
     "blank_split",
+    "full_match",
     "match_texts",
     "token_array",
     "utf16_length",

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER_FORM = r"\A[+-]?[0-9]+\z"
+from lathe.functions.text import full_match
+
+# An optional sign and decimal digits, nothing else.
+_INTEGER_FORM = "[+-]?[0-9]+"
 
 
 def _col(c) -> Column:
@@ -19,10 +22,10 @@ def strict_long(s) -> Column:
     raises: out-of-range numbers give null.
     """
     c = _col(s)
-    return F.when(c.rlike(_INTEGER_FORM), c.try_cast("bigint"))
+    return F.when(full_match(c, _INTEGER_FORM), c.try_cast("bigint"))
 
 
 def strict_int(s) -> Column:
     """``s`` as a 32-bit integer when it is an optional sign and digits only, else null."""
     c = _col(s)
-    return F.when(c.rlike(_INTEGER_FORM), c.try_cast("int"))
+    return F.when(full_match(c, _INTEGER_FORM), c.try_cast("int"))

@@ -63,3 +63,12 @@ def utf16_length(s) -> Column:
     return F.when(F.octet_length(c) == F.length(c), F.length(c)).otherwise(
         F.length(c) + F.regexp_count(c, F.lit(_ASTRAL))
     )
+
+
+def full_match(s, regex: str) -> Column:
+    """True when the whole string matches ``regex`` (Java syntax), not just a part of it.
+
+    The pattern is anchored with ``\\A`` and ``\\z``, so a final line terminator is not
+    silently allowed the way ``$`` would allow it.
+    """
+    return _col(s).rlike(r"\A(?:" + regex + r")\z")

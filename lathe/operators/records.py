@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lathe.functions.numbers import strict_int
-from lathe.functions.text import token_array
+from lathe.functions.text import full_match, token_array
 
 # Quality codes of an accepted weather observation.
 VALID_QUALITY = ("0", "1", "4", "5", "9")
@@ -37,8 +37,8 @@ def parse_fixed_width(df: DataFrame, col: str = "line", keep=("file_name", "offs
     parsed = df.select(
         *keep,
         _field(line, 5, 11).alias("station"),
-        F.when(year_txt.rlike(r"\A[0-9]{4}\z"), year_txt.cast("int")).alias("year"),
-        F.when(temp_txt.rlike(r"\A[+-][0-9]{4}\z"), temp_txt.cast("int")).alias("temperature"),
+        F.when(full_match(year_txt, "[0-9]{4}"), year_txt.cast("int")).alias("year"),
+        F.when(full_match(temp_txt, "[+-][0-9]{4}"), temp_txt.cast("int")).alias("temperature"),
         _field(line, 93, 1).alias("quality"),
     )
     valid = (

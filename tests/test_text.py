@@ -149,3 +149,11 @@ def test_word_count_over_text_files(spark, scratch):
     open(os.path.join(root, "b.txt"), "wb").write(b"cat\x0bfish")
     got = dict(P.word_count_paths(spark, root, output=os.path.join(scratch, "out")).collect())
     assert got == {"the": 2, "cat": 1, "dog": 1, "cat\x0bfish": 1}
+
+
+def test_full_match_anchors_the_whole_string(spark):
+    from lathe.functions.text import full_match
+
+    df = spark.createDataFrame([("1950",), ("1950\n",), ("x1950",)], "s string")
+    got = [r[0] for r in df.select(full_match("s", "[0-9]{4}")).collect()]
+    assert got == [True, False, False]
