@@ -226,3 +226,17 @@ def test_vectorised_records_equal_record_by_record_construction():
         x = G.lcg_state(first + j)
         assert bytes(binary[j]) == b"".join(G.binary_record(first + j, x))
         assert bytes(printable[j]) == b"".join(G.ascii_record(first + j, x))
+
+
+def test_gensort_ascii_reports_the_checksum_of_what_it_wrote(spark, scratch):
+    import json
+    import zlib
+
+    out = os.path.join(scratch, "ascii")
+    rows = P.gensort_ascii(spark, tables_dir("sf0.001"), start=5000, output=out).collect()
+    written = read_fixed_records(spark, out).collect()
+    expected = sum(zlib.crc32(bytes(r.key) + bytes(r.value)) for r in written)
+    report_dir = out + "-checksum"
+    report = [json.loads(line) for f in os.listdir(report_dir) if f.endswith(".json") for line in open(os.path.join(report_dir, f))]
+    assert report == [{"records": len(rows), "checksum": format(expected, "x")}]
+    assert sorted(r.row for r in rows)[0] == 5000
