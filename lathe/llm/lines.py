@@ -39,10 +39,10 @@ def dropped_lines(documents: DataFrame, min_characters: int = MIN_CHARACTERS, mi
     lines = documents.where("doc_id is not null").select("doc_id", F.posexplode(split_lines(F.col("text"))).alias("line", "content"))
     keyed = lines.select("doc_id", "line", line_key(F.col("content")).alias("key")).where(F.char_length("key") >= min_characters)
     # 96 bits: two independent fingerprints, so that different lines are never taken as equal.
+    # Stored before they are dealt by range, which reads its input twice.
+    found = stored(keyed.select(F.xxhash64("key").alias("mark"), F.hash("key").alias("check"), "doc_id", "line"), "line-marks")
     marks = stored(
-        keyed.select(F.xxhash64("key").alias("mark"), F.hash("key").alias("check"), "doc_id", "line")
-        .repartitionByRange("mark", "check", "doc_id").sortWithinPartitions("mark", "check", "doc_id", "line"),
-        "line-marks",
+        found.repartitionByRange("mark", "check", "doc_id").sortWithinPartitions("mark", "check", "doc_id", "line"), "sorted-marks"
     )
     common = (
         marks.groupBy("mark", "check").agg(F.countDistinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
