@@ -102,8 +102,12 @@ def mix(
         .groupBy("of", "last_range")
         .agg(F.max(F.when(F.col("middle") <= F.col("budget"), F.col("key"))).alias("last_key"))
     )
-    limits = sums.join(ends, F.col("source").eqNullSafe(F.col("of")), "left").select(
-        F.col("source").alias("of_source"), "source_size", "target", "epochs", "last_range", "last_key"
+    # One row per source; stored, its size is known and Spark can choose to broadcast it.
+    limits = stored(
+        sums.join(ends, F.col("source").eqNullSafe(F.col("of")), "left").select(
+            F.col("source").alias("of_source"), "source_size", "target", "epochs", "last_range", "last_key"
+        ),
+        "mix-limits",
     )
     chosen = (F.col("range") < F.col("last_range")) | (F.col("key") <= F.col("last_key"))
     times = F.when(F.col("size") == 0, 0).otherwise(F.col("epochs") + F.coalesce(chosen, F.lit(False)).cast("long"))
