@@ -135,7 +135,7 @@ def mixing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def mixed(documents: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, share: float = 1.0) -> DataFrame:
+def mixed(documents: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, share: float = 1.5) -> DataFrame:
     """The documents of a mix, columns unchanged, each as often as the mix takes it."""
     times = mix(documents, weights, share).groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max("times").alias("_times"))
     repeated = F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))
