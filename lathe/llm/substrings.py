@@ -119,6 +119,10 @@ def compressed(texts: pa.Array) -> pa.Array:
     return pa.array([len(x).to_bytes(8, "little") + pa.compress(x, codec="zstd", asbytes=True) for x in raw], pa.binary())
 
 
+# Texts are unpacked this many rows at a time, which bounds the memory of a task.
+_ROWS = 500
+
+
 def _texts(packed: pa.Array) -> pa.Array:
     raw = (x.as_py() for x in packed)
     return pa.array([pa.decompress(x[8:], int.from_bytes(x[:8], "little"), codec="zstd", asbytes=True) for x in raw], pa.binary()).cast(pa.string())
@@ -127,17 +131,22 @@ def _texts(packed: pa.Array) -> pa.Array:
 @F.arrow_udf(_WINDOWS)
 def single_windows(packed: pa.Array, starts: pa.Array) -> pa.Array:
     """The windows of the listed runs: fingerprint, position, and start of the run."""
-    parts, lists = [], starts.to_pylist()
-    for s in scan(_texts(packed)):
+    parts = []
+    for at in range(0, len(packed), _ROWS):
+        parts += _single_windows(_texts(packed.slice(at, _ROWS)), starts.slice(at, _ROWS).to_pylist())
+    return _joined(parts, _WINDOWS)
+
+
+def _single_windows(texts: pa.Array, lists: list) -> Iterator[pa.Array]:
+    for s in scan(texts):
         r = Runs(s)
         chosen = r.chosen(lists[s.first_row : s.first_row + s.rows])
         at, length = r.positions(chosen), (r.last - r.first + 1)[chosen]
         text = np.repeat(r.text[chosen], length)
-        parts.append(_lists(
+        yield _lists(
             text, s.rows, window=r.windows[at].view(np.int64), at=(at - s.word_offsets[text]).astype(np.int32),
             start=np.repeat(r.start[chosen], length).astype(np.int32),
-        ))
-    return _joined(parts, _WINDOWS)
+        )
 
 
 def _kept(texts: pa.Array, runs: list, singles: list) -> Iterator[tuple[int, int, bytes]]:
@@ -166,10 +175,13 @@ _RESULT = T.StructType([T.StructField("n_words", _LONG), T.StructField("n_remove
 
 @F.arrow_udf(_RESULT)
 def kept_words(packed: pa.Array, runs: pa.Array, singles: pa.Array) -> pa.Array:
-    rows = list(_kept(_texts(packed), runs.to_pylist(), singles.to_pylist()))
-    n, removed, kept = zip(*rows) if rows else ((), (), ())
-    columns = [pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
-    return pa.StructArray.from_arrays(columns, names=_RESULT.names)
+    parts = []
+    for at in range(0, len(packed), _ROWS):
+        texts, *lists = _texts(packed.slice(at, _ROWS)), *(x.slice(at, _ROWS).to_pylist() for x in (runs, singles))
+        n, removed, kept = zip(*_kept(texts, *lists))
+        columns = [pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
+        parts.append(pa.StructArray.from_arrays(columns, names=_RESULT.names))
+    return _joined(parts, _RESULT)
 
 
 def repeats(texts: DataFrame) -> DataFrame:
