@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 
 # The characters with Unicode's White_Space property.
 _SPACE = "\t-\r \x85\xa0  -     　"
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-# A piece with its ids takes about 250 bytes, so the memory of a task stays near 100 MB.
-MAX_PIECES = 400_000
+# A piece with its ids takes about 200 bytes, so the memory of a worker stays near 200 MB.
+MAX_PIECES = 1_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,6 +26,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+@lru_cache(maxsize=2)
+def shared_encoder(path: str) -> Encoder:
+    """The encoder of this process for a file: tasks that follow reuse what it has seen."""
+    return Encoder(path)
+
+
 class Encoder:
     """Encodes texts with a tokenizer file, without special tokens; strings of special
     tokens in a text are ordinary text. The file must split on white space first."""
