@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lathe.llm.tokens import shared_encoder, tokenizer_file
+from lathe.llm.tokens import encoded_rows, tokenizer_file
 from lathe.runtime import table
 
 WINDOW = 1024
@@ -142,13 +142,9 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int = 0, window: int = WI
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = shared_encoder(tokenizer), end_id.to_bytes(ID_BYTES, "little")
-        documents = (
-            (doc.as_py(), encoder.encode(text.as_py()) + end) for b in batches for doc, text in zip(b.column(0), b.column(1))
-        )
         rows, tokens = [], 0
         sequence = TaskContext.get().partitionId() << 36
-        for content in windows_of(documents, window):
+        for content in windows_of(encoded_rows(tokenizer, end_id, batches), window):
             offset = 0
             for doc, start, total, ids in content:
                 n = len(ids) // ID_BYTES

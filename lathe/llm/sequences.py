@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lathe.llm.store import file_system
-from lathe.llm.tokens import shared_encoder, tokenizer_file
+from lathe.llm.tokens import encoded_rows, tokenizer_file
 from lathe.runtime import fresh_dir, table
 
 LENGTH = 2048
@@ -143,13 +143,11 @@ def write_sequences(documents: DataFrame, folder: str, tokenizer: str, end_id: i
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, writer, path = TaskContext.get().partitionId(), None, ""
-        encoder = end = None
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                if writer is None:
-                    path = f"{folder}/ids/{part:09d}-{uuid.uuid4().hex[:8]}.arrow"
-                    writer, encoder, end = SequenceWriter(path, wide=wide), shared_encoder(tokenizer), end_id.to_bytes(4, "little")
-                writer.write(doc_id.as_py(), np.frombuffer(encoder.encode(text.as_py()) + end, dtype="<u4"))
+        for doc_id, ids in encoded_rows(tokenizer, end_id, batches):
+            if writer is None:
+                path = f"{folder}/ids/{part:09d}-{uuid.uuid4().hex[:8]}.arrow"
+                writer = SequenceWriter(path, wide=wide)
+            writer.write(doc_id, np.frombuffer(ids, dtype="<u4"))
         if writer:
             writer.close()
             yield pa.RecordBatch.from_pydict(

@@ -10,15 +10,19 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
+import pyarrow as pa
 
 # The characters with Unicode's White_Space property.
 _SPACE = "\t-\r \x85\xa0  -     　"
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-# A piece with its ids takes about 200 bytes, so the memory of a worker stays near 200 MB.
-MAX_PIECES = 1_000_000
+# A piece with its ids takes about 200 bytes, so the memory of a worker stays near 300 MB.
+MAX_PIECES = 1_500_000
+# Texts encoded together; new pieces go to the tokenizer in one call for all of them.
+ROWS = 256
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,14 +48,25 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers; none for null."""
-        pieces = _PIECES.findall(text or "")
-        new = list(set(pieces).difference(self._known))
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
+        pieces = [_PIECES.findall(text or "") for text in texts]
+        new = {x for found in pieces for x in set(found).difference(self._known)}
+        if len(self._known) + len(new) > MAX_PIECES:
+            self._known.clear()
+            new = {x for found in pieces for x in found}
         if new:
-            if len(self._known) + len(new) > MAX_PIECES:
-                self._known.clear()
-                new = list(set(pieces))
-            found = self._tokenizer.encode_batch(new, add_special_tokens=False)
-            self._known.update((piece, np.array(x.ids, dtype="<u4").tobytes()) for piece, x in zip(new, found))
-        return b"".join(map(self._known.__getitem__, pieces))
+            new = list(new)
+            encoded = self._tokenizer.encode_batch(new, add_special_tokens=False)
+            self._known.update((piece, array("I", x.ids).tobytes()) for piece, x in zip(new, encoded))
+        return [b"".join(map(self._known.__getitem__, found)) for found in pieces]
+
+
+def encoded_rows(tokenizer: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+    """Id and token ids, with the end id, for batches of (document id, text)."""
+    encoder, end = shared_encoder(tokenizer), end_id.to_bytes(4, "little")
+    for batch in batches:
+        for at in range(0, len(batch), ROWS):
+            rows = batch.slice(at, ROWS)
+            for doc, ids in zip(rows.column(0).to_pylist(), encoder.encode_all(rows.column(1).to_pylist())):
+                yield doc, ids + end
