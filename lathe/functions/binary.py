@@ -22,13 +22,13 @@ def unsigned_prefix(b, nbytes: int = 3) -> Column:
 def hex_checksum(total) -> Column:
     """A non-negative decimal(38,0) rendered as lower-case hex without leading zeros.
 
-    Spark's ``hex`` works on 64-bit values only, so the number is split into a high and a
-    low 60-bit half (2^60 = 16^15: the low half is exactly 15 hex digits).
+    Spark's ``hex`` works on 64-bit values only, so the number is cut into 60-bit parts
+    (2^60 = 16^15: exactly 15 hex digits each). Remainders are exact, and only multiples
+    of 2^60 are divided, so no quotient is rounded.
     """
-    t = _col(total).cast("decimal(38,0)")
-    base = F.lit(1 << 60).cast("decimal(38,0)")
-    high = F.floor(t / base).cast("bigint")
-    low = (t - F.floor(t / base).cast("decimal(38,0)") * base).cast("bigint")
-    return F.when(
-        high > 0, F.lower(F.concat(F.hex(high), F.lpad(F.hex(low), 15, "0")))
-    ).otherwise(F.lower(F.hex(low)))
+    rest, base, digits = _col(total).cast("decimal(38,0)"), F.lit(1 << 60).cast("decimal(19,0)"), []
+    for _ in range(3):
+        part = rest % base
+        digits.insert(0, F.lpad(F.hex(part.cast("bigint")), 15, "0"))
+        rest = ((rest - part) / base).cast("decimal(38,0)")
+    return F.lower(F.regexp_replace(F.concat(*digits), "^0+(?=.)", ""))

@@ -229,7 +229,7 @@ def aggregate_entries(entries: DataFrame) -> DataFrame:
             F.max("c").alias("hi"),
             F.min(F.when(F.col("cum") > F.floor(F.col("n") / 2), F.col("c"))).alias("med"),
             F.sum(F.col("c") * F.col("k")).alias("s1"),
-            F.sum(F.col("c") * F.col("c") * F.col("k")).alias("s2"),
+            F.sum(F.col("c").cast("decimal(19,0)") * F.col("c").cast("decimal(19,0)") * F.col("k").cast("decimal(19,0)")).alias("s2"),
         )
     )
     mean = F.col("s1").cast("double") / F.col("n")

@@ -47,7 +47,7 @@ def row_range(spark: SparkSession, rows, slices: int) -> DataFrame:
         raise ValueError("slice count must be at least 1")
     ids = spark.range(0, n, 1, max(1, min(slices, n or 1)))
     # Slice of id: the largest j with floor(j * n / p) <= id, i.e. floor(((id+1) * p - 1) / n).
-    sl = F.floor(((F.col("id") + 1) * F.lit(slices) - 1) / F.lit(max(n, 1)))
+    sl = F.expr(f"((id + 1) * {slices} - 1) div {max(n, 1)}")
     return ids.select("id", sl.cast("int").alias("slice"))
 
 

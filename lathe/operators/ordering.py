@@ -1,14 +1,14 @@
 """Sorts, partitioners, split points and range buckets.
 
 Sorting is left to Spark's exchange operators: hash partitioning for per-file sorts,
-sampled range partitioning for total order. Ties are broken by a content hash so that
+sampled range partitioning for total order. Ties are broken by row so that
 a key holding a large share of the rows is spread over several range partitions instead
 of landing in one task; equal keys may appear in any order, so this is always allowed.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,12 +39,12 @@ def sort_total(df: DataFrame, keys, n: int, tiebreak: bool = True) -> DataFrame:
     """Range-partition by ``keys`` into n partitions, each sorted: partition order is key
     order, so files written from it in name order are globally sorted.
 
-    With ``tiebreak`` the range key is extended by a content hash, so a run of equal keys
-    larger than one partition is cut into several partitions.
+    With ``tiebreak`` the range key is extended by a number of the row, so a run of equal
+    keys or rows larger than one partition is cut into several partitions.
     """
     ks = _cols(keys)
     if tiebreak:
-        df = df.withColumn("_tie", content_hash(df))
+        df = df.withColumn("_tie", F.xxhash64(F.monotonically_increasing_id()))
         ks = ks + [F.col("_tie")]
     out = df.repartitionByRange(n, *ks).sortWithinPartitions(*ks)
     return out.drop("_tie") if tiebreak else out
@@ -63,7 +63,9 @@ def positions_from_files(spark: SparkSession, path: str, name: str = "position")
         "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_idx")
     )
     per_file = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    # By number: as text, part-100000 would come before part-99999.
+    part = F.regexp_extract("_file", r"part-(\d+)", 1).try_cast("bigint")
+    w = Window.orderBy(part, "_file").rowsBetween(Window.unboundedPreceding, -1)
     starts = per_file.select("_file", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_start"))
     return (
         rows.join(per_file_side(spark, path, starts), "_file")
@@ -120,34 +122,21 @@ def split_points(keys: DataFrame, key: str, n: int, sample_size: int = 100_000,
     )
 
 
-# Up to this many boundaries a bucket is found by a linear scan inside generated code;
-# beyond it a vectorised binary search runs over Arrow batches.
-_LINEAR_BOUNDARIES = 64
-
-
 def assign_range_bucket(df: DataFrame, key: str, boundaries: list) -> DataFrame:
     """``bucket`` = number of boundaries <= key (a key equal to a boundary goes higher).
 
     ``boundaries`` is the sorted list returned by :func:`split_points`; its length is the
-    partition count minus one, chosen by the caller and independent of the data size.
+    partition count minus one, chosen by the caller and independent of the data size. A
+    null key goes to bucket 0.
     """
-    bounds = sorted(boundaries)
-    if len(bounds) <= _LINEAR_BOUNDARIES:
-        if bounds:
-            arr = F.array(*[F.lit(b) for b in bounds])
-        else:
-            arr = F.array().cast(f"array<{df.schema[key].dataType.simpleString()}>")
-        return df.withColumn("bucket", F.size(F.filter(arr, lambda b: b <= F.col(key))).cast("int"))
     from bisect import bisect_right
 
-    from pyspark.sql.functions import pandas_udf
-
-    shared = df.sparkSession.sparkContext.broadcast(bounds)
+    shared = df.sparkSession.sparkContext.broadcast(sorted(boundaries))
 
-    @pandas_udf("int")
-    def find(keys: pd.Series) -> pd.Series:
-        b = shared.value
-        return pd.Series([bisect_right(b, k) for k in keys], dtype="int32")
+    @F.arrow_udf("int")
+    def find(keys: pa.Array) -> pa.Array:
+        bounds = shared.value
+        return pa.array([0 if k is None else bisect_right(bounds, k) for k in keys.to_pylist()], pa.int32())
 
     return df.withColumn("bucket", find(F.col(key)))
 

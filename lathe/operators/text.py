@@ -149,7 +149,7 @@ def aggregate_word_histogram(df: DataFrame, col: str = "line") -> DataFrame:
         F.min(F.when(F.col("cum") > F.floor(F.col("d") / 2), F.col("c"))).cast("bigint").alias("median_count"),
         F.max("c").cast("bigint").alias("max_count"),
         F.sum(F.col("c") * F.col("k")).alias("s1"),
-        F.sum(F.col("c") * F.col("c") * F.col("k")).alias("s2"),
+        F.sum(F.col("c").cast("decimal(19,0)") * F.col("c").cast("decimal(19,0)") * F.col("k").cast("decimal(19,0)")).alias("s2"),
     )
     n = F.col("distinct_words").cast("double")
     mean = F.col("s1").cast("double") / n

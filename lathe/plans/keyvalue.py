@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lathe.operators import joins as J
 from lathe.operators import ordering as O
-from lathe.runtime import fresh_dir, table
+from lathe.runtime import fresh_dir, partitions_for, table
 
 DEFAULT_INPUTS = ("in0", "in1", "in2")
 
@@ -51,9 +51,10 @@ def join_override(spark: SparkSession, tables_dir: str, inputs=DEFAULT_INPUTS) -
 
 
 def join_copartitioned(
-    spark: SparkSession, tables_dir: str, inputs=DEFAULT_INPUTS, buckets: int = 8
+    spark: SparkSession, tables_dir: str, inputs=DEFAULT_INPUTS, buckets: int | None = None
 ) -> DataFrame:
     """Store every input bucketed and sorted by key, then join the stored tables in place."""
+    buckets = buckets or partitions_for(spark, tables_dir, "kv_records")
     run = uuid.uuid4().hex[:8]
     stored = []
     for i, d in enumerate(_inputs(spark, tables_dir, inputs)):
@@ -76,11 +77,11 @@ def swap_key_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sort_partitioned(
-    spark: SparkSession, tables_dir: str, n: int = 8, output: str | None = None
+    spark: SparkSession, tables_dir: str, n: int | None = None, output: str | None = None
 ) -> DataFrame:
     """Hash records into n parts, sort each part by key and write one file per part."""
     kv = _records(spark, tables_dir)
-    placed = O.sort_partitioned(kv, "key", n)
+    placed = O.sort_partitioned(kv, "key", n or partitions_for(spark, tables_dir, "kv_records"))
     path = output or fresh_dir(spark, "sort-partitioned")
     placed.select("part", "key", "value").write.mode("errorifexists").parquet(path)
     stored = O.positions_from_files(spark, path, "_global")
@@ -97,10 +98,10 @@ def sort_partitioned(
     )
 
 
-def sort_total(spark: SparkSession, tables_dir: str, n: int = 8, output: str | None = None) -> DataFrame:
+def sort_total(spark: SparkSession, tables_dir: str, n: int | None = None, output: str | None = None) -> DataFrame:
     """Range-partition records by key into files whose name order is key order."""
     kv = _records(spark, tables_dir)
-    ordered = O.sort_total(kv.select("key", "value"), ["key"], n)
+    ordered = O.sort_total(kv.select("key", "value"), ["key"], n or partitions_for(spark, tables_dir, "kv_records"))
     path = output or fresh_dir(spark, "sort-total")
     ordered.write.mode("errorifexists").parquet(path)
     return O.positions_from_files(spark, path).select("position", "key", "value")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lathe.operators import ordering as O
 from lathe.operators import records as R
-from lathe.runtime import fresh_dir, table
+from lathe.runtime import fresh_dir, partitions_for, table
 from lathe.sources.kvtext import read_kv_text, write_kv_text
 
 ORIGIN = ("file_name", "offset")
@@ -103,10 +103,10 @@ def first_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top.select("first", "second", "file_name", "offset")
 
 
-def partition_by_group(spark: SparkSession, tables_dir: str, n: int = 8) -> DataFrame:
+def partition_by_group(spark: SparkSession, tables_dir: str, n: int | None = None) -> DataFrame:
     """Pairs hashed into n partitions by first number, with the partition of each row."""
     pairs = good_pairs(spark, tables_dir)
-    return O.partition_by_group(pairs, "first", n).select("first", "second", F.col("bucket").cast("int"))
+    return O.partition_by_group(pairs, "first", n or partitions_for(spark, tables_dir, "pair_lines")).select("first", "second", F.col("bucket").cast("int"))
 
 
 # The group separator line of the secondary-sort text output: 48 dashes.
@@ -114,7 +114,7 @@ GROUP_SEPARATOR = "-" * 48
 
 
 def secondary_sort(
-    spark: SparkSession, tables_dir: str, n: int = 8, output: str | None = None
+    spark: SparkSession, tables_dir: str, n: int | None = None, output: str | None = None
 ) -> DataFrame:
     """Group pairs by first with seconds ascending; write each group after a separator.
 
@@ -125,7 +125,7 @@ def secondary_sort(
     pairs = good_pairs(spark, tables_dir)
     path = output or fresh_dir(spark, "secondary-sort")
     write_quarantine(_pairs(spark, tables_dir).where("bad"), path)
-    placed = pairs.select("first", "second").repartition(n, "first")
+    placed = pairs.select("first", "second").repartition(n or partitions_for(spark, tables_dir, "pair_lines"), "first")
     ranked = O.group_ranks(placed, "first", F.asc("second"))
     line = F.concat_ws("\t", F.col("first").cast("string"), F.col("second").cast("string"))
     text = ranked.sortWithinPartitions("first", "second").select(
@@ -141,7 +141,7 @@ def sort_mixed(spark: SparkSession, tables_dir: str, n: int | None = None, outpu
     """Pairs ordered by first ascending and second descending, written as range-partitioned
     Parquet files in that order; ranks inside each group come from global positions."""
     pairs = good_pairs(spark, tables_dir).select("first", "second")
-    parts = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = n or partitions_for(spark, tables_dir, "pair_lines")
     path = output or fresh_dir(spark, "sort-mixed")
     O.sort_total(pairs, [F.col("first").asc(), F.col("second").desc()], parts).write.mode(
         "errorifexists"
@@ -174,7 +174,7 @@ def sms_status_count(spark: SparkSession, tables_dir: str, output: str | None =
     path = output or fresh_dir(spark, "sms-status")
     write_kv_text(R.sms_status_count(calls.where(~F.col("bad"))), path, "status", "count")
     write_quarantine(calls.where("bad"), path)
-    back = read_kv_text(spark, path)
+    back = read_kv_text(spark, path, last_tab=True)
     return back.select(F.col("key").alias("status"), F.col("value").cast("bigint").alias("count"))
 
 

@@ -17,16 +17,7 @@ def work_root(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "no shared work folder: set spark.checkpoint.dir to a folder every executor can reach"
-            )
-        # A local session has one machine, so a fresh temporary folder is shared by all
-        # of its tasks; it is recorded on the session for the jobs that follow.
-        import tempfile
-
-        base = tempfile.mkdtemp(prefix="lathe-work-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        raise RuntimeError("no shared work folder: set spark.checkpoint.dir to a folder every executor can reach")
     return base.rstrip("/")
 
 
@@ -60,6 +51,16 @@ def file_count(spark: SparkSession, folder: str) -> int:
     return int(fs.getContentSummary(p).getFileCount())
 
 
+# Compressed input per partition of a sort or a bucketed table.
+PARTITION_BYTES = 128 << 20
+
+
+def partitions_for(spark: SparkSession, tables_dir: str, name: str, at_least: int = 8) -> int:
+    """Partitions for dealing out a whole table, from the size of its files."""
+    fs, p = _hadoop_path(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return max(at_least, -(-int(fs.getContentSummary(p).getLength()) // PARTITION_BYTES))
+
+
 # Per-file tables (a few numbers per file) are broadcast up to this many files; beyond it
 # they are joined by a shuffle.
 BROADCAST_FILES = 1_000_000

@@ -26,10 +26,15 @@ def write_kv_text(df: DataFrame, path: str, key: str, value: str, single_file: b
     lines.write.mode("errorifexists").text(path)
 
 
-def read_kv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read key<TAB>value lines back as ``key, value`` strings, split at the first tab."""
+def read_kv_text(spark: SparkSession, path: str, last_tab: bool = False) -> DataFrame:
+    """Read key<TAB>value lines back as ``key, value`` strings, split at the first tab, or
+    with ``last_tab`` at the last one, for keys that may hold tabs."""
     # Only LF ends a line: a carriage return inside a value is data.
     lines = spark.read.option("lineSep", "\n").text(path)
+    if last_tab:
+        value = F.substring_index("value", "\t", -1)
+        key = F.substring("value", F.lit(1), F.char_length("value") - F.char_length(value) - 1)
+        return lines.select(key.alias("key"), value.alias("value"))
     return lines.select(
         F.substring_index("value", "\t", 1).alias("key"),
         F.expr("CASE WHEN instr(value, '\t') > 0 THEN substring(value, instr(value, '\t') + 1) ELSE '' END")
