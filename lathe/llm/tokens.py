@@ -3,7 +3,8 @@
 The tokenizer library spends most of its time on bookkeeping per token. Words repeat, so
 each task keeps the ids of the pieces it has seen: a piece is a run of blanks with the
 word after it. Pre-tokenizers that split on white space never join a word with the blank
-behind it, so the ids of a text are the ids of its pieces, one after the other.
+behind it, so the ids of a text are the ids of its pieces, one after the other. Where a
+tokenizer drops white space altogether, the pieces are the words alone.
 """
 
 from __future__ import annotations
@@ -47,17 +48,25 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
+        spaced, plain = (self._tokenizer.encode(x, add_special_tokens=False).ids for x in ("\n a \n a ", "a"))
+        self._drops_space = spaced == plain * 2
+
+    def _pieces(self, text: str) -> list[str]:
+        # str.split also cuts at four control characters that are no white space.
+        if self._drops_space and not any(x in text for x in "\x1c\x1d\x1e\x1f"):
+            return text.split()
+        return _PIECES.findall(text)
 
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
-        pieces = [_PIECES.findall(text or "") for text in texts]
+        pieces = [self._pieces(text or "") for text in texts]
         new = {x for found in pieces for x in set(found).difference(self._known)}
         if len(self._known) + len(new) > MAX_PIECES:
             self._known.clear()
             new = {x for found in pieces for x in found}
         if new:
             new = list(new)
-            encoded = self._tokenizer.encode_batch(new, add_special_tokens=False)
+            encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
             self._known.update((piece, array("I", x.ids).tobytes()) for piece, x in zip(new, encoded))
         return [b"".join(map(self._known.__getitem__, found)) for found in pieces]
 
