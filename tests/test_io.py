@@ -102,7 +102,7 @@ def test_lines_with_origin_offsets_and_terminators(spark, scratch):
             assert sorted(tuple(r) for r in got.collect()) == expected, (size, chunk)
 
 
-@pytest.mark.parametrize("name", ["pack_small_files", "multi_file_word_count"])
+@pytest.mark.parametrize("name", ["pack_small_files", "multi_file_word_count", "word_count_by_file"])
 def test_file_jobs_match_their_sql(spark, name):
     folder = tables_dir()
     ok, a, b = same_rows(getattr(PF, name)(spark, folder), duck(folder), getattr(PF, name.upper() + "_SQL"))
@@ -167,3 +167,13 @@ def test_word_count_over_a_folder_skips_binary_files(spark, scratch):
     got = dict(PF.word_count_folder(spark, root, output=out).collect())
     assert got == {"x": 1, "y": 2, "x\u000bz": 1, "é": 1}
     assert [r.path for r in spark.read.parquet(out + "-skipped").collect()] == ["bin.dat"]
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_many_tiny_files_share_tasks(spark, scratch, scheme):
+    for i in range(1200):
+        with open(os.path.join(scratch, f"{i:04d}.txt"), "w") as f:
+            f.write(f"line {i}\nend" if i % 3 else "")
+    lines, files = read_lines_with_origin(spark, scheme + scratch), read_whole_files(spark, scheme + scratch)
+    assert lines.count() == 1600 and files.count() == 1200
+    assert all(1 < x.rdd.getNumPartitions() < 10 for x in (lines, files))
