@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 import pandas as pd
@@ -166,11 +167,9 @@ def gen_random_bytes(
         # ceil(n / 32) SHA-256 blocks, concatenated and cut to n bytes.
         blocks = F.transform(
             F.sequence(F.lit(0), F.greatest((n + 31) / 32 - 1, F.lit(0)).cast("int")),
-            lambda b: F.unhex(
-                F.sha2(F.concat_ws(":", F.lit(seed), F.lit(salt), F.col("id").cast("string"), b.cast("string")), 256)
-            ),
+            lambda b: F.sha2(F.concat_ws(":", F.lit(seed), F.lit(salt), F.col("id").cast("string"), b.cast("string")), 256),
         )
-        joined = F.aggregate(blocks, F.lit(b"").cast("binary"), lambda acc, x: F.concat(acc, x))
+        joined = F.unhex(F.array_join(blocks, ""))
         return F.substring(joined, 1, n)
 
     with_len = ids.select("id", length(1, *key_range).alias("kl"), length(2, *value_range).alias("vl"))
@@ -230,27 +229,29 @@ def gen_numbered_tuples(spark: SparkSession, n: int, seed: int = 0) -> DataFrame
 
 def radical_inverse(k, base: int, digits: int):
     """Radical inverse of the integer column ``k`` in ``base``: its digits mirrored after
-    the radix point, as a double. Digits are taken exactly with integer division by the
-    powers base^0 .. base^(digits-1), all of which fit in 64 bits."""
-    powers = F.array(*[F.lit(base**j).cast("bigint") for j in range(digits)])
-    terms = F.transform(
-        powers,
-        lambda pw, j: F.pmod(F.expr("0").cast("bigint") + F.floor(k / pw), F.lit(base)).cast("double")
-        / (pw.cast("double") * base),
+    the radix point, as a double. ``digits`` must cover the largest k; every digit is one
+    exact integer division by a power of the base, in generated code."""
+    terms = (
+        F.pmod(F.call_function("div", k, F.lit(base**j).cast("bigint")), F.lit(base)).cast("double")
+        / F.lit(float(base**j) * base)
+        for j in range(digits)
     )
-    return F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)
+    return reduce(lambda a, b: a + b, terms, F.lit(0.0))
 
 
-# Digit counts that cover every 64-bit index: 2^62 and 3^39 still fit in a bigint.
-_DIGITS = {2: 63, 3: 40}
+def digit_count(n: int, base: int) -> int:
+    """Number of digits of ``n`` in ``base``."""
+    count = 1
+    while n := n // base:
+        count += 1
+    return count
 
 
 def gen_halton_points(spark: SparkSession, n: int, offset: int = 0) -> DataFrame:
     """``id, x, y``: Halton points in bases 2 and 3 for indices k = offset + id + 1."""
-    k = F.col("id") + F.lit(offset + 1)
-    return spark.range(0, n).select(
-        "id", radical_inverse(k, 2, _DIGITS[2]).alias("x"), radical_inverse(k, 3, _DIGITS[3]).alias("y")
-    )
+    k = F.col("id") + F.lit(offset + 1).cast("bigint")
+    x, y = (radical_inverse(k, base, digit_count(offset + n, base)) for base in (2, 3))
+    return spark.range(0, n).select("id", x.alias("x"), y.alias("y"))
 
 
 def exact_inside(k: int) -> bool:

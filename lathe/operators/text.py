@@ -47,6 +47,12 @@ def word_count(df: DataFrame, col: str = "line") -> DataFrame:
     return words(df, col).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def word_count_by(df: DataFrame, keys: list[str], col: str = "line") -> DataFrame:
+    """Occurrences of each distinct token for each value of ``keys``: keys, ``word, count``."""
+    found = df.select(*keys, F.explode(token_array(col)).alias("word"))
+    return found.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("count"))
+
+
 def top_words(df: DataFrame, k: int = 100, col: str = "line") -> DataFrame:
     """The k most frequent words, ranked by count descending then word ascending.
 

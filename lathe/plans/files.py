@@ -53,6 +53,16 @@ def multi_file_word_count(spark: SparkSession, tables_dir: str, output: str | No
     return _count_files(spark, table(spark, tables_dir, "small_files"), output)
 
 
+def word_count_by_file(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Word counts of every file on its own, to compare the files of a folder; files that
+    are not valid UTF-8 are listed beside the output and skipped."""
+    files = decoded_files(table(spark, tables_dir, "small_files"))
+    path = output or fresh_dir(spark, "word-count-by-file")
+    files.where(F.col("text").isNull()).select("path").write.mode("errorifexists").parquet(path + "-skipped")
+    T.word_count_by(files.where(F.col("text").isNotNull()), ["path"], "text").write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def word_count_folder(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The same word count over a folder of files (recursively, empty files included)."""
     from lathe.sources.files import read_whole_files
@@ -76,6 +86,12 @@ PACK_SMALL_FILES_SQL = """
 SELECT path, octet_length(content)::BIGINT AS length, content FROM small_files
 """
 
+WORD_COUNT_BY_FILE_SQL = r"""
+SELECT path, word, count(*)::BIGINT AS count
+FROM (SELECT path, unnest(regexp_extract_all(try(decode(content)), '[^ \t\n\r\f]+')) AS word FROM small_files)
+GROUP BY path, word
+"""
+
 MULTI_FILE_WORD_COUNT_SQL = r"""
 SELECT word, count(*)::BIGINT AS count
 FROM (SELECT unnest(regexp_extract_all(try(decode(content)), '[^ \t\n\r\f]+')) AS word FROM small_files)

@@ -19,30 +19,37 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "kv_records")
 
 
-def _inputs(spark: SparkSession, tables_dir: str, inputs) -> list[DataFrame]:
-    kv = _records(spark, tables_dir)
+def _inputs(spark: SparkSession, tables_dir: str, inputs, name: str = "kv_records") -> list[DataFrame]:
+    kv = table(spark, tables_dir, name)
     return [kv.where(F.col("dataset") == name).select("key", "value") for name in inputs]
 
 
-def _write_tuples(df: DataFrame, output: str | None, spark: SparkSession, name: str) -> None:
-    """Store joined rows as key plus a positional tuple of the value slots."""
+def _write_tuples(df: DataFrame, output: str | None, spark: SparkSession, name: str) -> DataFrame:
+    """Store joined rows as key plus a positional tuple of the value slots, and return the
+    stored rows, so that the join runs once."""
     slots = [c for c in df.columns if c != "key"]
     path = output or fresh_dir(spark, name)
     df.select("key", F.struct(*slots).alias("value")).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).select("key", "value.*")
 
 
 def join_inner(spark: SparkSession, tables_dir: str, inputs=DEFAULT_INPUTS, output: str | None = None) -> DataFrame:
     """Inner join of the named inputs on the key, stored as key plus a tuple of value slots."""
-    out = J.join_inner(_inputs(spark, tables_dir, inputs))
-    _write_tuples(out, output, spark, "join-inner")
-    return out
+    return _write_tuples(J.join_inner(_inputs(spark, tables_dir, inputs)), output, spark, "join-inner")
 
 
 def join_outer(spark: SparkSession, tables_dir: str, inputs=DEFAULT_INPUTS, output: str | None = None) -> DataFrame:
     """Full outer join of the named inputs on the key, stored as key plus a tuple of value slots."""
-    out = J.join_outer(_inputs(spark, tables_dir, inputs))
-    _write_tuples(out, output, spark, "join-outer")
-    return out
+    return _write_tuples(J.join_outer(_inputs(spark, tables_dir, inputs)), output, spark, "join-outer")
+
+
+def join_outer_hot_key(
+    spark: SparkSession, tables_dir: str, inputs=DEFAULT_INPUTS, output: str | None = None
+) -> DataFrame:
+    """The full outer join over ``hot_key_records``, where one key holds a large share of an
+    input: every row of that key is present, and adaptive execution can split its partition."""
+    joined = J.join_outer(_inputs(spark, tables_dir, inputs, "hot_key_records"))
+    return _write_tuples(joined, output, spark, "join-outer-hot-key")
 
 
 def join_override(spark: SparkSession, tables_dir: str, inputs=DEFAULT_INPUTS) -> DataFrame:
@@ -128,6 +135,8 @@ FROM (SELECT coalesce(a.key, b.key) AS key, v0, v1
 FULL JOIN {_slot_sql(2, 'in2')} c ON ab.key = c.key
 """
 
+JOIN_OUTER_HOT_KEY_SQL = JOIN_OUTER_SQL.replace("kv_records", "hot_key_records")
+
 JOIN_OVERRIDE_SQL = """
 WITH t AS (SELECT key, value, CASE dataset WHEN 'in0' THEN 0 WHEN 'in1' THEN 1 ELSE 2 END AS src
            FROM kv_records WHERE dataset IN ('in0', 'in1', 'in2'))

@@ -7,7 +7,7 @@ import os
 import duckdb
 
 TABLES = (
-    "text_lines", "weather_lines", "pair_lines", "cdr_lines", "kv_records",
+    "text_lines", "weather_lines", "pair_lines", "cdr_lines", "kv_records", "hot_key_records",
     "sort_input", "history_lines", "small_files", "access_log",
 )
 

@@ -40,7 +40,7 @@ def test_copartitioned_join_moves_no_rows(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["join_inner", "join_outer", "join_override", "join_copartitioned", "union_inputs", "swap_key_value"]
+    "name", ["join_inner", "join_outer", "join_outer_hot_key", "join_override", "join_copartitioned", "union_inputs", "swap_key_value"]
 )
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_key_value_jobs_match_their_sql(spark, name, scale):
