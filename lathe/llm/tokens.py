@@ -9,6 +9,7 @@ tokenizer drops white space altogether, the pieces are the words alone.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -50,6 +51,21 @@ class Encoder:
         self._known: dict[str, bytes] = {}
         spaced, plain = (self._tokenizer.encode(x, add_special_tokens=False).ids for x in ("\n a \n a ", "a"))
         self._drops_space = spaced == plain * 2
+        if self._drops_space:
+            self._skip_space_rules()
+
+    def _skip_space_rules(self) -> None:
+        """Take rules that rewrite white space out of the normalizer. They take half of the
+        time for a word and change nothing where white space gives no ids."""
+        from tokenizers import Tokenizer
+
+        settings = json.loads(self._tokenizer.to_str())
+        rules = (settings["normalizer"] or {}).get("normalizers", [])
+        kept = [x for x in rules if (x["type"], x.get("pattern"), x.get("content")) != ("Replace", {"Regex": r"\s+"}, " ")]
+        if len(kept) < len(rules):
+            settings["normalizer"]["normalizers"] = kept
+            self._tokenizer = Tokenizer.from_str(json.dumps(settings))
+            self._tokenizer.encode_special_tokens = True
 
     def _pieces(self, text: str) -> list[str]:
         # str.split also cuts at four control characters that are no white space.
