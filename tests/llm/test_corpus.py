@@ -8,9 +8,10 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from lathe.llm import components, lines, mixing, neardup, packing, quality, sequences, substrings, urls, vectors
-from lathe.llm.tokens import tokenizer_file
+from lathe.llm.tokens import Encoder, tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -41,8 +42,6 @@ def documents(spark, texts):
 
 
 def token_ids(texts, file, end):
-    from tokenizers import Tokenizer
-
     t = Tokenizer.from_file(tokenizer_file(file))
     t.encode_special_tokens = True
     return {i: np.array(t.encode(x or "", add_special_tokens=False).ids + [end], dtype="<u4") for i, x in texts.items()}
@@ -206,3 +205,13 @@ def test_empty_tables(spark):
 def test_kept_texts_hash_is_stable(documents):
     first, second = (sorted(hashlib.sha256(r["kept"].encode()).hexdigest() for r in substrings.without_repeats(d).collect()) for d in (documents, documents.repartition(2)))
     assert first == second
+
+
+@pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_encoder_equals_the_tokenizer_on_odd_white_space(file):
+    """Texts made up for the test: control characters, wide blanks, marks and special tokens."""
+    odd = ["", "\n\n", "A\x1cB \x1d c", " x\x85Y　z<|endoftext|> ÉÁ", "'s don't it'S  ", "a b​c﻿d 12", " ́x", None]
+    tokenizer = Tokenizer.from_file(tokenizer_file(file))
+    tokenizer.encode_special_tokens = True
+    expected = [tokenizer.encode(x or "", add_special_tokens=False).ids for x in odd]
+    assert [np.frombuffer(x, "<u4").tolist() for x in Encoder(tokenizer_file(file)).encode_all(odd)] == expected
