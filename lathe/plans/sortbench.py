@@ -70,11 +70,18 @@ def gensort_ascii(spark: SparkSession, tables_dir: str, start: int = 0, output:
     return gen
 
 
-def terasort(spark: SparkSession, tables_dir: str, output: str | None = None, sync: bool = False) -> DataFrame:
+def terasort(
+    spark: SparkSession, tables_dir: str, output: str | None = None, sync: bool = False, partitioner: str = "sampled"
+) -> DataFrame:
     """Total-order sort of the 100-byte records into raw, range-partitioned files.
 
+    ``partitioner`` is "sampled" (ranges of nearly equal size, from a sample of the keys)
+    or "prefix" (equal ranges of the first three key bytes, which needs no sample and suits
+    evenly spread keys).
     Records of other lengths are listed (file_name, offset, length) beside the output.
     """
+    if partitioner not in ("sampled", "prefix"):
+        raise ValueError(f"unknown partitioner: {partitioner}")
     raw = _raw(spark, tables_dir)
     path = output or fresh_dir(spark, "terasort")
     raw.where(F.col("length") != V.RECORD_BYTES).select("file_name", "offset", "length").write.mode(
@@ -84,7 +91,12 @@ def terasort(spark: SparkSession, tables_dir: str, output: str | None = None, sy
     n = _sort_partitions(spark, good.count())
     from lathe.operators.metrics import with_counters
 
-    counted, written = with_counters(O.sort_total(good, ["key"], n), F.concat("key", "value"), "terasort")
+    if partitioner == "prefix":
+        placed = O.place_by_bucket(O.assign_prefix_bucket(good, "key", n), "bucket", n)
+        ordered = placed.drop("bucket").sortWithinPartitions("key")
+    else:
+        ordered = O.sort_total(good, ["key"], n)
+    counted, written = with_counters(ordered, F.concat("key", "value"), "terasort")
     write_fixed_records(counted, path, sync=sync)
     spark.createDataFrame([written.get], "records bigint, bytes bigint").write.mode("errorifexists").json(
         path + "-counters"

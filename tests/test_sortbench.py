@@ -77,9 +77,10 @@ def test_sort_benchmark_round_trip(spark):
     assert row.misorders == 0 and row.boundary_errors == 0
 
 
-def test_terasort_keeps_checksum_and_orders_keys(spark):
+@pytest.mark.parametrize("partitioner", ["sampled", "prefix"])
+def test_terasort_keeps_checksum_and_orders_keys(spark, partitioner):
     folder = tables_dir()
-    out = P.terasort(spark, folder).orderBy("position").collect()
+    out = P.terasort(spark, folder, partitioner=partitioner).orderBy("position").collect()
     keys = [bytes(r.key) for r in out]
     assert keys == sorted(keys)
     raw = spark.read.parquet(f"{folder}/sort_input.parquet").where(F.octet_length("record") == 100)
