@@ -32,8 +32,9 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their target weights."""
-    return mixing.mixed(docs)
+    """Repeat or leave out documents until the sources have their target weights, good
+    documents more often than poor ones."""
+    return mixing.mixed(docs, labels=table(spark, sf_dir, "labels"))
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ sorted. Keys come from a hash of the id, so reruns agree.
 
 Defined cases: null texts have no words; a null source is a source of its own, the last;
 documents without words are never taken; rows with equal ids draw equal keys and are taken
-together; a missing, null or non-positive quality weight counts as 1.
+together; a missing, null, non-positive or non-finite quality weight counts as 1.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from lathe.llm.store import stored
 from lathe.runtime import table
 
 WORD = r"[^\x20\x09-\x0D]+"
-# A range of the key holds about this many documents of the largest source.
+# A range of the key holds about this many documents, at most twice as many.
 RANGE_DOCUMENTS = 20_000
 
 
@@ -63,19 +63,40 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
     )
 
 
+def with_ranges(keyed: DataFrame, range_documents: int = RANGE_DOCUMENTS) -> DataFrame:
+    """``keyed`` (key, weight_class) with ``range``, which ascends with the key.
+
+    Keys of weight w are exponential with rate w, so the distribution of all keys is the
+    mean of those of the weights. Weights count by their powers of two, which makes a range
+    at most twice as full as the others.
+    """
+    classes = sorted(tuple(r) for r in keyed.groupBy("weight_class").count().collect())
+    total = sum(n for _, n in classes)
+    below = sum((F.lit(-n / total) * F.expm1(F.col("key") * F.lit(-(2.0**c))) for c, n in classes), F.lit(0.0))
+    return keyed.withColumn("range", F.floor(below * max(16, total // range_documents)))
+
+
 def mix(
-    documents: DataFrame, weights: Sequence[float], share: float = 1.5, max_repeats: float = 2.0, seed: int = 0
+    documents: DataFrame, weights: Sequence[float], share: float = 1.5, max_repeats: float = 2.0, seed: int = 0,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """How often the mix takes each document.
 
-    ``documents`` has doc_id, source, text and, if wanted, quality_weight. Returns doc_id,
-    source, size (words), source_size, target (words of its source), times and taken.
+    ``documents`` has doc_id, source, text and, if wanted, quality_weight; ``labels``
+    (doc_id, quality) give the quality weights instead. Returns doc_id, source, size
+    (words), source_size, target (words of its source), times and taken.
     """
-    quality = F.col("quality_weight") if "quality_weight" in documents.columns else F.lit(1.0)
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    given = F.col("quality_weight") if "quality_weight" in documents.columns else F.lit(1.0)
+    # Texts are counted first, so that the join with the labels doesn't move them.
+    counted = documents.select("doc_id", "source", size.alias("size"), given.cast("double").alias("quality_weight"))
+    if labels is not None:
+        counted = quality_weights(counted, labels)
+    quality = F.col("quality_weight")
+    quality = F.when((quality > 0) & (quality < float("inf")), quality).otherwise(1.0)
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    key = -F.log(uniform) / F.when(quality > 0, quality.cast("double")).otherwise(1.0)
     sized = stored(
-        documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), key.alias("key")),
+        counted.select("doc_id", "source", "size", (-F.log(uniform) / quality).alias("key"), F.floor(F.log2(quality)).cast("int").alias("weight_class")),
         "mix-sizes",
     )
     sums = stored(
@@ -84,9 +105,7 @@ def mix(
         .withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size")),
         "mix-targets",
     )
-    # Quantiles of an exponential variable, so the ranges of unweighted keys are even.
-    ranges = max(16, sized.count() // RANGE_DOCUMENTS)
-    placed = sized.withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * ranges))
+    placed = with_ranges(sized)
     up_to = Window.partitionBy("source").orderBy("range")
     totals = placed.groupBy("source", "range").agg(F.sum("size").alias("words"))
     last = (
@@ -129,15 +148,18 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 
 
 def mixing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words that a mix of 150% of the corpus takes from each document."""
-    return mix(table(spark, tables_dir, "documents"), SOURCE_WEIGHTS).select(
+    """Words that a mix of 150% of the corpus takes from each document, by source and quality."""
+    documents, labels = (table(spark, tables_dir, t) for t in ("documents", "labels"))
+    return mix(documents, SOURCE_WEIGHTS, labels=labels).select(
         "doc_id", "size", "source_size", "target", "taken", "times"
     )
 
 
-def mixed(documents: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, share: float = 1.5) -> DataFrame:
+def mixed(
+    documents: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, share: float = 1.5, labels: DataFrame | None = None
+) -> DataFrame:
     """The documents of a mix, columns unchanged, each as often as the mix takes it."""
-    times = mix(documents, weights, share).groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max("times").alias("_times"))
+    times = mix(documents, weights, share, labels=labels).groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max("times").alias("_times"))
     repeated = F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))
     return (
         documents.join(times.where("_times > 0"), F.col("doc_id") == F.col("_taken_id"))

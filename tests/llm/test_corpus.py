@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lathe.llm import components, lines, mixing, neardup, packing, quality, sequences, substrings, urls, vectors
 from lathe.llm.tokens import Encoder, tokenizer_file
 
@@ -143,6 +144,29 @@ def test_mixing_meets_targets(documents, texts):
     assert sorted(rows) == sorted(mixing.mix(documents.repartition(5), (5, 2, 1)).collect())
 
 
+def test_mixing_prefers_good_documents(spark, scratch):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "'three short words' AS text", "'s' AS source")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    docs.selectExpr("doc_id", "int(doc_id % 2) AS quality").write.parquet(f"{scratch}/labels.parquet")
+    labels = spark.read.parquet(f"{scratch}/labels.parquet")
+    extra = {good: 0 for good in (0, 1)}
+    for r in mixing.mixing_report(spark, scratch).collect():
+        extra[r.doc_id % 2] += r.times - 1
+    # Half of the documents come twice: where 1 - exp(-2k) and 1 - exp(-k / 2) add up to 1.
+    assert sum(extra.values()) == 1000 and extra[1] == pytest.approx(724, abs=45)
+    stage = dict(corpus_pipeline.STAGES)["source_mixing"](spark, docs, scratch)
+    assert stage.join(labels, "doc_id").where("quality = 1").count() == 1000 + extra[1]
+
+
+def test_key_ranges_are_narrow_for_any_weights(spark):
+    weights = [0.01, 0.5, 1.0, 3.0, 700.0]
+    rng = np.random.RandomState(1)
+    rows = [(float(rng.exponential() / w), int(np.floor(np.log2(w)))) for w in weights for _ in range(4000)]
+    placed = mixing.with_ranges(spark.createDataFrame(rows, "key double, weight_class int"), 200).orderBy("key").collect()
+    ranges = [r.range for r in placed]
+    assert ranges == sorted(ranges) and max(np.bincount(ranges)) <= 2 * 200 * 1.25
+
+
 def test_quality_model_on_held_out_rows(spark, sf_small):
     docs, labels = (spark.read.parquet(os.path.join(sf_small, f"{t}.parquet")) for t in ("documents", "labels"))
     held = labels.where("doc_id % 4 = 0").select("doc_id", "quality")
