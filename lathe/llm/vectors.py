@@ -7,10 +7,12 @@ at the similarity threshold exceeds only rarely; every pair met in a cell is ver
 cosine in double precision.
 
 Exact copies are one class and take part once. Cells with many vectors are cut into
-blocks, and of two blocks one visits the other, so a pair is met once, no task holds more
-than a block with its visitors' share, and links leave a task as counts and a spanning
-forest, never as pairs. The codebooks grow with the square root of the number of vectors
-and are fitted on a sample of ``SAMPLE_PER_CODEWORD`` vectors for each codeword.
+blocks, and of two blocks one visits the other, so a pair is met once. A block receives
+its visitors in parts of a block's size, each in a group of its own, so no group holds
+more than about two blocks, and links leave it as counts and a spanning forest, never as
+pairs. Labels have codebooks by their size: codewords grow with the square root of a
+label's vectors, in powers of two, and labels with equally many share a pair of codebooks,
+fitted on a sample of ``SAMPLE_PER_CODEWORD`` of their vectors for each codeword.
 
 Defined cases: vectors that are null, zero or hold a null or non-finite component, or have
 a null label, link with nothing; so do vectors of different lengths.
@@ -20,6 +22,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -78,12 +82,13 @@ def unit_rows(vectors: list[bytes], width: int) -> np.ndarray:
 
 
 def links_of_block(block: pd.DataFrame, width: int, similarity: float) -> pd.DataFrame:
-    """Counts of links and a spanning forest for the vectors that meet in one block."""
+    """Counts of links and a spanning forest for the vectors that meet in one group. The
+    block's own vectors are compared with each other only in its first group."""
     block = block.sort_values(["visits", "id"], ignore_index=True)
     x, copies, ids = unit_rows(block["vector"].tolist(), width), block["copies"].to_numpy(), block["id"].to_numpy()
     homes = int((~block["visits"]).sum())
     links, root = np.zeros(len(x), dtype=np.int64), np.arange(len(x))
-    for at in range(0, len(x), 512):
+    for at in range(homes if block["part"].iat[0] else 0, len(x), 512):
         near = x[at : at + 512] @ x[:homes].T >= similarity
         rows = np.arange(len(near))
         own = rows[at + rows < homes]
@@ -99,6 +104,36 @@ def links_of_block(block: pd.DataFrame, width: int, similarity: float) -> pd.Dat
     return pd.DataFrame({"id": ids[linked], "links": links[linked], "root": ids[root[linked]]})
 
 
+def meetings(index: DataFrame, block_vectors: int) -> DataFrame:
+    """Which vectors of ``index`` (id, label, width, cells) meet: label, width, cell, block
+    and part name a group; ``visits`` tells the visitors from the block's own vectors."""
+    place = ["label", "width", "cell"]
+    homes = index.select("id", "label", "width", F.element_at("cells", 1).alias("home"), "cells")
+    counts = stored(
+        homes.groupBy("label", "width", F.col("home").alias("cell")).agg(F.ceil(F.count("*") / block_vectors).alias("blocks")), "vector-cells"
+    )
+    visits = (
+        homes.join(counts.withColumnRenamed("cell", "home"), ["label", "width", "home"])
+        .select("id", "label", "width", "home", F.pmod(F.xxhash64("id"), "blocks").alias("home_block"), F.explode("cells").alias("cell"))
+    )
+    # Of two blocks, the lower visits the higher.
+    higher = F.expr("(cell, block) > (home, home_block)")
+    meets = F.expr("(cell, block) >= (home, home_block)")
+    visitors = F.coalesce(F.sum(F.when(higher, F.col("n"))), F.lit(0))
+    blocks = stored(
+        visits.groupBy(*place, "home", "home_block").agg(F.count("*").alias("n")).join(counts, place)
+        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where(meets)
+        .groupBy(*place, "block").agg(F.greatest(F.ceil(visitors / block_vectors), F.lit(1).cast("long")).alias("parts")),
+        "vector-blocks",
+    )
+    own_part = F.array(F.pmod(F.xxhash64(F.lit(1), "id"), "parts"))
+    every_part = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    return (
+        visits.join(blocks, place).where(meets).withColumn("visits", higher)
+        .select("id", *place, "block", F.explode(F.when(F.col("visits"), own_part).otherwise(every_part)).alias("part"), "visits")
+    )
+
+
 def near_duplicates(embeddings: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """vec_id, n_links, component_id and kept for each row of ``embeddings`` (vec_id,
     embedding, label); only vectors with equal labels are compared."""
@@ -113,16 +148,25 @@ def near_duplicates(embeddings: DataFrame, similarity: float = SIMILARITY) -> Da
     classes = stored(
         marked.where("width is not null").groupBy(*key).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vector-classes"
     )
-    n, groups, width = classes.agg(F.count("*"), F.countDistinct("label", "width"), F.max("width")).first()
-    if not n:
+    width = classes.agg(F.max("width")).first()[0]
+    if width is None:
         return embeddings.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
 
-    words = max(2, math.ceil(math.sqrt(n / (groups * CELL_VECTORS))))
-    distinct = classes.select("id", "label", "width", "copies").join(vectors.select(F.col("vec_id").alias("id"), "embedding"), "id").dropDuplicates(["id"])
-    half = (width + 1) // 2
-    sample = distinct.orderBy(F.xxhash64("id"), "id").limit(words * SAMPLE_PER_CODEWORD).select("id", "embedding").toPandas()
-    points = unit_rows([np.asarray(v, "<f4").tobytes() for v in sample["embedding"]], width)
-    books = [fit_codebook(p, min(words, len(p))) for p in (points[:, :half], points[:, half:])]
+    words = F.pow(F.lit(2), F.round(F.log2(F.count("*") / CELL_VECTORS) / 2)).cast("int")
+    large = stored(
+        classes.groupBy("label", "width").agg(words.alias("words")).where("words > 2"), "large-labels"
+    )
+    sized = classes.join(large, ["label", "width"], "left").select(
+        "id", "label", "width", "copies", F.coalesce("words", F.lit(2)).alias("words")
+    )
+    distinct = sized.join(vectors.select(F.col("vec_id").alias("id"), "embedding"), "id").dropDuplicates(["id"])
+    draw = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(float(1 << 53))
+    drawn = [(F.col("words") == w) & (draw < w * SAMPLE_PER_CODEWORD / n) for w, n in sized.groupBy("words").count().collect()]
+    sample = distinct.where(reduce(or_, drawn)).select("words", draw.alias("draw"), "id", "embedding").toPandas().sort_values(["draw", "id"])
+    half, books = (width + 1) // 2, {}
+    for words, rows in sample.groupby("words"):
+        points = unit_rows([np.asarray(v, "<f4").tobytes() for v in rows["embedding"]], width)
+        books[words] = [fit_codebook(p, min(words, len(p))) for p in (points[:, :half], points[:, half:])]
     # A neighbour at the threshold lies sqrt(2 - 2 * similarity) away in some direction.
     reach = REACH * math.sqrt((2 - 2 * similarity) / width)
 
@@ -131,8 +175,12 @@ def near_duplicates(embeddings: DataFrame, similarity: float = SIMILARITY) -> Da
             raw = [np.asarray(v, "<f4").tobytes() for v in batch.column("embedding").to_pylist()]
             for at in range(0, len(raw), 1000):
                 part, x = batch.slice(at, 1000), unit_rows(raw[at : at + 1000], width)
-                away = [border_distances(p, b) for p, b in zip((x[:, :half], x[:, half:]), books)]
-                cells = [nearest_cells(a, b, reach).tolist() for a, b in zip(*away)]
+                words, cells = part.column("words").to_numpy(), [[]] * len(x)
+                for w in np.unique(words):
+                    rows = np.flatnonzero(words == w)
+                    away = [border_distances(p, b) for p, b in zip((x[rows, :half], x[rows, half:]), books[w])]
+                    for i, a, b in zip(rows, *away):
+                        cells[i] = nearest_cells(a, b, reach).tolist()
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in ("id", "label", "width", "copies")), pa.array(raw[at : at + 1000], pa.binary()), pa.array(cells, pa.list_(pa.int64()))],
                     names=["id", "label", "width", "copies", "vector", "cells"],
@@ -142,23 +190,9 @@ def near_duplicates(embeddings: DataFrame, similarity: float = SIMILARITY) -> Da
     index = stored(
         distinct.mapInArrow(placed, f"id long, label {label}, width int, copies long, vector binary, cells array<long>"), "vector-index"
     )
-    home = F.element_at("cells", 1)
-    counts = stored(
-        index.groupBy("label", "width", home.alias("cell")).agg(F.ceil(F.count("*") / (2 * CELL_VECTORS)).alias("blocks")), "vector-cells"
-    )
-    visits = index.select("id", "label", "width", home.alias("home"), F.explode("cells").alias("cell")).join(counts, ["label", "width", "cell"])
-    own_blocks = counts.select("label", "width", F.col("cell").alias("home"), F.col("blocks").alias("home_blocks"))
-    block = F.pmod(F.xxhash64("id"), "home_blocks")
-    meetings = (
-        visits.join(own_blocks, ["label", "width", "home"]).withColumn("home_block", block)
-        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        # Of two blocks, the lower visits the higher.
-        .where("(cell, block) >= (home, home_block)")
-        .select("id", "cell", "block", F.expr("(cell, block) <> (home, home_block)").alias("visits"))
-    )
-    met = meetings.join(index.select("id", "label", "width", "copies", "vector"), "id")
+    met = meetings(index.drop("vector", "copies"), 2 * CELL_VECTORS).join(index.select("id", "copies", "vector"), "id")
     links = stored(
-        met.groupBy("label", "width", "cell", "block").applyInPandas(
+        met.groupBy("label", "width", "cell", "block", "part").applyInPandas(
             lambda pdf: links_of_block(pdf, width, similarity), "id long, links long, root long"
         ),
         "vector-links",

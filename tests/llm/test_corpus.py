@@ -215,6 +215,35 @@ def test_embedding_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(201, 205)) and len(got) == len(rows)
 
 
+def test_groups_of_embeddings_hold_two_blocks_at_most(spark):
+    """A crowded cell and its neighbour: every pair within reach meets once."""
+    cells = {i: [0, 1] if i < 600 else [1, 0] if i < 700 else [1] for i in range(900)}
+    index = spark.createDataFrame([(i, 0, 4, c) for i, c in cells.items()], "id long, label int, width int, cells array<long>")
+    groups = {}
+    for r in vectors.meetings(index, 50).collect():
+        groups.setdefault((r.cell, r.block, r.part), ([], []))[r.visits].append(r.id)
+    assert max(len(own) + len(visitors) for own, visitors in groups.values()) <= 2 * 50 * 1.6
+    met = [frozenset((a, b)) for own, visitors in groups.values() for a in visitors for b in own]
+    met += [frozenset((a, b)) for (_, _, part), (own, _) in groups.items() if part == 0 for a in own for b in own if a < b]
+    assert len(met) == len(set(met))
+    assert set(met) == {frozenset((a, b)) for a in cells for b in range(a)}
+
+
+def test_crowded_embeddings_equal_brute_force(spark, monkeypatch):
+    """One label with most vectors, many of them close to each other, in small blocks."""
+    monkeypatch.setattr(vectors, "CELL_VECTORS", 20)
+    rng = np.random.RandomState(4)
+    x = np.float32(np.concatenate([np.ones(16) + 0.3 * rng.randn(200, 16), rng.randn(500, 16)]))
+    labels = [0 if i % 10 else i for i in range(len(x))]
+    rows = [(i, v.tolist(), k) for i, (v, k) in enumerate(zip(x, labels))]
+    got = vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    unit = x.astype(float) / np.sqrt((x.astype(float) ** 2).sum(axis=1))[:, None]
+    near = (unit @ unit.T >= 0.93) & np.equal.outer(labels, labels)
+    expected = near.sum() - len(x)
+    assert expected > 5000 and expected * 0.99 <= sum(r.n_links for r in got) <= expected
+    assert all(r.n_links <= near[r.vec_id].sum() - 1 for r in got) and len(got) == len(x)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     for result in (
