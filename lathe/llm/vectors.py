@@ -2,9 +2,11 @@
 
 Each half of the vector space has its own codebook, and the pairs of codewords form a grid
 of cells. A vector lives in the cell of its nearest codewords. To find its neighbours it
-visits cells in the order of their distance from it, up to the distance that a neighbour
-at the similarity threshold exceeds only rarely; every pair met in a cell is verified by
-cosine in double precision.
+visits cells in the order of their distance from it, up to the distance at which
+``RECALL`` of the neighbours are met; every pair met in a cell is verified by cosine in
+double precision. That distance is measured in each run, for each pair of codebooks: on all
+neighbours within a part of the sample, and on neighbours placed in random directions at
+the similarity threshold, where they are the hardest to meet.
 
 Exact copies are one class and take part once. Cells with many vectors are cut into
 blocks, and of two blocks one visits the other, so a pair is met once. A block receives
@@ -38,9 +40,8 @@ from lathe.runtime import table
 SIMILARITY = 0.93
 CELL_VECTORS = 1024
 SAMPLE_PER_CODEWORD = 256
-# Standard deviations by which a neighbour's distance from a cell border may exceed what
-# is visited; 2.3 leaves out one neighbour in a hundred at the threshold, fewer above it.
-REACH = 2.3
+# Share of the neighbours at the similarity threshold that the visited cells must hold.
+RECALL = 0.999
 
 
 def fit_codebook(points: np.ndarray, size: int, rounds: int = 12) -> np.ndarray:
@@ -57,8 +58,9 @@ def border_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """How far each point is from the border to each codeword's region; 0 for its own."""
     squares = (points**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1) - 2 * points @ centres.T
     own = squares.argmin(axis=1)
-    between = np.sqrt(np.maximum(((centres[own][:, None] - centres) ** 2).sum(axis=2), 1e-30))
-    away = (squares - squares[np.arange(len(points)), own][:, None]) / (2 * between)
+    lengths = (centres**2).sum(axis=1)
+    between = np.sqrt(np.maximum(lengths[:, None] + lengths - 2 * centres @ centres.T, 1e-12))
+    away = (squares - squares[np.arange(len(points)), own][:, None]) / (2 * between[own])
     away[np.arange(len(points)), own] = 0
     return away
 
@@ -72,6 +74,34 @@ def nearest_cells(first: np.ndarray, second: np.ndarray, reach: float) -> np.nda
     return cells.ravel()[order][total.ravel()[order] <= reach]
 
 
+def meeting_distances(x: np.ndarray, y: np.ndarray, half: int, books: list[np.ndarray]) -> np.ndarray:
+    """How far the visitor in each pair of rows must reach to meet the other."""
+    found, wide = [np.zeros(0)], len(books[1])
+    for at in range(0, len(x), 2000):
+        away = [[border_distances(p, b) for p, b in zip((v[:, :half], v[:, half:]), books)] for v in (x[at : at + 2000], y[at : at + 2000])]
+        homes = [a.argmin(axis=1) * wide + b.argmin(axis=1) for a, b in away]
+        rows = np.arange(len(homes[0]))
+        to_x, to_y = (np.hypot(a[rows, h // wide], b[rows, h % wide]) for (a, b), h in zip(away[::-1], homes))
+        found.append(np.where(homes[0] < homes[1], to_y, to_x))
+    return np.concatenate(found)
+
+
+def measured_reach(points: np.ndarray, half: int, books: list[np.ndarray], similarity: float) -> float:
+    """The distance within which ``RECALL`` of the neighbours of unit rows are met."""
+    pairs = np.argwhere(points[:1024] @ points[:8192].T >= similarity)
+    pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+    pairs = pairs[:: len(pairs) // 20_000 + 1]
+    within = meeting_distances(points[pairs[:, 0]], points[pairs[:, 1]], half, books)
+    rng, placed = np.random.RandomState(0), []
+    for _ in range(10):
+        x = points[rng.randint(len(points), size=2000)]
+        aside = rng.standard_normal(x.shape)
+        aside -= (aside * x).sum(axis=1)[:, None] * x
+        aside /= np.maximum(np.sqrt((aside**2).sum(axis=1)), 1e-30)[:, None]
+        placed.append(meeting_distances(x, similarity * x + math.sqrt(1 - similarity**2) * aside, half, books))
+    return max(float(np.quantile(d, RECALL)) for d in (within, np.concatenate(placed)) if len(d))
+
+
 def unit_rows(vectors: list[bytes], width: int) -> np.ndarray:
     """Vectors of 32-bit floats as unit rows in double precision, padded to ``width``."""
     rows = np.zeros((len(vectors), width))
@@ -163,12 +193,11 @@ def near_duplicates(embeddings: DataFrame, similarity: float = SIMILARITY) -> Da
     draw = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(float(1 << 53))
     drawn = [(F.col("words") == w) & (draw < w * SAMPLE_PER_CODEWORD / n) for w, n in sized.groupBy("words").count().collect()]
     sample = distinct.where(reduce(or_, drawn)).select("words", draw.alias("draw"), "id", "embedding").toPandas().sort_values(["draw", "id"])
-    half, books = (width + 1) // 2, {}
+    half, books, reach = (width + 1) // 2, {}, {}
     for words, rows in sample.groupby("words"):
         points = unit_rows([np.asarray(v, "<f4").tobytes() for v in rows["embedding"]], width)
         books[words] = [fit_codebook(p, min(words, len(p))) for p in (points[:, :half], points[:, half:])]
-    # A neighbour at the threshold lies sqrt(2 - 2 * similarity) away in some direction.
-    reach = REACH * math.sqrt((2 - 2 * similarity) / width)
+        reach[words] = measured_reach(points, half, books[words], similarity)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,7 +209,7 @@ def near_duplicates(embeddings: DataFrame, similarity: float = SIMILARITY) -> Da
                     rows = np.flatnonzero(words == w)
                     away = [border_distances(p, b) for p, b in zip((x[rows, :half], x[rows, half:]), books[w])]
                     for i, a, b in zip(rows, *away):
-                        cells[i] = nearest_cells(a, b, reach).tolist()
+                        cells[i] = nearest_cells(a, b, reach[w]).tolist()
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in ("id", "label", "width", "copies")), pa.array(raw[at : at + 1000], pa.binary()), pa.array(cells, pa.list_(pa.int64()))],
                     names=["id", "label", "width", "copies", "vector", "cells"],

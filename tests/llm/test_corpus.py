@@ -215,6 +215,24 @@ def test_embedding_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(201, 205)) and len(got) == len(rows)
 
 
+def test_neighbours_meet_among_many_codewords():
+    """New neighbours at the similarity threshold, with 48 codewords for each half."""
+    rng = np.random.RandomState(6)
+    unit = lambda v: v / np.sqrt((v**2).sum(axis=1))[:, None]
+    points = unit(rng.randn(48 * 256, 64))
+    books = [vectors.fit_codebook(p, 48) for p in (points[:, :32], points[:, 32:])]
+    reach = vectors.measured_reach(points, 32, books, 0.93)
+    x, aside = unit(rng.randn(4000, 64)), rng.randn(4000, 64)
+    y = 0.93 * x + np.sqrt(1 - 0.93**2) * unit(aside - (aside * x).sum(axis=1)[:, None] * x)
+    cells = [
+        [vectors.nearest_cells(a, b, reach) for a, b in zip(*(vectors.border_distances(p, c) for p, c in zip((v[:, :32], v[:, 32:]), books)))]
+        for v in (x, y)
+    ]
+    # The one in the lower cell visits the other.
+    met = [max(a[0], b[0]) in (a if a[0] < b[0] else b) for a, b in zip(*cells)]
+    assert np.mean(met) >= 0.996
+
+
 def test_groups_of_embeddings_hold_two_blocks_at_most(spark):
     """A crowded cell and its neighbour: every pair within reach meets once."""
     cells = {i: [0, 1] if i < 600 else [1, 0] if i < 700 else [1] for i in range(900)}
