@@ -13,7 +13,7 @@ sorted. Keys come from a hash of the id, so reruns agree.
 
 Defined cases: null texts have no words; a null source is a source of its own, the last;
 documents without words are never taken; rows with equal ids draw equal keys and are taken
-together; a missing, null, non-positive or non-finite quality weight counts as 1.
+together; so do rows with null ids and equal texts; a missing, null, non-positive or non-finite quality weight counts as 1.
 """
 
 from __future__ import annotations
@@ -83,20 +83,21 @@ def mix(
     """How often the mix takes each document.
 
     ``documents`` has doc_id, source, text and, if wanted, quality_weight; ``labels``
-    (doc_id, quality) give the quality weights instead. Returns doc_id, source, size
-    (words), source_size, target (words of its source), times and taken.
+    (doc_id, quality) give the quality weights instead. Returns doc_id, source, mark (a
+    hash of the text), size (words), source_size, target (words of its source), times and
+    taken.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     given = F.col("quality_weight") if "quality_weight" in documents.columns else F.lit(1.0)
     # Texts are counted first, so that the join with the labels doesn't move them.
-    counted = documents.select("doc_id", "source", size.alias("size"), given.cast("double").alias("quality_weight"))
+    counted = documents.select("doc_id", "source", F.xxhash64("text").alias("mark"), size.alias("size"), given.cast("double").alias("quality_weight"))
     if labels is not None:
         counted = quality_weights(counted, labels)
     quality = F.col("quality_weight")
     quality = F.when((quality > 0) & (quality < float("inf")), quality).otherwise(1.0)
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("mark"))), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     sized = stored(
-        counted.select("doc_id", "source", "size", (-F.log(uniform) / quality).alias("key"), F.floor(F.log2(quality)).cast("int").alias("weight_class")),
+        counted.select("doc_id", "source", "mark", "size", (-F.log(uniform) / quality).alias("key"), F.floor(F.log2(quality)).cast("int").alias("weight_class")),
         "mix-sizes",
     )
     sums = stored(
@@ -133,7 +134,7 @@ def mix(
     return (
         placed.join(limits, F.col("source").eqNullSafe(F.col("of_source")))
         .withColumn("times", times)
-        .select("doc_id", "source", "size", "source_size", "target", "times", (F.col("times") * F.col("size")).alias("taken"))
+        .select("doc_id", "source", "mark", "size", "source_size", "target", "times", (F.col("times") * F.col("size")).alias("taken"))
     )
 
 
@@ -159,9 +160,11 @@ def mixed(
     documents: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, share: float = 1.5, labels: DataFrame | None = None
 ) -> DataFrame:
     """The documents of a mix, columns unchanged, each as often as the mix takes it."""
-    times = mix(documents, weights, share, labels=labels).groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max("times").alias("_times"))
+    row = [F.col(c).alias(f"_{c}") for c in ("doc_id", "source", "mark")]
+    times = mix(documents, weights, share, labels=labels).groupBy(*row).agg(F.max("times").alias("_times"))
     repeated = F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.xxhash64("text") == F.col("_mark"))
     return (
-        documents.join(times.where("_times > 0"), F.col("doc_id") == F.col("_taken_id"))
+        documents.join(times.where("_times > 0"), same)
         .withColumn("_copy", repeated).select(*(documents[c] for c in documents.columns))
     )

@@ -219,6 +219,18 @@ def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group, columns unchanged; of equal ids one row is kept."""
-    kept = near_duplicates(documents, words, percent).where("kept").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group, columns unchanged. Rows with a null id, and rows that
+    share an id but not the text, are documents of their own."""
+    text_marks = [F.xxhash64("text").alias("_mark"), F.hash("text").alias("_check")]
+    marks = documents.select("doc_id", *text_marks)
+    unclear = marks.groupBy("doc_id").agg(F.min("_mark").alias("least"), F.max("_mark").alias("most")).where("doc_id is null or least <> most")
+    if unclear.isEmpty():
+        rows = documents.withColumn("_row", F.col("doc_id"))
+    else:
+        # Numbers in the order of the ids, so that the smallest id of a group still stays.
+        ordered = marks.distinct().orderBy(F.col("doc_id").asc_nulls_last(), "_mark", "_check")
+        numbers = stored(ordered.select(F.col("doc_id").alias("_id"), "_mark", "_check", F.monotonically_increasing_id().alias("_row")), "row-numbers")
+        same = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_marks[0] == F.col("_mark")) & (text_marks[1] == F.col("_check"))
+        rows = stored(documents.join(numbers, same).select(*(documents[c] for c in documents.columns), "_row"), "numbered-documents")
+    kept = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent).where("kept").select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*documents.columns)

@@ -158,6 +158,17 @@ def test_mixing_prefers_good_documents(spark, scratch):
     assert stage.join(labels, "doc_id").where("quality = 1").count() == 1000 + extra[1]
 
 
+def test_documents_with_null_or_shared_ids_stay(spark):
+    text = lambda k: " ".join(f"w{k}x{i}" for i in range(30))
+    rows = [(None, text(1), "s"), (None, text(2), "s"), (5, text(3), "s"), (5, text(4), "t"), (5, text(4), "t"), (6, text(3), None), (7, text(5), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    unique = neardup.without_near_duplicates(docs)
+    expected = {(None, text(1)), (None, text(2)), (5, text(3)), (5, text(4)), (7, text(5))}
+    assert unique.count() == 5 and {(r.doc_id, r.text) for r in unique.collect()} == expected
+    twice = mixing.mixed(docs, (1,), 2.0).collect()
+    assert {(r.doc_id, r.text, r.source) for r in twice} == set(rows)
+
+
 def test_key_ranges_are_narrow_for_any_weights(spark):
     weights = [0.01, 0.5, 1.0, 3.0, 700.0]
     rng = np.random.RandomState(1)
