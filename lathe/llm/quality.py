@@ -114,7 +114,7 @@ def judge(text: Column, model: Model = KEEP_ALL, rules: Rules = Rules()) -> Colu
             single, double = _word_bins(hashes)
             chars = _char_bins(s.data) if len(s.data) > 2 else np.empty(0, np.int32)
             margin = (
-                (_sums(model.words[single], first, last) + _sums(model.words[double], first, last - 1)) / np.maximum(1, 2 * n - 1)
+                (_sums(model.words[single], first, last) + _sums(model.words[double], np.minimum(first, len(double)), last - 1)) / np.maximum(1, 2 * n - 1)
                 + _sums(model.chars[chars], np.minimum(begin, len(chars)), np.maximum(0, end - 2)) / np.maximum(1, end - begin - 2)
             )
             failed = (n < rules.min_words) | (100 * repeated > rules.max_repeat_percent * n)
