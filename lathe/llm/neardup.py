@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lathe.llm.components import connected_components
+from lathe.llm.components import connected_components, spanning_stars
 from lathe.llm.shingles import WORDS, band_keys, band_rows, shingle_sets, signatures
 from lathe.llm.store import stored
 from lathe.llm.words import mix
@@ -103,13 +103,12 @@ def links_of_group(ids: list[int], groups: list[int], visits: list[bool], sets:
     for i, g in enumerate(groups):
         forest.join(i, first.setdefault(g, i))
     links, visiting = [], np.array(visits)
-    drafts = signatures(sets).astype(np.uint16) if len(ids) > 8 else None
+    drafts = signatures(sets).astype(np.uint16)
     for i in np.flatnonzero(visiting) if visiting.any() else range(1, len(ids)):
         others = np.flatnonzero(~visiting) if visiting.any() else np.arange(i)
-        if drafts is not None:
-            guess = (drafts[others] == drafts[i]).mean(axis=1)
-            order = np.argsort(-guess, kind="stable")
-            others = others[order[guess[order] >= percent / 100 - SLACK]]
+        guess = (drafts[others] == drafts[i]).mean(axis=1)
+        order = np.argsort(-guess, kind="stable")
+        others = others[order[guess[order] >= percent / 100 - SLACK]]
         for j in others.tolist():
             if forest.root(i) != forest.root(j) and similar(sets[i], sets[j], percent):
                 forest.join(i, j)
@@ -152,7 +151,7 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
         .select(F.col("doc_id").alias("id"), F.explode("bands").alias("band")), "shingle-bands",
     )
     shared = bands.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("members")).where("members > 1")
-    families = connected_components(bands.join(shared, "band").select("id", "first"))
+    families = connected_components(spanning_stars(bands.join(shared, "band").select("id", "first")))
     sizes = families.groupBy("component").agg(F.count("*").alias("size"))
     placed = stored(families.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("family"), "size"), "families")
 
@@ -171,7 +170,7 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
 
     large = candidates.where("blocks > 1")
     if not large.isEmpty():
-        joined = connected_components(links)
+        joined = connected_components(spanning_stars(links))
         grouped = stored(
             large.select("id", "family").join(joined, F.col("id") == F.col("node"), "left")
             .select("id", "family", F.coalesce("component", "id").alias("joined")), "block-groups",
@@ -195,7 +194,7 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
         )
         links = links.union(stored(_meet(second_meetings, words, percent), "more-near-links"))
 
-    components = connected_components(links)
+    components = connected_components(spanning_stars(links))
     of_class = stored(
         classes.join(components, F.col("id") == F.col("node"), "left")
         .select(*(F.col(c).alias(f"_{c}") for c in ("n", "sum", "xor")), F.coalesce("component", "id").alias("component_id")), "near-components",

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lathe.llm.components import connected_components
+from lathe.llm.components import connected_components, spanning_stars
 from lathe.llm.store import stored
 from lathe.runtime import table
 
@@ -226,7 +226,7 @@ def near_duplicates(embeddings: DataFrame, similarity: float = SIMILARITY) -> Da
         ),
         "vector-links",
     )
-    groups_of = connected_components(links.select("id", "root"))
+    groups_of = connected_components(spanning_stars(links.select("id", "root")))
     found = links.groupBy("id").agg(F.sum("links").alias("links"))
     of_class = stored(
         classes.join(found, "id", "left").join(groups_of.withColumnRenamed("node", "id"), "id", "left").select(
