@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lathe.runtime import fresh_dir
 
@@ -21,3 +21,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI and the path within it, for use inside tasks."""
     return fs.FileSystem.from_uri(re.sub(r"^file:/*", "/", path))
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written in this run and nothing reads any more."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

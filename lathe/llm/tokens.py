@@ -20,9 +20,9 @@ import pyarrow as pa
 
 # The characters with Unicode's White_Space property.
 _SPACE = "\t-\r \x85\xa0  -     　"
-_PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # A piece with its ids takes about 200 bytes, so the memory of a worker stays near 300 MB.
-MAX_PIECES = 1_500_000
+MAXPIECES = 1_500_000
 # Texts encoded together; new pieces go to the tokenizer in one call for all of them.
 ROWS = 256
 
@@ -71,13 +71,13 @@ class Encoder:
         # str.split also cuts at four control characters that are no white space.
         if self._drops_space and not any(x in text for x in "\x1c\x1d\x1e\x1f"):
             return text.split()
-        return _PIECES.findall(text)
+        return PIECES.findall(text)
 
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
         pieces = [self._pieces(text or "") for text in texts]
         new = {x for found in pieces for x in set(found).difference(self._known)}
-        if len(self._known) + len(new) > MAX_PIECES:
+        if len(self._known) + len(new) > MAXPIECES:
             self._known.clear()
             new = {x for found in pieces for x in found}
         if new:
