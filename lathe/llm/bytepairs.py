@@ -22,9 +22,11 @@ from __future__ import annotations
 
 import base64
 import codecs
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,9 +39,9 @@ from lathe.runtime import table
 # Contractions, words, numbers, punctuation and blanks, each encoded on its own; one blank
 # goes with the word behind it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Runs whose ids a worker keeps, about 250 bytes each, and states of the transducer.
-MAX_RUNS = 1_000_000
-MAX_STATES = 200_000
+# Runs whose ids a worker keeps, about 180 bytes each, and states of the transducer.
+MAX_RUNS = 600_000
+MAX_STATES = 500_000
 # Ids decoded at a time.
 PART = 1 << 16
 
@@ -69,7 +71,6 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._fits: dict[tuple[int, int], bool] = {}
         self._edges: dict[int, dict[int, tuple[int, ...]]] = {0: {}, -1: {}}
         # The prefix tree: children by byte for each node, and the token that ends there.
         self._children: list[dict[int, int]] = [{}]
@@ -85,10 +86,14 @@ class Transducer:
         self._reset()
 
     def _reset(self) -> None:
+        self._fits: dict[int, bool] = {}
         start = ((0, -1, ()),)
         self._numbers = {start: 0}
-        self._states = [start]
-        self._steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        self._places = [start]
+        # The next state by state and byte. Below zero it stands for an entry of _emitting,
+        # a state with the tokens that have become certain.
+        self._next: dict[int, int] = {}
+        self._emitting: list[tuple[int, tuple[int, ...]]] = []
 
     def _edge(self, token: int, side: int) -> tuple[int, ...]:
         """What stands at the left (0) or right (-1) end of a token while it is merged, from
@@ -105,7 +110,8 @@ class Transducer:
         is a merge across their border due before the next one beside it."""
         if before < 0:
             return True
-        known = self._fits.get((before, token))
+        pair = before << 32 | token
+        known = self._fits.get(pair)
         if known is None:
             left, right, never = self._edge(before, -1), self._edge(token, 0), len(self._ranks)
             i = j = 0
@@ -116,46 +122,51 @@ class Transducer:
                 if across < next_left and across <= next_right or next_left == next_right == never:
                     break
                 i, j = (i + 1, j) if next_left <= next_right else (i, j + 1)
-            known = self._fits[before, token] = across == never or across >= next_left or across > next_right
+            known = self._fits[pair] = across == never or across >= next_left or across > next_right
         return known
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def _step(self, state: int, byte: int) -> int:
         places, ending = [], None
-        for node, before, pending in self._states[state]:
+        for node, before, pending in self._places[state]:
             node = self._children[node].get(byte)
             if node is None:
                 continue
             if self._children[node]:
                 places.append((node, before, pending))
-            token = self._ends[node]
-            if token >= 0 and ending is None and self._fit(before, token):
-                ending = (0, token, (*pending, token))
+            if ending is None:
+                token = self._ends[node]
+                if token >= 0 and self._fit(before, token):
+                    ending = (0, token, (*pending, token))
         places.append(ending)
         agreed = 0
-        for tokens in zip(*(pending for _, _, pending in places)):
-            if len(set(tokens)) > 1:
-                break
-            agreed += 1
-        certain = ending[2][:agreed]
-        key = tuple((node, before, pending[agreed:]) for node, before, pending in places)
-        number = self._numbers.setdefault(key, len(self._states))
-        if number == len(self._states):
-            self._states.append(key)
-            self._steps.append({})
-        self._steps[state][byte] = number, certain
-        return number, certain
+        if places[0][2]:  # the place furthest back has the fewest tokens pending
+            for tokens in zip(*(pending for _, _, pending in places)):
+                if tokens.count(tokens[0]) < len(tokens):
+                    break
+                agreed += 1
+            places = [(node, before, pending[agreed:]) for node, before, pending in places]
+        key = tuple(places)
+        number = self._numbers.setdefault(key, len(self._places))
+        if number == len(self._places):
+            self._places.append(key)
+        if agreed:
+            self._emitting.append((number, ending[2][:agreed]))
+            number = -len(self._emitting)
+        self._next[state << 8 | byte] = number
+        return number
 
     def encode(self, data: bytes) -> list[int]:
         """The token ids of the bytes of one match of the split pattern."""
-        if len(self._states) > MAX_STATES or len(self._fits) > 10 * MAX_STATES:
-            self._fits.clear()
+        if len(self._places) > MAX_STATES:
             self._reset()
-        state, out, steps = 0, [], self._steps
+        state, out, known = 0, [], self._next.get
         for byte in data:
-            state, certain = steps[state].get(byte) or self._step(state, byte)
-            if certain:
+            number = known(state << 8 | byte)
+            state = self._step(state, byte) if number is None else number
+            if state < 0:
+                state, certain = self._emitting[-state - 1]
                 out += certain
-        return out + list(self._states[state][-1][2])
+        return out + list(self._places[state][-1][2])
 
 
 class BytePairs:
@@ -164,29 +175,33 @@ class BytePairs:
     def __init__(self, path: str):
         ranks = read_ranks(path)
         self._transducer = Transducer(ranks)
-        self._bytes = {rank: token for token, rank in ranks.items()}
+        self._tokens = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(SPLIT)
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, bytes] = {}
+
+    def _encode_run(self, run: str) -> bytes:
+        return array("i", [x for match in self._split.findall(run) for x in self._transducer.encode(match.encode())]).tobytes()
 
-    def encode(self, text: str) -> list[int]:
-        out, known = [], self._known
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as signed 32-bit integers."""
         # No match goes on from another character into a blank, so a text can be cut there.
-        for run in PIECES.findall(text):
-            ids = known.get(run)
-            if ids is None:
-                ids = [x for match in self._split.findall(run) for x in self._transducer.encode(match.encode())]
-                if len(known) >= MAX_RUNS:
-                    known.clear()
-                if len(run) < 100:
-                    known[run] = ids
-            out += ids
-        return out
+        runs, known = PIECES.findall(text), self._known
+        ids = list(map(known.get, runs))
+        if None in ids:
+            if len(known) >= MAX_RUNS:
+                known.clear()
+            for i, run in enumerate(runs):
+                if ids[i] is None:
+                    ids[i] = known.get(run) or self._encode_run(run)
+                    if len(run) < 100:
+                        known[run] = ids[i]
+        return b"".join(ids)
 
     def decode_parts(self, parts: Iterable[Iterable[int]]) -> Iterator[str]:
         """The text of a stream of ids, as far as its characters are whole."""
         machine = codecs.getincrementaldecoder("utf-8")("replace")
         for part in parts:
-            yield machine.decode(b"".join(map(self._bytes.__getitem__, part)))
+            yield machine.decode(b"".join(map(self._tokens.__getitem__, part)))
         yield machine.decode(b"", final=True)
 
 
@@ -202,7 +217,9 @@ def encode(text: Column, ranks: str) -> Column:
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encoded(texts: pa.Array) -> pa.Array:
         pairs = shared_pairs(ranks)
-        return pa.array((pairs.encode(x.as_py() or "") for x in texts), pa.list_(pa.int32()))
+        rows = [pairs.encode(x.as_py() or "") for x in texts]
+        ends = np.cumsum([0, *map(len, rows)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
     return encoded(text)
 
@@ -213,8 +230,9 @@ def decode(ids: Column, ranks: str) -> Column:
     @F.arrow_udf(T.StringType())
     def decoded(column: pa.Array) -> pa.Array:
         pairs = shared_pairs(ranks)
-        rows = (x.as_py() or [] for x in column)
-        return pa.array(("".join(pairs.decode_parts(row[at : at + PART] for at in range(0, len(row), PART))) for row in rows), pa.string())
+        rows = (np.empty(0, int) if x.values is None else x.values.to_numpy() for x in column)
+        parts = ((row[at : at + PART].tolist() for at in range(0, len(row), PART)) for row in rows)
+        return pa.array(("".join(pairs.decode_parts(x)) for x in parts), pa.string())
 
     return decoded(ids)
 

@@ -44,7 +44,7 @@ def test_columns_round_trip(spark, library):
 
 def test_decoding_holds_back_cut_characters():
     pairs = bytepairs.BytePairs(tokenizer_file("byte_bpe_50k.tiktoken"))
-    ids = pairs.encode("a😀漢")
+    ids = memoryview(pairs.encode("a😀漢")).cast("i").tolist()
     parts = list(pairs.decode_parts([x] for x in ids))
     assert "".join(parts) == "a😀漢" and "�" not in "".join(parts) and len(parts) > 4
     assert "".join(pairs.decode_parts([ids[:2]])) == "a�"
@@ -54,7 +54,7 @@ def test_output_follows_after_a_short_lookahead():
     """A run of one letter has ever new endings, and still no state keeps many tokens."""
     transducer = bytepairs.Transducer(bytepairs.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
     transducer.encode(b"a" * 2000 + b"-" * 2000 + b"the ending of things" * 20)
-    assert max(len(pending) for state in transducer._states for _, _, pending in state) <= 16
+    assert max(len(pending) for places in transducer._places for _, _, pending in places) <= 16
 
 
 def test_states_are_dropped_beyond_the_limit(monkeypatch):
@@ -63,4 +63,4 @@ def test_states_are_dropped_beyond_the_limit(monkeypatch):
     fresh = lambda word: bytepairs.merged(word, transducer._ranks)
     for word in (b"alpha", b"omega", b"something", b"else", b"entirely", b"different"):
         assert transducer.encode(word * 3) == fresh(word * 3)
-    assert len(transducer._states) < 120
+    assert len(transducer._places) < 120
