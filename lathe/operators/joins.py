@@ -26,7 +26,12 @@ def join_inner(inputs: list[DataFrame], key: str = "key", value: str = "value")
     return reduce(lambda a, b: a.join(b, "key", "inner"), _slots(inputs, key, value))
 
 
-def join_outer(inputs: list[DataFrame], key: str = "key", value: str = "value") -> DataFrame:
+def _marked(df: DataFrame, in_place: bool) -> DataFrame:
+    """Inputs stored alike are merged as they lie; a broadcast would move one of them."""
+    return df.hint("merge") if in_place else df
+
+
+def join_outer(inputs: list[DataFrame], key: str = "key", value: str = "value", in_place: bool = False) -> DataFrame:
     """Keys present in any input; an input without the key leaves a null slot.
 
     Each input is padded with one null-valued row for every key it lacks (found from the
@@ -44,10 +49,10 @@ def join_outer(inputs: list[DataFrame], key: str = "key", value: str = "value")
     all_keys = reduce(lambda a, b: a.unionByName(b), distinct).distinct()
     padded = []
     for i, p in enumerate(present):
-        missing = all_keys.join(distinct[i], "key", "left_anti").select(
+        missing = all_keys.join(_marked(distinct[i], in_place), "key", "left_anti").select(
             "key", F.lit(None).cast(types[names[i]]).alias(names[i])
         )
-        padded.append(p.unionByName(missing))
+        padded.append(_marked(p.unionByName(missing), in_place))
     joined = reduce(lambda a, b: a.join(b, "key", "inner"), padded)
     null_keys = [
         s.where(F.col("key").isNull()).select(
@@ -58,11 +63,11 @@ def join_outer(inputs: list[DataFrame], key: str = "key", value: str = "value")
     return reduce(lambda a, b: a.unionByName(b), [joined.select("key", *names)] + null_keys)
 
 
-def join_override(inputs: list[DataFrame], key: str = "key", value: str = "value") -> DataFrame:
+def join_override(inputs: list[DataFrame], key: str = "key", value: str = "value", in_place: bool = False) -> DataFrame:
     """For each key, all rows of the rightmost input holding it: ``key, value``.
 
     The winning input per key comes from a partial/final aggregation (one row per key),
-    then an equi-join on (key, source) keeps that input's rows, duplicates included.
+    then an equi-join on the key keeps that input's rows, duplicates included.
     """
     tagged = reduce(
         lambda a, b: a.unionByName(b),
@@ -71,8 +76,9 @@ def join_override(inputs: list[DataFrame], key: str = "key", value: str = "value
             for i, d in enumerate(inputs)
         ],
     )
-    winner = tagged.groupBy("key").agg(F.max("_src").alias("_src"))
-    return tagged.join(winner, ["key", "_src"], "inner").select("key", "value")
+    winner = tagged.groupBy("key").agg(F.max("_src").alias("_winner"))
+    # Not "=", which would become part of the join key and so call for another partitioning.
+    return tagged.join(_marked(winner, in_place), "key", "inner").where("_src >= _winner").select("key", "value")
 
 
 def swap_key_value(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
@@ -105,10 +111,37 @@ def store_bucketed(df: DataFrame, table_name: str, path: str, key: str, buckets:
     return df.sparkSession.table(table_name)
 
 
-def join_copartitioned(tables: list[DataFrame], key: str = "key", value: str = "value") -> DataFrame:
-    """Inner join of inputs stored by :func:`store_bucketed` with equal bucket counts.
+def join_copartitioned(tables: list[DataFrame], key: str = "key", value: str = "value", how: str = "inner") -> DataFrame:
+    """Join of inputs stored by :func:`store_bucketed` with equal bucket counts: ``inner``,
+    ``outer`` or ``override``, with the rows of the functions above.
 
     The sort-merge hint keeps the planner from broadcasting a small side, so the join
     runs bucket by bucket over the stored files with no exchange at all.
     """
-    return join_inner([t.hint("merge") for t in tables], key, value)
+    if how == "inner":
+        return join_inner([t.hint("merge") for t in tables], key, value)
+    if how not in ("outer", "override"):
+        raise ValueError(f"unknown join: {how}")
+    return (join_outer if how == "outer" else join_override)(tables, key, value, in_place=True)
+
+
+def change_report(old: DataFrame, deliveries: list[DataFrame], key: str = "key", value: str = "value") -> DataFrame:
+    """What ``deliveries`` change in ``old``: ``key, change, old_rows, new_rows``, one row
+    per key of any input.
+
+    The new version of a key is all its rows in the last input that has it. Its values are
+    compared with the old ones by counts and two sums of hashes, in any order and without
+    gathering them. Over inputs stored alike by :func:`store_bucketed` nothing is moved.
+    """
+    hashes = [F.xxhash64(F.lit(seed), F.col(value)).cast("decimal(20,0)") for seed in (0, 1)]
+    tagged = reduce(
+        lambda a, b: a.unionByName(b),
+        [d.select(F.col(key).alias("key"), *(h.alias(f"h{i}") for i, h in enumerate(hashes)), F.lit(n).alias("src")) for n, d in enumerate([old, *deliveries])],
+    )
+    per_input = tagged.groupBy("key", "src").agg(F.count("*").alias("rows"), *(F.sum(f"h{i}").alias(f"h{i}") for i in (0, 1)))
+    state = F.struct("rows", "h0", "h1")
+    per_key = per_input.groupBy("key").agg(F.max(F.when(F.col("src") == 0, state)).alias("old"), F.max_by(state, "src").alias("new"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("old") == F.col("new"), "same").otherwise("changed")
+    return per_key.select(
+        "key", change.alias("change"), F.coalesce("old.rows", F.lit(0)).cast("bigint").alias("old_rows"), F.col("new.rows").alias("new_rows")
+    )

@@ -122,6 +122,29 @@ def split_points(keys: DataFrame, key: str, n: int, sample_size: int = 100_000,
     )
 
 
+def store_boundaries(df: DataFrame, key: str, n: int, path: str) -> None:
+    """Write the key boundaries of ``n`` nearly equal ranges to a new folder, so that several
+    data sets can be sorted by the same ranges. Fewer keys than ranges leave ranges empty."""
+    spark, kept = df.sparkSession, df.where(F.col(key).isNotNull()).select(key)
+    ranges = min(n, kept.limit(n).count())
+    found = [] if ranges < 2 else [(r["index"], r.boundary) for r in split_points(kept, key, ranges).orderBy("index").collect()]
+    found += [(i, None) for i in range(max(ranges, 1), n)]
+    schema = f"index int, boundary {df.schema[key].dataType.simpleString()}"
+    spark.createDataFrame(found, schema).coalesce(1).write.mode("errorifexists").parquet(path)
+
+
+def read_boundaries(spark: SparkSession, path: str) -> list:
+    """The list written by :func:`store_boundaries`; None stands for a range above all keys."""
+    return [r.boundary for r in spark.read.parquet(path).orderBy("index").collect()]
+
+
+def sort_into_ranges(df: DataFrame, key: str, boundaries: list) -> DataFrame:
+    """``df`` with ``file``, the range of its key: one partition per range, sorted by key. A
+    null key goes to range 0."""
+    ranged = assign_range_bucket(df, key, [b for b in boundaries if b is not None]).withColumnRenamed("bucket", "file")
+    return place_by_bucket(ranged, "file", len(boundaries) + 1).sortWithinPartitions(key)
+
+
 def assign_range_bucket(df: DataFrame, key: str, boundaries: list) -> DataFrame:
     """``bucket`` = number of boundaries <= key (a key equal to a boundary goes higher).
 
@@ -167,3 +190,21 @@ def ranks_from_positions(positioned: DataFrame, group: str, position: str = "pos
     return positioned.join(starts, group).withColumn(
         name, (F.col(position) - F.col("_first") + 1).cast("int")
     ).drop("_first")
+
+
+def running_totals(df: DataFrame, key: str, value: str, path: str, name: str = "before") -> DataFrame:
+    """``df`` with ``name``, the sum of ``value`` over all rows earlier in the order of ``key``.
+
+    The rows are stored at ``path`` in sorted key ranges; a row's number there tells its
+    range and its place. Totals of the ranges (one row each) carry over to later ranges.
+    """
+    spark = df.sparkSession
+    df.repartitionByRange(key).sortWithinPartitions(key).withColumn("_at", F.monotonically_increasing_id()).write.mode(
+        "errorifexists"
+    ).parquet(path)
+    rows = spark.read.parquet(path).withColumn("_range", F.shiftright("_at", 33))
+    earlier = (Window.unboundedPreceding, -1)
+    totals = rows.groupBy("_range").agg(F.sum(value).alias("_total"))
+    carried = totals.select("_range", F.coalesce(F.sum("_total").over(Window.orderBy("_range").rowsBetween(*earlier)), F.lit(0)).alias("_carried"))
+    inside = F.coalesce(F.sum(value).over(Window.partitionBy("_range").orderBy("_at").rowsBetween(*earlier)), F.lit(0))
+    return rows.withColumn("_inside", inside).join(carried, "_range").withColumn(name, F.col("_carried") + F.col("_inside")).select(*df.columns, name)

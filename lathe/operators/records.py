@@ -166,3 +166,20 @@ def sms_records(fields: DataFrame) -> DataFrame:
 def sms_status_count(fields: DataFrame) -> DataFrame:
     """Number of SMS records per status code."""
     return sms_records(fields).groupBy("status").agg(F.count(F.lit(1)).alias("count"))
+
+
+DELIVERED = ("record_type", "party_a", "party_b", "status")
+
+
+def first_deliveries(fields: DataFrame) -> DataFrame:
+    """One row per record_id: the fields of its first line by file_name and offset, and
+    ``copies``, the number of its lines."""
+    first = F.min_by(F.struct(*DELIVERED), F.struct("file_name", "offset"))
+    return fields.groupBy("record_id").agg(first.alias("first"), F.count("*").alias("copies")).select("record_id", "first.*", "copies")
+
+
+def conflicting_deliveries(fields: DataFrame, records: DataFrame) -> DataFrame:
+    """Lines that differ from their record's first one: file_name, offset and line."""
+    first = records.select(F.col("record_id").alias("_id"), F.struct(*DELIVERED).alias("_first"))
+    differs = ~F.struct(*DELIVERED).eqNullSafe(F.col("_first"))
+    return fields.join(first, (F.col("record_id") == F.col("_id")) & differs).select("file_name", "offset", "line")

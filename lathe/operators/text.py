@@ -8,7 +8,7 @@ input size, so exact medians never need a global sort of the tokens.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lathe.functions.text import blank_split, match_texts, token_array, utf16_length
@@ -199,3 +199,53 @@ def approx_word_length_median(df: DataFrame, col: str = "line", accuracy: int =
         F.count(F.lit(1)).alias("words"),
         F.percentile_approx("length", 0.5, accuracy).cast("int").alias("median"),
     )
+
+
+def inverse_frequencies(counts: DataFrame, document: str, documents: int) -> DataFrame:
+    """``counts`` (``document``, word, count) with ``files``, the number of documents that
+    hold the word, and ``score`` = count * ln(documents / files).
+
+    The numbers of files are joined back by word, so the rows of a common word are never
+    gathered as a group would be: its partition can be split at run time.
+    """
+    files = counts.groupBy("word").agg(F.count("*").alias("files"))
+    score = F.col("count") * F.log(F.lit(float(documents)) / F.col("files"))
+    return counts.join(files, "word").select(document, "word", "count", "files", score.alias("score"))
+
+
+# Folders of a written index; a lookup reads the files of one.
+INDEX_SHARDS = 256
+
+
+def inverted_index(df: DataFrame, col: str = "line") -> DataFrame:
+    """``word, file_name, count, offsets``: occurrences of each word in each file, and the
+    ascending offsets of the lines that hold it.
+
+    Occurrences are first added up by line, so a word that fills the corpus sends one row
+    per line, and its files are grouped apart from each other.
+    """
+    tokens = df.select("file_name", "offset", F.explode(token_array(col)).alias("word"))
+    by_line = tokens.groupBy("word", "file_name", "offset").agg(F.count("*").alias("n"))
+    return by_line.groupBy("word", "file_name").agg(
+        F.sum("n").alias("count"), F.sort_array(F.collect_list("offset")).alias("offsets")
+    )
+
+
+def _shard(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(INDEX_SHARDS)).cast("int")
+
+
+def write_index(index: DataFrame, path: str) -> None:
+    """Store an index in folders by a hash of the word, sorted by word, for :func:`look_up`."""
+    placed = index.withColumn("shard", _shard(F.col("word")))
+    # Ranges, not a hash of the shard, so that a word in very many files fills several tasks.
+    placed.repartitionByRange("shard", "word", "file_name").sortWithinPartitions("shard", "word", "file_name").write.partitionBy(
+        "shard"
+    ).mode("errorifexists").parquet(path)
+
+
+def look_up(spark: SparkSession, path: str, word: str) -> DataFrame:
+    """The rows of a word in a stored index: the scan opens one folder, and there only the
+    parts of files whose statistics admit the word."""
+    shard = spark.range(1).select(_shard(F.lit(word))).first()[0]
+    return spark.read.parquet(path).where((F.col("shard") == shard) & (F.col("word") == word)).drop("shard")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lathe.operators.links import page_rank as ranked_pages
 from lathe.runtime import fresh_dir, table
 
 
@@ -50,6 +51,14 @@ def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile(access, pageviews(access))
 
 
+def page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank the site's pages, urls and referrers alike, by the links that visitors followed."""
+    access = table(spark, tables_dir, "access_log")
+    links = access.where("referrer is not null").select(F.col("referrer").alias("source"), F.col("url").alias("target"))
+    pages = access.select("url").union(links.select("source")).distinct().withColumnRenamed("url", "page")
+    return ranked_pages(links, pages).withColumnRenamed("page", "url")
+
+
 # The same results stated in SQL (DuckDB dialect), over the tables registered as views
 # under their names.
 PAGEVIEW_COUNT_SQL = "SELECT url, count(*)::BIGINT AS pageview FROM access_log GROUP BY url"

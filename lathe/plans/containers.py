@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lathe.operators import generate as G
 from lathe.runtime import fresh_dir, table
 from lathe.sources.convert import convert
-from lathe.sources.kvtext import write_kv_text
+from lathe.sources.kvtext import kv_lines, write_kv_table
 from lathe.sources.seqfile import read_sequence_file, write_sequence_file
 
 
@@ -51,11 +51,9 @@ def convert_format(
 
 
 def write_kv_text_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Write key<TAB>value lines and return the lines read back."""
-    kv = table(spark, tables_dir, "kv_records")
-    path = output or fresh_dir(spark, "kv-text")
-    write_kv_text(kv, path, "key", "value")
-    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    """Write key<TAB>value lines and return the lines of the records that were stored."""
+    kv = table(spark, tables_dir, "kv_records").select("key", "value")
+    return kv_lines(write_kv_table(kv, output or fresh_dir(spark, "kv-text"), "key", "value"), "key", "value")
 
 
 def numbered_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lathe.operators import ordering as O
 from lathe.operators import text as T
 from lathe.runtime import fresh_dir, table
-from lathe.sources.kvtext import read_kv_text, write_kv_text
+from lathe.sources.kvtext import write_kv_table
 from lathe.sources.seqfile import read_sequence_file, write_sequence_file
 
 # Target size of one packed container file.
@@ -63,6 +64,37 @@ def word_count_by_file(spark: SparkSession, tables_dir: str, output: str | None
     return spark.read.parquet(path)
 
 
+def tf_idf(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Weigh each word of each file by its count there and by how few files have it. Files
+    that are not valid UTF-8 are left out and listed beside the output."""
+    path = output or fresh_dir(spark, "tf-idf")
+    counts = word_count_by_file(spark, tables_dir, f"{path}-counts")
+    n = decoded_files(table(spark, tables_dir, "small_files")).where(F.col("text").isNotNull()).count()
+    T.inverse_frequencies(counts, "path", n).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def pack_files_to_size(
+    spark: SparkSession, tables_dir: str, target: int = 1 << 16, output: str | None = None
+) -> DataFrame:
+    """Pack the files, in the order of their paths, into containers of about ``target``
+    bytes, none split, and return ``path, container, length, content`` read back.
+
+    A file's container follows from the bytes before it in the line: a running total
+    within key ranges plus the totals of the ranges before. Each container is one file, in
+    a folder named after its number.
+    """
+    files = table(spark, tables_dir, "small_files").select("path", "content")
+    path = output or fresh_dir(spark, "packed-to-size")
+    sizes = files.select("path", F.octet_length("content").cast("bigint").alias("length"))
+    before = O.running_totals(sizes, "path", "length", f"{path}-sizes")
+    placed = before.select("path", "length", F.floor(F.col("before") / F.lit(target)).alias("container"))
+    packed = files.join(placed, "path").repartition("container").sortWithinPartitions("container", "path")
+    packed.write.partitionBy("container").mode("errorifexists").parquet(path)
+    schema = "path string, content binary, length bigint, container bigint"
+    return spark.read.schema(schema).parquet(path).select("path", "container", "length", "content")
+
+
 def word_count_folder(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The same word count over a folder of files (recursively, empty files included)."""
     from lathe.sources.files import read_whole_files
@@ -74,10 +106,7 @@ def _count_files(spark: SparkSession, raw: DataFrame, output: str | None) -> Dat
     files = decoded_files(raw)
     path = output or fresh_dir(spark, "multi-file-word-count")
     files.where(F.col("text").isNull()).select("path").write.mode("errorifexists").parquet(path + "-skipped")
-    counts = T.word_count(files.where(F.col("text").isNotNull()), "text")
-    write_kv_text(counts, path, "word", "count")
-    back = read_kv_text(spark, path)
-    return back.select(F.col("key").alias("word"), F.col("value").cast("bigint").alias("count"))
+    return write_kv_table(T.word_count(files.where(F.col("text").isNotNull()), "text"), path, "word", "count")
 
 
 # The same results stated in SQL (DuckDB dialect), over the tables registered as views
@@ -92,6 +121,19 @@ FROM (SELECT path, unnest(regexp_extract_all(try(decode(content)), '[^ \t\n\r\f]
 GROUP BY path, word
 """
 
+TF_IDF_SQL = f"""
+SELECT *, (count(*) OVER (PARTITION BY word))::BIGINT AS files,
+       count * ln((SELECT count(try(decode(content))) FROM small_files) / count(*) OVER (PARTITION BY word)) AS score
+FROM ({WORD_COUNT_BY_FILE_SQL})
+"""
+
+PACK_FILES_TO_SIZE_SQL = """
+SELECT path, (coalesce(sum(octet_length(content)) OVER (
+           ORDER BY path ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) // 65536)::BIGINT AS container,
+       octet_length(content)::BIGINT AS length, content
+FROM small_files
+"""
+
 MULTI_FILE_WORD_COUNT_SQL = r"""
 SELECT word, count(*)::BIGINT AS count
 FROM (SELECT unnest(regexp_extract_all(try(decode(content)), '[^ \t\n\r\f]+')) AS word FROM small_files)

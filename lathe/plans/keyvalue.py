@@ -57,17 +57,60 @@ def join_override(spark: SparkSession, tables_dir: str, inputs=DEFAULT_INPUTS) -
     return J.join_override(_inputs(spark, tables_dir, inputs))
 
 
-def join_copartitioned(
-    spark: SparkSession, tables_dir: str, inputs=DEFAULT_INPUTS, buckets: int | None = None
-) -> DataFrame:
+def _stored_alike(spark: SparkSession, tables_dir: str, inputs) -> list[DataFrame]:
+    """Every input as a table bucketed and sorted by key, with equally many buckets."""
+    buckets, run = partitions_for(spark, tables_dir, "kv_records"), uuid.uuid4().hex[:8]
+    names = [f"kv_bucketed_{run}_{i}" for i in range(len(inputs))]
+    return [
+        J.store_bucketed(d, name, fresh_dir(spark, name), "key", buckets) for d, name in zip(_inputs(spark, tables_dir, inputs), names)
+    ]
+
+
+def join_copartitioned(spark: SparkSession, tables_dir: str, inputs=DEFAULT_INPUTS, how: str = "inner") -> DataFrame:
     """Store every input bucketed and sorted by key, then join the stored tables in place."""
-    buckets = buckets or partitions_for(spark, tables_dir, "kv_records")
-    run = uuid.uuid4().hex[:8]
-    stored = []
-    for i, d in enumerate(_inputs(spark, tables_dir, inputs)):
-        name = f"kv_bucketed_{run}_{i}"
-        stored.append(J.store_bucketed(d, name, fresh_dir(spark, name), "key", buckets))
-    return J.join_copartitioned(stored)
+    return J.join_copartitioned(_stored_alike(spark, tables_dir, inputs), how=how)
+
+
+def update_stored_data(spark: SparkSession, tables_dir: str, inputs=DEFAULT_INPUTS, output: str | None = None) -> DataFrame:
+    """Bring the first input up to date with the later ones and report the change per key.
+
+    All are stored sorted and bucketed alike and joined in place; the new version is
+    written to a folder of its own in the same layout, one file per bucket.
+    """
+    stored = _stored_alike(spark, tables_dir, inputs)
+    name = f"kv_version_{uuid.uuid4().hex[:8]}"
+    buckets = partitions_for(spark, tables_dir, "kv_records")
+    J.store_bucketed(J.join_copartitioned(stored, how="override"), name, output or fresh_dir(spark, name), "key", buckets)
+    return J.change_report(stored[0], stored[1:])
+
+
+def sort_shared_ranges(
+    spark: SparkSession, tables_dir: str, n: int = 8, inputs: list[str] | None = None, output: str | None = None
+) -> DataFrame:
+    """Sort every input by one list of key boundaries: ``dataset, file, position, key,
+    value``. Equally numbered files of all inputs cover the same keys.
+
+    The boundaries are stored beside the outputs, where :func:`sort_by_boundaries` can use
+    them for further inputs. ``inputs`` are the datasets to sort, by default all.
+    """
+    kv = _records(spark, tables_dir)
+    names = inputs or sorted(r[0] for r in kv.select("dataset").distinct().collect())
+    base = output or fresh_dir(spark, "shared-ranges")
+    O.store_boundaries(kv.where(F.col("dataset").isin(names)), "key", n, f"{base}/boundaries")
+    results = [
+        sort_by_boundaries(kv.where(F.col("dataset") == name).select("key", "value"), f"{base}/boundaries", f"{base}/sorted-{i}")
+        .select(F.lit(name).alias("dataset"), "file", "position", "key", "value")
+        for i, name in enumerate(names)
+    ]
+    return J.union_inputs(results) if results else kv.selectExpr("dataset", "0 AS file", "0L AS position", "key", "value")
+
+
+def sort_by_boundaries(df: DataFrame, boundaries: str, output: str, key: str = "key") -> DataFrame:
+    """Sort ``df`` into one file per range of a stored boundary list, each in key order, and
+    return the stored rows with ``file`` and ``position``."""
+    spark = df.sparkSession
+    O.sort_into_ranges(df, key, O.read_boundaries(spark, boundaries)).write.mode("errorifexists").parquet(output)
+    return O.positions_from_files(spark, output)
 
 
 def union_inputs(spark: SparkSession, tables_dir: str, inputs=DEFAULT_INPUTS) -> DataFrame:

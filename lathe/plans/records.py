@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from lathe.operators import ordering as O
 from lathe.operators import records as R
+from lathe.operators import weather as W
 from lathe.runtime import fresh_dir, partitions_for, table
-from lathe.sources.kvtext import read_kv_text, write_kv_text
+from lathe.sources.kvtext import read_kv_text, write_kv_table, write_kv_text
 
 ORIGIN = ("file_name", "offset")
 
@@ -36,6 +37,25 @@ def _weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.weather_readings(table(spark, tables_dir, "weather_lines"))
 
 
+def _timed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid readings with ``time``, the twelve characters from the year to the minute."""
+    lines = table(spark, tables_dir, "weather_lines")
+    readings = R.valid_readings(R.parse_fixed_width(lines, keep=("file_name", "offset", "line")))
+    return readings.withColumn("time", F.substring("line", 16, 12))
+
+
+def station_record_highs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every time a station's temperature rose above all its earlier valid readings."""
+    return W.station_record_highs(_timed_readings(spark, tables_dir).where(F.col("time").rlike("^[0-9]{12}$")))
+
+
+def climate_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean temperature of every station and month beside its long-term normal."""
+    month = F.substring("time", 5, 2)
+    readings = _timed_readings(spark, tables_dir).where(month.rlike("^(0[1-9]|1[0-2])$"))
+    return W.climate_normals(readings.withColumn("month", month.cast("int")))
+
+
 def parse_fixed_width(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station, year, temperature, quality and validity of every weather line."""
     return R.parse_fixed_width(table(spark, tables_dir, "weather_lines"))
@@ -172,10 +192,25 @@ def sms_status_count(spark: SparkSession, tables_dir: str, output: str | None =
     """SMS records per status, written as status<TAB>count lines; malformed lines quarantined."""
     calls = _calls(spark, tables_dir)
     path = output or fresh_dir(spark, "sms-status")
-    write_kv_text(R.sms_status_count(calls.where(~F.col("bad"))), path, "status", "count")
     write_quarantine(calls.where("bad"), path)
-    back = read_kv_text(spark, path, last_tab=True)
-    return back.select(F.col("key").alias("status"), F.col("value").cast("bigint").alias("count"))
+    return write_kv_table(R.sms_status_count(calls.where(~F.col("bad"))), path, "status", "count")
+
+
+def load_call_records(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write a clean table with one row per call record, however often it was delivered.
+
+    Lines without the five fields are quarantined, and later deliveries that differ from
+    the first are listed beside the output, both with file_name, offset and line.
+    """
+    path = output or fresh_dir(spark, "call-records")
+    lines = R.parse_delimited(table(spark, tables_dir, "cdr_lines"), keep=("file_name", "offset", "line"))
+    good = (F.col("fields") >= 5) & (F.col("record_id") != "") & F.col("record_type").isNotNull()
+    write_quarantine(lines.where(~F.coalesce(good, F.lit(False))), path)
+    lines = lines.where(good)
+    R.first_deliveries(lines).write.mode("errorifexists").parquet(path)
+    records = spark.read.parquet(path)
+    R.conflicting_deliveries(lines, records).write.mode("errorifexists").parquet(f"{path}-conflicts")
+    return records
 
 
 # The same results stated in SQL (DuckDB dialect), over the tables registered as views
@@ -191,6 +226,37 @@ SELECT file_name, "offset", line,
 FROM weather_lines
 """
 
+STATION_RECORD_HIGHS_SQL = f"""
+WITH t AS (SELECT station, substr(line, 16, 12) AS time, max(temperature) AS temperature
+           FROM ({_WEATHER_FIELDS_SQL})
+           WHERE temperature <> 9999 AND quality IN ('0', '1', '4', '5', '9') AND year IS NOT NULL
+             AND regexp_full_match(substr(line, 16, 12), '[0-9]{{12}}')
+           GROUP BY ALL)
+SELECT station, time, temperature,
+       max(temperature) OVER (PARTITION BY station ORDER BY time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous
+FROM t QUALIFY previous IS NULL OR temperature > previous
+"""
+
+CLIMATE_NORMALS_SQL = f"""
+WITH m AS (SELECT station, year, substr(line, 20, 2)::INTEGER AS month, count(*)::BIGINT AS readings,
+                  sum(temperature)::DOUBLE / count(*) AS mean
+           FROM ({_WEATHER_FIELDS_SQL})
+           WHERE temperature <> 9999 AND quality IN ('0', '1', '4', '5', '9') AND year IS NOT NULL
+             AND regexp_full_match(substr(line, 20, 2), '0[1-9]|1[0-2]')
+           GROUP BY ALL)
+SELECT *, avg(mean) OVER (PARTITION BY station, month) AS normal FROM m
+"""
+
+LOAD_CALL_RECORDS_SQL = r"""
+WITH f AS (SELECT file_name, "offset", string_split(regexp_replace(line, ';+$', ''), ';') AS f FROM cdr_lines),
+     g AS (SELECT *, CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN try_cast(f[2] AS INTEGER) END AS record_type
+           FROM f WHERE len(f) >= 5 AND f[1] <> '')
+SELECT f[1] AS record_id, record_type, f[3] AS party_a, f[4] AS party_b, f[5] AS status,
+       (count(*) OVER (PARTITION BY f[1]))::BIGINT AS copies
+FROM g WHERE record_type IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY f[1] ORDER BY file_name, "offset") = 1
+"""
+
 PARSE_FIXED_WIDTH_SQL = f"""
 SELECT file_name, "offset", station, year, temperature, quality,
        coalesce(temperature IS NOT NULL AND temperature <> 9999

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lathe.operators import text as T
 from lathe.runtime import fresh_dir, table
-from lathe.sources.kvtext import read_kv_text, write_kv_text
+from lathe.sources.kvtext import read_kv_text, write_kv_table, write_kv_text
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,11 +15,8 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _counted_output(spark: SparkSession, counts: DataFrame, output: str | None, name: str) -> DataFrame:
-    """Write word<TAB>count lines to a new folder and return them read back."""
-    path = output or fresh_dir(spark, name)
-    write_kv_text(counts, path, "word", "count")
-    back = read_kv_text(spark, path)
-    return back.select(F.col("key").alias("word"), F.col("value").cast("bigint").alias("count"))
+    """Write word<TAB>count lines to a new folder and return the stored counts."""
+    return write_kv_table(counts, output or fresh_dir(spark, name), "word", "count")
 
 
 def word_count(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -95,6 +92,14 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     return T.top_words(_lines(spark, tables_dir), k)
 
 
+def search_index(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write the inverted index of the corpus: for every word and file, its number of
+    occurrences and the offsets of the lines that hold it."""
+    path = output or fresh_dir(spark, "search-index")
+    T.write_index(T.inverted_index(_lines(spark, tables_dir)), path)
+    return spark.read.parquet(path).drop("shard")
+
+
 def word_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count, total UTF-16 length and mean token length."""
     return T.word_mean(_lines(spark, tables_dir))
@@ -209,6 +214,12 @@ FROM (SELECT unnest(regexp_extract_all(line, '[A-Z][a-z]+')) AS match FROM text_
 GROUP BY match
 """
 
+SEARCH_INDEX_SQL = f"""
+SELECT word, file_name, count(*)::BIGINT AS count, list(DISTINCT "offset" ORDER BY "offset") AS offsets
+FROM (SELECT file_name, "offset", {_TOKENS_SQL} AS word FROM text_lines)
+GROUP BY word, file_name
+"""
+
 EXTRACT_MATCHES_SQL = r"""
 SELECT file_name, "offset", (pos - 1)::INTEGER AS position, match
 FROM (

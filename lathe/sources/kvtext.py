@@ -26,6 +26,19 @@ def write_kv_text(df: DataFrame, path: str, key: str, value: str, single_file: b
     lines.write.mode("errorifexists").text(path)
 
 
+def write_kv_table(df: DataFrame, path: str, key: str, value: str) -> DataFrame:
+    """Write key<TAB>value lines and return the rows exactly as they are.
+
+    The rows are stored once, as Parquet in ``path`` with ``-table`` added, and both the
+    text and the result come from there. Text can't give them back in all cases: a reader
+    takes a byte-order mark at the start of a file as no part of the first key.
+    """
+    df.write.mode("errorifexists").parquet(f"{path}-table")
+    stored = df.sparkSession.read.parquet(f"{path}-table")
+    write_kv_text(stored, path, key, value)
+    return stored
+
+
 def read_kv_text(spark: SparkSession, path: str, last_tab: bool = False) -> DataFrame:
     """Read key<TAB>value lines back as ``key, value`` strings, split at the first tab, or
     with ``last_tab`` at the last one, for keys that may hold tabs."""
