@@ -40,7 +40,7 @@ from lathe.runtime import table
 # goes with the word behind it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Runs whose ids a worker keeps, about 180 bytes each, and states of the transducer.
-MAX_RUNS = 600_000
+MAX_RUNS = 900_000
 MAX_STATES = 500_000
 # Ids decoded at a time.
 PART = 1 << 16
