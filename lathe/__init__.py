@@ -12,7 +12,7 @@ The package is organised by layer:
   the user-function surface.
 * ``plans`` - complete jobs bound to a folder of Parquet tables: read, compute, write the
   job's outputs and return the result rows.
-* ``streaming`` - incremental versions of the counting jobs with idempotent upserts.
+* ``streaming`` - incremental versions of the counting jobs, as stateful aggregations.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

@@ -206,3 +206,26 @@ def sort_benchmark(spark: SparkSession, tables_dir: str, output: str | None = No
         )
     )
     return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
+
+
+def terasort_ascii(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Generate, sort and validate the printable variant of the N records.
+
+    Written below ``output``: the generated and the sorted records, the validation report
+    of the sorted files, and every key that comes before its predecessor when both are read
+    as text (none, as printable characters are ordered like their bytes).
+    """
+    base = output or fresh_dir(spark, "terasort-ascii")
+    n = record_count(spark, tables_dir)
+    write_fixed_records(G.gen_sort_records(spark, n, ascii=True), f"{base}/generated")
+    generated = read_fixed_records(spark, f"{base}/generated").select("key", "value")
+    write_fixed_records(O.sort_total(generated, ["key"], _sort_partitions(spark, n)), f"{base}/sorted")
+    back = read_fixed_records(spark, f"{base}/sorted")
+    record = F.concat("key", "value").alias("record")
+    V.validation_report(back.select("file_name", "offset", record)).write.mode("errorifexists").parquet(f"{base}/report")
+    ordered = numbered_in_file_order(back, f"{base}/sorted")
+    as_text = ordered.select(
+        F.lit("sorted").alias("file_name"), (F.col("position") * V.RECORD_BYTES).alias("offset"), F.decode("key", "US-ASCII").alias("key")
+    )
+    V.misordered(as_text).write.mode("errorifexists").parquet(f"{base}/text-order")
+    return ordered.select("position", "key", "value")

@@ -1,8 +1,6 @@
 """Incremental versions of the counting jobs.
 
-A stream of appended files is processed in micro-batches. Each batch is aggregated to
-one row per key and stored as a delta named by the batch id; deltas are compacted into
-a base table every few batches, and readers merge base and deltas by key. The source
-offsets are checkpointed by Spark, and a replayed batch rewrites exactly the delta it
-wrote before, so a restart after any failure neither loses nor repeats rows.
+A stream of appended files is aggregated in micro-batches. Spark keeps the totals in the
+state of the stream and the offsets in its checkpoint, and each batch writes the table of
+all totals anew, so a restart after any failure neither loses nor repeats rows.
 """

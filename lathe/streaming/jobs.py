@@ -3,7 +3,7 @@ temperatures and page views, each kept current as source files arrive."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,72 +11,49 @@ from pyspark.sql import functions as F
 from lathe.operators import records as R
 from lathe.operators import text as T
 from lathe.plans.access import pageviews
-from lathe.streaming.upsert import read_result, run_upsert_stream
+from lathe.streaming.totals import StreamFolders, arriving, keep_rows, keep_totals, read_totals
 
 LINES_SCHEMA = "file_name string, offset bigint, line string"
 ACCESS_SCHEMA = "url string, referrer string, time bigint"
 
 
-@dataclass(frozen=True)
-class StreamFolders:
-    """Where a streaming job reads, keeps its progress and keeps its result."""
-
-    source: str
-    checkpoint: str
-    result: str
-    quarantine: str | None = None
+def _run(
+    spark: SparkSession, folders: StreamFolders, schema: str, files_per_batch: int,
+    totals: Callable[[DataFrame], DataFrame], malformed: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Process what has arrived and return the totals over everything received so far."""
+    rows = arriving(spark, folders.source, schema, files_per_batch)
+    keep_totals(totals(rows), folders)
+    if malformed and folders.quarantine:
+        keep_rows(malformed(rows).select("file_name", "offset", "line"), folders)
+    return read_totals(spark, folders.result, lambda: totals(rows))
 
 
 def word_count_stream(spark: SparkSession, folders: StreamFolders, files_per_batch: int = 64) -> DataFrame:
     """Word counts over every line received so far."""
-    merge = [F.sum("count").alias("count")]
-    run_upsert_stream(
-        spark, folders.source, LINES_SCHEMA,
-        prepare=lambda b: T.word_count(b),
-        keys=["word"], merge=merge,
-        result_dir=folders.result, checkpoint_dir=folders.checkpoint, files_per_batch=files_per_batch,
-    )
-    return read_result(spark, folders.result, "word string, count bigint", ["word"], merge)
+    return _run(spark, folders, LINES_SCHEMA, files_per_batch, T.word_count)
 
 
 def sms_status_count_stream(spark: SparkSession, folders: StreamFolders, files_per_batch: int = 64) -> DataFrame:
     """SMS records per status over every call record received so far."""
-    def parsed(b: DataFrame) -> DataFrame:
-        return R.classify_call_records(R.parse_delimited(b, keep=("file_name", "offset", "line")))
-
-    merge = [F.sum("count").alias("count")]
-    run_upsert_stream(
-        spark, folders.source, LINES_SCHEMA,
-        prepare=lambda b: R.sms_status_count(parsed(b).where(~F.col("bad"))),
-        keys=["status"], merge=merge,
-        result_dir=folders.result, checkpoint_dir=folders.checkpoint,
-        quarantine=lambda b: parsed(b).where("bad").select("file_name", "offset", "line"),
-        quarantine_dir=folders.quarantine, files_per_batch=files_per_batch,
+
+    def parsed(lines: DataFrame) -> DataFrame:
+        return R.classify_call_records(R.parse_delimited(lines, keep=("file_name", "offset", "line")))
+
+    return _run(
+        spark, folders, LINES_SCHEMA, files_per_batch,
+        lambda lines: R.sms_status_count(parsed(lines).where(~F.col("bad"))), lambda lines: parsed(lines).where("bad"),
     )
-    return read_result(spark, folders.result, "status string, count bigint", ["status"], merge)
 
 
 def max_temperature_by_year_stream(spark: SparkSession, folders: StreamFolders, files_per_batch: int = 64) -> DataFrame:
     """Yearly maximum valid temperature over every weather line received so far."""
-    merge = [F.max("temperature").alias("temperature")]
-    run_upsert_stream(
-        spark, folders.source, LINES_SCHEMA,
-        prepare=lambda b: R.max_temperature_by_year(R.weather_readings(b)),
-        keys=["year"], merge=merge,
-        result_dir=folders.result, checkpoint_dir=folders.checkpoint,
-        quarantine=lambda b: R.weather_readings(b).where(~F.col("parsed")).select("file_name", "offset", "line"),
-        quarantine_dir=folders.quarantine, files_per_batch=files_per_batch,
+    return _run(
+        spark, folders, LINES_SCHEMA, files_per_batch,
+        lambda lines: R.max_temperature_by_year(R.weather_readings(lines)), lambda lines: R.weather_readings(lines).where(~F.col("parsed")),
     )
-    return read_result(spark, folders.result, "year int, temperature int", ["year"], merge)
 
 
 def pageview_count_stream(spark: SparkSession, folders: StreamFolders, files_per_batch: int = 64) -> DataFrame:
     """Views per URL over every access row received so far."""
-    merge = [F.sum("pageview").alias("pageview")]
-    run_upsert_stream(
-        spark, folders.source, ACCESS_SCHEMA,
-        prepare=pageviews,
-        keys=["url"], merge=merge,
-        result_dir=folders.result, checkpoint_dir=folders.checkpoint, files_per_batch=files_per_batch,
-    )
-    return read_result(spark, folders.result, "url string, pageview bigint", ["url"], merge)
+    return _run(spark, folders, ACCESS_SCHEMA, files_per_batch, pageviews)

@@ -241,3 +241,18 @@ def test_gensort_ascii_reports_the_checksum_of_what_it_wrote(spark, scratch):
     report = [json.loads(line) for f in os.listdir(report_dir) if f.endswith(".json") for line in open(os.path.join(report_dir, f))]
     assert report == [{"records": len(rows), "checksum": format(expected, "x")}]
     assert sorted(r.row for r in rows)[0] == 5000
+
+
+def test_printable_records_sort_like_text(spark, scratch):
+    from lathe.plans import sortbench
+
+    spark.range(1000).selectExpr("'f' AS file_name", "id * 100 AS offset", "cast(repeat('x', 100) AS binary) AS record").write.parquet(
+        f"{scratch}/sort_input.parquet"
+    )
+    rows = sortbench.terasort_ascii(spark, scratch, f"{scratch}/out").orderBy("position").collect()
+    keys = [bytes(r.key) for r in rows]
+    assert [r.position for r in rows] == list(range(1000)) and keys == sorted(keys)
+    assert (keys[0], keys[-1]) == (b"  l;w?EBj0", b"~z0lLE4CG{")
+    report = spark.read.parquet(f"{scratch}/out/report").collect()
+    assert [(r.kind, r.checksum) for r in report] == [("checksum", "1f5dfb3631a")]
+    assert spark.read.parquet(f"{scratch}/out/text-order").isEmpty()

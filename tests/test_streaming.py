@@ -1,9 +1,8 @@
 import os
 
-from pyspark.sql import functions as F
-
+from lathe.operators import text as T
 from lathe.streaming import jobs as S
-from lathe.streaming.upsert import committed, read_result, upsert_batch
+from lathe.streaming.totals import arriving, keep_totals, read_totals
 
 
 def folders(base):
@@ -31,18 +30,15 @@ def test_word_count_stream_resumes_without_double_counting(spark, scratch):
     assert final == {"x": 3, "y": 2, "z": 1, "w": 2}
 
 
-def test_replayed_batch_rewrites_its_own_delta_and_compacts(spark, scratch):
-    result = os.path.join(scratch, "res")
-    merge = [F.sum("count").alias("count")]
-    batch = spark.createDataFrame([("a", 1), ("b", 2), ("a", 1)], "word string, count bigint")
-    for batch_id in (0, 1, 1, 2, 3):  # batch 1 again, as after a crash before its commit
-        upsert_batch(spark, result, batch_id, batch, ["word"], merge, compact_every=2)
-    assert committed(spark, result + "/delta") == [0, 1, 2, 3]
-    # The replay added a second attempt; the first one is still there.
-    assert len(os.listdir(os.path.join(result, "delta", "batch=000000000001"))) == 2
-    assert committed(spark, result + "/base") == [1, 3]
-    got = dict(read_result(spark, result, "word string, count bigint", ["word"], merge).collect())
-    assert got == {"a": 8, "b": 8}
+def test_incomplete_tables_are_not_read(spark, scratch):
+    """As after a crash while a table was written, and before the first table."""
+    fs = folders(scratch)
+    rows = lambda n: spark.createDataFrame([("a", n)], "word string, count bigint")
+    assert read_totals(spark, fs.result, lambda: rows(0)).collect() == []
+    for batch, n in ((9, 1), (10, 2), (11, 3)):
+        rows(n).write.parquet(f"{fs.result}/{batch:012d}-x")
+    os.rename(f"{fs.result}/{11:012d}-x/_SUCCESS", f"{scratch}/moved")
+    assert read_totals(spark, fs.result, lambda: rows(0)).first()["count"] == 2
 
 
 def test_late_years_and_quarantine(spark, scratch):
@@ -58,27 +54,14 @@ def test_late_years_and_quarantine(spark, scratch):
 
 
 def test_continuous_run_picks_up_new_files(spark, scratch):
-    import time
-
-    from lathe.streaming.upsert import run_upsert_stream
-
     fs = folders(scratch)
     add_file(spark, fs, "a", [("f", 0, "p q")])
-    merge = [F.sum("count").alias("count")]
-    from lathe.operators import text as T
-
-    query = run_upsert_stream(
-        spark, fs.source, S.LINES_SCHEMA, T.word_count, ["word"], merge, fs.result, fs.checkpoint, every="1 second"
-    )
+    counts = T.word_count(arriving(spark, fs.source, S.LINES_SCHEMA, 10))
+    query = keep_totals(counts, fs, every="1 second")
     try:
+        query.processAllAvailable()
         add_file(spark, fs, "b", [("g", 0, "p")])
-        deadline = time.time() + 60
-        got = {}
-        while time.time() < deadline:
-            query.processAllAvailable()
-            got = dict(read_result(spark, fs.result, "word string, count bigint", ["word"], merge).collect())
-            if got.get("p") == 2:
-                break
-        assert got == {"p": 2, "q": 1}
+        query.processAllAvailable()
+        assert dict(read_totals(spark, fs.result, lambda: counts).collect()) == {"p": 2, "q": 1}
     finally:
         query.stop()
