@@ -187,10 +187,29 @@ def test_quality_model_on_held_out_rows(spark, sf_small):
     assert sum(r.q["kept"] == (r.quality == 1) for r in judged) >= 0.95 * len(judged)
 
 
-def test_quality_statistics(spark, documents):
-    rows = {r.doc_id: r.q for r in documents.select("doc_id", quality.judge(documents.text).alias("q")).collect()}
-    assert rows[43].n_words == 0 and rows[43].base_failed  # null text
-    assert (rows[49].n_words, rows[49].n_repeat_words, rows[49]["kept"]) == (90, 90, False)
+def plain_statistics(text):
+    """Words, their characters, symbols, repeated lines and words in repeated runs."""
+    words = WORD.findall(text or "")
+    runs = {}
+    for k in range(len(words) - 4):
+        runs.setdefault(tuple(words[k : k + 5]), []).append(k)
+    repeated = {k + j for at in runs.values() if len(at) > 1 for k in at for j in range(5)}
+    lines = [x for x in (text or "").split("\n") if WORD.search(x)]
+    symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
+    failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed, not failed
+
+
+def test_quality_statistics(spark, documents, texts):
+    """Also with texts without words behind all others in their task."""
+    columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    for ends in ([], [None], [""], [" \n "], ["a b c", None, ""]):
+        rows = dict(enumerate([*texts.values(), "# a\n# a\nb *", *ends]))
+        docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string").coalesce(1)
+        got = {r.doc_id: tuple(r.q[c] for c in columns) for r in docs.select("doc_id", quality.judge(docs.text).alias("q")).collect()}
+        assert got == {i: plain_statistics(t) for i, t in rows.items()}
+    empty = documents.limit(0)
+    assert empty.select(quality.judge(empty.text)).collect() == []
 
 
 def test_url_decisions_follow_links(spark):
