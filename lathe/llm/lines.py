@@ -58,15 +58,15 @@ def dropped_lines(documents: DataFrame, min_characters: int = MIN_CHARACTERS, mi
 
 def keep_lines(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """``documents`` with the array columns ``all_lines`` and ``kept_lines``."""
-    marked = documents.join(dropped.select(F.col("doc_id").alias("_marked"), "dropped"), F.col("doc_id") == F.col("_marked"), "left")
+    marked = documents.join(dropped.select(F.col("doc_id").alias("_marked"), F.col("dropped").alias("_dropped")), F.col("doc_id") == F.col("_marked"), "left")
 
     def stays(_: Column, i: Column) -> Column:
-        bits = F.coalesce(F.element_at("dropped", F.floor(i / 64).cast("int")), F.lit(0).cast("long"))
+        bits = F.coalesce(F.element_at("_dropped", F.floor(i / 64).cast("int")), F.lit(0).cast("long"))
         return F.call_function("shiftrightunsigned", bits, i % 64).bitwiseAND(F.lit(1)) == 0
 
     lines = marked.withColumn("all_lines", split_lines(F.col("text")))
-    kept = F.when(F.col("dropped").isNull(), F.col("all_lines")).otherwise(F.filter("all_lines", stays))
-    return lines.withColumn("kept_lines", kept).drop("_marked", "dropped")
+    kept = F.when(F.col("_dropped").isNull(), F.col("all_lines")).otherwise(F.filter("all_lines", stays))
+    return lines.withColumn("kept_lines", kept).drop("_marked", "_dropped")
 
 
 def line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +82,10 @@ def line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_common_lines(documents: DataFrame) -> DataFrame:
     """``documents`` without the dropped lines, columns unchanged; documents of which
     nothing but blanks is left go."""
-    slim = keep_lines(documents, dropped_lines(documents.select("doc_id", "text")))
-    text = F.when(F.size("kept_lines") == F.size("all_lines"), F.col("text")).otherwise(F.array_join("kept_lines", "\n"))
-    columns = [text.alias(c) if c == "text" else F.col(c) for c in documents.columns]
-    return slim.where((F.size("kept_lines") == F.size("all_lines")) | (F.btrim(F.array_join("kept_lines", ""), F.lit(_BLANKS)) != "")).select(*columns)
+    # Other columns travel in a struct, so that none is mixed up with the working columns.
+    others = F.struct("doc_id", *(c for c in documents.columns if c not in ("doc_id", "text")))
+    slim = keep_lines(documents.select("doc_id", "text", others.alias("_others")), dropped_lines(documents.select("doc_id", "text")))
+    whole = F.size("kept_lines") == F.size("all_lines")
+    text = F.when(whole, F.col("text")).otherwise(F.array_join("kept_lines", "\n"))
+    columns = [(text if c == "text" else F.col("_others")[c]).alias(c) for c in documents.columns]
+    return slim.where(whole | (F.btrim(F.array_join("kept_lines", ""), F.lit(_BLANKS)) != "")).select(*columns)

@@ -117,6 +117,16 @@ def test_line_deduplication(documents, texts):
         assert r.kept_lines == ([x for x in mine if x not in shared] if r.doc_id != last else mine)
 
 
+def test_other_columns_stay_whatever_their_names(spark):
+    """Lines around the limits of 20 characters and three documents."""
+    long, short = "x" * 20, "y" * 19
+    rows = [(i, f"{long}\n{short}\nown {i}", i, f"a{i}", f"k{i}") for i in range(3)] + [(7, "z" * 30, 7, "a", "k"), (8, "Z" * 30, 8, "a", "k")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, dropped long, all_lines string, kept_lines string")
+    got = lines.without_common_lines(docs)
+    expected = {(i, f"{short}\nown {i}", *r) if i < 2 else (i, t, *r) for i, t, *r in rows}
+    assert got.columns == docs.columns and set(map(tuple, got.collect())) == expected
+
+
 def test_near_duplicates_equal_brute_force(documents, texts):
     sets = {}
     for i, t in texts.items():
