@@ -19,7 +19,7 @@ FORMATS = ("text", "sequence", "parquet")
 def read_kv(spark: SparkSession, path: str, fmt: str, key_type: str = "string", value_type: str = "string") -> DataFrame:
     """Read ``key, value`` records stored in one of :data:`FORMATS`."""
     if fmt == "text":
-        kv = read_kv_text(spark, path)
+        kv = read_kv_text(spark, path, keep_mark=True)
     elif fmt == "sequence":
         kv = read_sequence_file(spark, path, f"key {key_type}, value {value_type}")
     elif fmt == "parquet":

@@ -71,6 +71,34 @@ def test_convert_between_formats(spark, scratch, fmt):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
 
 
+def test_text_keeps_a_byte_order_mark(spark, scratch):
+    # Made-up keys: U+FEFF at the start of every file.
+    src, text = os.path.join(scratch, "src"), os.path.join(scratch, "text")
+    rows = [("\ufeffa", "1")] * 3 + [("\ufeff", "")]
+    kv(spark, rows).write.parquet(src)
+    assert sorted(map(tuple, convert(spark, src, "parquet", text, "text").collect())) == sorted(rows)
+    back = convert(spark, text, "text", os.path.join(scratch, "back"), "parquet")
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+@pytest.mark.parametrize("split", [1, 3, 64])
+def test_carriage_returns_belong_to_lines_that_end_in_a_line_feed(spark, scratch, split):
+    path = os.path.join(scratch, "one.txt")
+    with open(path, "wb") as f:
+        f.write(b"a\rb\r\n\n\rc\nlast")
+    rows = read_lines_with_origin(spark, path, split_bytes=split, read_bytes=2, lf_only=True).collect()
+    assert sorted((r.offset, r.line) for r in rows) == [(0, "a\rb\r"), (5, ""), (6, "\rc"), (9, "last")]
+
+
+def test_hidden_files_are_read_on_request(spark, scratch):
+    os.makedirs(os.path.join(scratch, "in", ".d"))
+    for name in ("a", "_b", ".d/c"):
+        open(os.path.join(scratch, "in", name), "w").write(name)
+    folder = os.path.join(scratch, "in")
+    assert [r.path for r in read_whole_files(spark, folder).collect()] == ["a"]
+    assert {r.path for r in read_whole_files(spark, folder, hidden=True).collect()} == {"a", "_b", ".d/c"}
+
+
 def test_text_output_rejects_tabs(spark, scratch):
     with pytest.raises(Exception, match="tab or line break"):
         write_kv(kv(spark, [("a\tb", "1")]), os.path.join(scratch, "t"), "text")
