@@ -13,7 +13,7 @@ from functools import reduce
 
 import pyarrow as pa
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Linear congruential generator of the sort benchmark, modulo 2^128: X <- a*X + c.
@@ -46,10 +46,14 @@ def row_range(spark: SparkSession, rows, slices: int) -> DataFrame:
     n = parse_size(rows)
     if slices < 1:
         raise ValueError("slice count must be at least 1")
-    ids = spark.range(0, n, 1, max(1, min(slices, n or 1)))
-    # Slice of id: the largest j with floor(j * n / p) <= id, i.e. floor(((id+1) * p - 1) / n).
-    sl = F.expr(f"((id + 1) * {slices} - 1) div {max(n, 1)}")
-    return ids.select("id", sl.cast("int").alias("slice"))
+    return spark.range(0, n, 1, max(1, min(slices, n or 1))).select("id", slice_of(n, slices).alias("slice"))
+
+
+def slice_of(rows, slices: int) -> Column:
+    """The slice of column ``id``: the largest j with floor(j * rows / slices) <= id."""
+    n = parse_size(rows)
+    number = "bigint" if n * slices < 1 << 63 else "decimal(20,0)"
+    return F.expr(f"(cast(id + 1 as {number}) * {slices} - 1) div {max(n, 1)}").cast("int")
 
 
 def lcg_jump(steps: int) -> tuple[int, int]:

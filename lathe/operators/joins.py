@@ -34,24 +34,21 @@ def _marked(df: DataFrame, in_place: bool) -> DataFrame:
 def join_outer(inputs: list[DataFrame], key: str = "key", value: str = "value", in_place: bool = False) -> DataFrame:
     """Keys present in any input; an input without the key leaves a null slot.
 
-    Each input is padded with one null-valued row for every key it lacks (found from the
-    inputs' distinct keys, one aggregation each), after which the full outer join is an
-    inner join of the padded inputs on the key: every input is read a fixed number of
-    times whatever the number of inputs, and adaptive execution can split the partition
-    of a hot key, which it cannot do for a full outer join. Rows with a null key never
-    match; each appears once with only its own slot filled.
+    One aggregation finds the inputs that hold each key. Each input is padded with one
+    null-valued row for every key it lacks, after which the full outer join is an inner
+    join of the padded inputs: adaptive execution can split the partition of a hot key,
+    which it cannot do for a full outer join. Rows with a null key never match; each
+    appears once with only its own slot filled.
     """
     slots = _slots(inputs, key, value)
     names = [f"v{i}" for i in range(len(slots))]
     types = {n: s.schema[n].dataType for s, n in zip(slots, names)}
     present = [s.where(F.col("key").isNotNull()) for s in slots]
-    distinct = [p.select("key").distinct() for p in present]
-    all_keys = reduce(lambda a, b: a.unionByName(b), distinct).distinct()
+    flagged = [p.select("key", *(F.lit(i == j).alias(f"in{j}") for j in range(len(slots)))) for i, p in enumerate(present)]
+    holders = reduce(lambda a, b: a.unionByName(b), flagged).groupBy("key").agg(*(F.max(f"in{j}").alias(f"in{j}") for j in range(len(slots))))
     padded = []
     for i, p in enumerate(present):
-        missing = all_keys.join(_marked(distinct[i], in_place), "key", "left_anti").select(
-            "key", F.lit(None).cast(types[names[i]]).alias(names[i])
-        )
+        missing = holders.where(~F.col(f"in{i}")).select("key", F.lit(None).cast(types[names[i]]).alias(names[i]))
         padded.append(_marked(p.unionByName(missing), in_place))
     joined = reduce(lambda a, b: a.join(b, "key", "inner"), padded)
     null_keys = [

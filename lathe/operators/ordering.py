@@ -8,7 +8,9 @@ of landing in one task; equal keys may appear in any order, so this is always al
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -74,16 +76,6 @@ def positions_from_files(spark: SparkSession, path: str, name: str = "position")
     )
 
 
-def group_ranks(df: DataFrame, group: str, order: Column, name: str = "rank") -> DataFrame:
-    """Secondary sort: 1-based position of each row inside its group under ``order``.
-
-    The window needs each group in one task, which is what a secondary sort promises:
-    a group's values are seen together, in order.
-    """
-    w = Window.partitionBy(group).orderBy(order)
-    return df.withColumn(name, F.row_number().over(w).cast("int"))
-
-
 def first_per_group(df: DataFrame, group: str, order: Column) -> DataFrame:
     """First row of each group under ``order``; planned with a per-task group limit
     before the shuffle, so each task sends at most one row per group."""
@@ -150,16 +142,18 @@ def assign_range_bucket(df: DataFrame, key: str, boundaries: list) -> DataFrame:
 
     ``boundaries`` is the sorted list returned by :func:`split_points`; its length is the
     partition count minus one, chosen by the caller and independent of the data size. A
-    null key goes to bucket 0.
+    null key goes to bucket 0. Each Arrow batch is sorted together with the boundaries.
     """
-    from bisect import bisect_right
-
-    shared = df.sparkSession.sparkContext.broadcast(sorted(boundaries))
+    shared = df.sparkSession.sparkContext.broadcast([bytes(b) if isinstance(b, bytearray) else b for b in sorted(boundaries)])
 
     @F.arrow_udf("int")
     def find(keys: pa.Array) -> pa.Array:
-        bounds = shared.value
-        return pa.array([0 if k is None else bisect_right(bounds, k) for k in keys.to_pylist()], pa.int32())
+        bounds = pa.array(shared.value, keys.type)
+        # The sort is stable, so boundaries come before the keys equal to them.
+        order = pc.sort_indices(pa.chunked_array([bounds, keys])).to_numpy()
+        buckets = np.empty(len(order), np.int32)
+        buckets[order] = np.cumsum(order < len(bounds))
+        return pc.if_else(keys.is_null(), pa.scalar(0, pa.int32()), pa.array(buckets[len(bounds) :]))
 
     return df.withColumn("bucket", find(F.col(key)))
 

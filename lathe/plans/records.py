@@ -6,6 +6,7 @@ quarantine folder next to the job's output (``<output>-quarantine``).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,17 +139,18 @@ def secondary_sort(
 ) -> DataFrame:
     """Group pairs by first with seconds ascending; write each group after a separator.
 
-    Groups are hashed to n files; the rank window runs on that same partitioning (no
-    further exchange) and its sorted output is written as text, the separator line
-    emitted before each group's first row, so a group is never split across files.
+    The pairs are sorted once over range partitions, which may cut a large group, and ranks
+    come from the positions there. Only the text needs each group in one file: one task
+    writes it, from sorted rows that it doesn't hold.
     """
     pairs = good_pairs(spark, tables_dir)
     path = output or fresh_dir(spark, "secondary-sort")
     write_quarantine(_pairs(spark, tables_dir).where("bad"), path)
-    placed = pairs.select("first", "second").repartition(n or partitions_for(spark, tables_dir, "pair_lines"), "first")
-    ranked = O.group_ranks(placed, "first", F.asc("second"))
+    parts = n or partitions_for(spark, tables_dir, "pair_lines")
+    O.sort_total(pairs.select("first", "second"), ["first", "second"], parts).write.mode("errorifexists").parquet(f"{path}-sorted")
+    ranked = O.ranks_from_positions(O.positions_from_files(spark, f"{path}-sorted"), "first")
     line = F.concat_ws("\t", F.col("first").cast("string"), F.col("second").cast("string"))
-    text = ranked.sortWithinPartitions("first", "second").select(
+    text = ranked.repartition(parts, "first").sortWithinPartitions("first", "rank").select(
         F.explode(
             F.when(F.col("rank") == 1, F.array(F.lit(GROUP_SEPARATOR), line)).otherwise(F.array(line))
         ).alias("value")
@@ -346,8 +348,8 @@ def sort_by_temperature(
     """Valid readings in global temperature order, stored as gzip block-compressed
     container files (temperature -> line) whose name order is temperature order.
 
-    The range sort is staged once as Parquet; global positions come from per-file row
-    counts, and the containers are cut from the positioned rows by position ranges.
+    The readings are sorted once. Both the containers and a Parquet copy, from whose
+    per-file row counts the positions come, are written from the sorted partitions.
     """
     from lathe.sources.seqfile import write_sequence_file
 
@@ -356,10 +358,10 @@ def sort_by_temperature(
     parts = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = output or fresh_dir(spark, "sorted-temperatures")
     staged = path + "-staged"
-    O.sort_total(readings, ["temperature"], parts).select("temperature", "line").write.mode(
-        "errorifexists"
-    ).parquet(staged)
-    positioned = O.positions_from_files(spark, staged)
-    containers = positioned.repartitionByRange(parts, "position").sortWithinPartitions("position")
-    write_sequence_file(containers, path, "temperature", "line", codec="gzip")
-    return positioned.select("position", "temperature", "line")
+    ordered = O.sort_total(readings, ["temperature"], parts).select("temperature", "line").persist(StorageLevel.DISK_ONLY)
+    try:
+        ordered.write.mode("errorifexists").parquet(staged)
+        write_sequence_file(ordered, path, "temperature", "line", codec="gzip")
+    finally:
+        ordered.unpersist()
+    return O.positions_from_files(spark, staged).select("position", "temperature", "line")
