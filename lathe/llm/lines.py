@@ -41,14 +41,15 @@ def dropped_lines(documents: DataFrame, min_characters: int = MIN_CHARACTERS, mi
     # 96 bits: two independent fingerprints, so that different lines are never taken as equal.
     # Stored before they are dealt by range, which reads its input twice.
     found = stored(keyed.select(F.xxhash64("key").alias("mark"), F.hash("key").alias("check"), "doc_id", "line"), "line-marks")
-    marks = stored(
-        found.repartitionByRange("mark", "check", "doc_id").sortWithinPartitions("mark", "check", "doc_id", "line"), "sorted-marks"
-    )
+    in_order = found.repartitionByRange("mark", "check", "doc_id").sortWithinPartitions("mark", "check", "doc_id", "line")
+    # A key's lines in one document lie side by side in one partition, so they become one row
+    # there without another shuffle, and documents can be counted by rows.
+    marks = stored(in_order.groupBy("mark", "check", "doc_id").agg(F.collect_list("line").alias("lines")), "sorted-marks")
     common = (
-        marks.groupBy("mark", "check").agg(F.countDistinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
+        marks.groupBy("mark", "check").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
         .where(F.col("n") >= min_documents).select("mark", "check", "keeper")
     )
-    lost = marks.join(common, ["mark", "check"]).where("doc_id <> keeper")
+    lost = marks.join(common, ["mark", "check"]).where("doc_id <> keeper").select("doc_id", F.explode("lines").alias("line"))
     block, bit = F.floor(F.col("line") / 64).cast("int"), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("line") % 64)
     return (
         lost.groupBy("doc_id", block.alias("block")).agg(F.bit_or(bit).alias("bits"))

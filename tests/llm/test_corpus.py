@@ -107,14 +107,36 @@ def test_repeated_substrings(documents, texts):
     assert got == expected and sum(x[1] for x in expected.values()) > 300
 
 
-def test_line_deduplication(documents, texts):
+def plain_line_deduplication(texts):
+    """The lines that each text keeps, by the rules as they are stated."""
+    def key(line):
+        return line.strip(" \t\n\x0b\x0c\r").translate(LOWER)
+
+    holders = {}
+    for i, t in texts.items():
+        for line in (t or "").split("\n"):
+            if len(key(line)) >= lines.MIN_CHARACTERS:
+                holders.setdefault(key(line), set()).add(i)
+    last = {k: max(ids) for k, ids in holders.items() if len(ids) >= lines.MIN_DOCUMENTS}
+    return {i: [x for x in (t or "").split("\n") if last.get(key(x), i) == i] for i, t in texts.items()}
+
+
+def test_line_deduplication(spark, documents, texts):
     result = lines.keep_lines(documents.select("doc_id", "text"), lines.dropped_lines(documents)).collect()
-    last = max(i for i, t in texts.items() if t and LINE in t)
-    for r in result:
-        mine = (texts[r.doc_id] or "").split("\n")
-        shared = [x for x in mine if x.strip().translate(LOWER) in (LINE, PASSAGE)]
-        assert r.all_lines == mine
-        assert r.kept_lines == ([x for x in mine if x not in shared] if r.doc_id != last else mine)
+    assert {r.doc_id: r.kept_lines for r in result} == plain_line_deduplication(texts)
+    assert all(r.all_lines == (texts[r.doc_id] or "").split("\n") for r in result)
+
+
+def test_lines_around_the_limits(spark):
+    """Lines of 18 to 21 characters, some beyond two bytes each, in few documents and often in one."""
+    rng = random.Random(11)
+    pool = [c * n for c in "aA\u00e9\U0001f600" for n in (18, 19, 20, 21)] + ["", " ", "b" * 300]
+    texts = {i: "\n".join(rng.choice(["", " ", "\t"]) + rng.choice(pool) + rng.choice(["", "\r", "\x0b", "\xa0"]) for _ in range(rng.choice([1, 3, 150]))) for i in range(25)}
+    texts |= {30: "c" * 20, 31: ("c" * 20 + "\n") * 70, 32: None, 33: "d" * 20, 34: "D" * 20, 35: " " + "d" * 20}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    got = {r.doc_id: r.kept_lines for r in lines.keep_lines(docs, lines.dropped_lines(docs)).collect()}
+    assert got == plain_line_deduplication(texts)
+    assert len(got[31]) == 71 and got[33] == []
 
 
 def test_other_columns_stay_whatever_their_names(spark):
