@@ -11,7 +11,7 @@ Archives are read twice, first for an index without payloads, then to write; pay
 never shuffled. One task handles one archive at a time, a record at a time.
 
 Defined cases: an archive cut short in its last record ends before it; archives without
-records give files without records; a record line with too few fields is an error.
+records give no file; a record line with too few fields is an error.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ class ArcRecord:
 def open_archive(path: str) -> io.BufferedReader | gzip.GzipFile:
     """An archive's bytes, decompressed if its name ends in .gz."""
     system, at = file_system(path)
-    raw = system.open_input_stream(at)
+    raw = system.open_input_stream(at, compression=None)
     return gzip.GzipFile(fileobj=io.BufferedReader(raw, 1 << 20)) if path.endswith(".gz") else io.BufferedReader(raw, 1 << 20)
 
 
@@ -202,7 +202,7 @@ def convert_archives(archives: DataFrame, folder: str, min_revisit: int = MIN_RE
                     path = f"{folder}/{uuid.uuid4().hex}.warc.gz"
                     system, at = file_system(path)
                     system.create_dir(at.rpartition("/")[0], recursive=True)
-                    sink = system.open_output_stream(at)
+                    sink = system.open_output_stream(at, compression=None)
                     about = b"software: lathe\r\nformat: WARC File Format 1.1\r\n"
                     sink.write(warc_record({"WARC-Type": "warcinfo", "WARC-Record-ID": f"<{record_id(archive, -1)}>", "WARC-Date": "1970-01-01T00:00:00Z", "Content-Type": "application/warc-fields"}, about))
                 sink.write(convert_record(next(records), identifier, (refers_to, uri) if refers_to else None))
