@@ -148,15 +148,13 @@ def secondary_sort(
     write_quarantine(_pairs(spark, tables_dir).where("bad"), path)
     parts = n or partitions_for(spark, tables_dir, "pair_lines")
     O.sort_total(pairs.select("first", "second"), ["first", "second"], parts).write.mode("errorifexists").parquet(f"{path}-sorted")
-    ranked = O.ranks_from_positions(O.positions_from_files(spark, f"{path}-sorted"), "first")
+    rows = spark.read.parquet(f"{path}-sorted")
+    # A row without a second number stands for the separator and comes before its group.
+    separators = rows.select("first").distinct().withColumn("second", F.lit(None).cast("int"))
     line = F.concat_ws("\t", F.col("first").cast("string"), F.col("second").cast("string"))
-    text = ranked.repartition(parts, "first").sortWithinPartitions("first", "rank").select(
-        F.explode(
-            F.when(F.col("rank") == 1, F.array(F.lit(GROUP_SEPARATOR), line)).otherwise(F.array(line))
-        ).alias("value")
-    )
-    text.write.mode("errorifexists").text(path)
-    return ranked.select("first", "rank", "second")
+    text = rows.union(separators).repartition(parts, "first").sortWithinPartitions("first", F.col("second").asc_nulls_first())
+    text.select(F.when(F.col("second").isNull(), GROUP_SEPARATOR).otherwise(line).alias("value")).write.mode("errorifexists").text(path)
+    return O.ranks_from_positions(O.positions_from_files(spark, f"{path}-sorted"), "first").select("first", "rank", "second")
 
 
 def sort_mixed(spark: SparkSession, tables_dir: str, n: int | None = None, output: str | None = None) -> DataFrame:
