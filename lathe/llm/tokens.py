@@ -23,9 +23,23 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # A piece with its ids takes about 200 bytes, so the memory of a worker stays near 300 MB.
 MAXPIECES = 1_500_000
+# Most pieces of a tokenizer that gives plain words their ids fast: they are soon made again,
+# and tasks that follow each other closely can keep several workers alive.
+MAXPLAIN = 600_000
 # Texts encoded together; new pieces go to the tokenizer in one call for all of them.
 ROWS = 256
 
+# A pre-tokenizer that keeps letters apart from all other characters, apostrophes aside.
+LETTERS_APART = [
+    {
+        "type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed", "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Letters that are one character in every normal form, with the ASCII marks behind them.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
@@ -51,8 +65,11 @@ class Encoder:
         self._known: dict[str, bytes] = {}
         spaced, plain = (self._tokenizer.encode(x, add_special_tokens=False).ids for x in ("\n a \n a ", "a"))
         self._drops_space = spaced == plain * 2
+        self._model = None
         if self._drops_space:
             self._skip_space_rules()
+            self._take_plain_words()
+        self._most = MAXPLAIN if self._model else MAXPIECES
 
     def _skip_space_rules(self) -> None:
         """Take rules that rewrite white space out of the normalizer. They take half of the
@@ -67,6 +84,38 @@ class Encoder:
             self._tokenizer = Tokenizer.from_str(json.dumps(settings))
             self._tokenizer.encode_special_tokens = True
 
+    def _take_plain_words(self) -> None:
+        """Find out whether plain words can go to the tokenizer's model without its rules,
+        which take two thirds of the time: lower case and the bytes' characters are all
+        that the rules change in them."""
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        settings = json.loads(self._tokenizer.to_str())
+        rules = [x["type"] for x in (settings["normalizer"] or {}).get("normalizers", [])]
+        if rules == ["NFC", "Lowercase"] and (settings["pre_tokenizer"] or {}).get("pretokenizers") == LETTERS_APART:
+            level = ByteLevel(add_prefix_space=False, use_regex=False)
+            self._bytes = {x: level.pre_tokenize_str(chr(x))[0][0] for x in range(0xDF, 0x100)}
+            self._model = self._tokenizer.model
+
+    def _encode_plain(self, pieces: set[str]) -> list[str]:
+        """Learn the ids of the plain words among new pieces and return the others."""
+        others, known, tokenize = [], self._known, self._model.tokenize
+        for piece in pieces:
+            if plain := PLAIN.fullmatch(piece):
+                word, marks = plain[1].lower(), plain[2]
+                ids = known.get(word)
+                if ids is None:
+                    ids = array("I", [x.id for x in tokenize(word if word.isascii() else word.translate(self._bytes))]).tobytes()
+                if marks:
+                    end = known.get(marks)
+                    if end is None:
+                        end = known[marks] = array("I", [x.id for x in tokenize(marks)]).tobytes()
+                    ids += end
+                known[piece] = ids
+            else:
+                others.append(piece)
+        return others
+
     def _pieces(self, text: str) -> list[str]:
         # str.split also cuts at four control characters that are no white space.
         if self._drops_space and not any(x in text for x in "\x1c\x1d\x1e\x1f"):
@@ -77,11 +126,11 @@ class Encoder:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
         pieces = [self._pieces(text or "") for text in texts]
         new = {x for found in pieces for x in set(found).difference(self._known)}
-        if len(self._known) + len(new) > MAXPIECES:
+        if len(self._known) + len(new) > self._most:
             self._known.clear()
             new = {x for found in pieces for x in found}
+        new = self._encode_plain(new) if self._model else list(new)
         if new:
-            new = list(new)
             encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
             self._known.update((piece, array("I", x.ids).tobytes()) for piece, x in zip(new, encoded))
         return [b"".join(map(self._known.__getitem__, found)) for found in pieces]

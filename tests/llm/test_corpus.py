@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from lathe.llm import components, lines, mixing, neardup, packing, quality, sequences, substrings, urls, vectors
+from lathe.llm import components, lines, mixing, neardup, packing, quality, sequences, substrings, tokens, urls, vectors
 from lathe.llm.tokens import Encoder, tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -348,3 +348,17 @@ def test_encoder_equals_the_tokenizer_on_odd_white_space(file):
     tokenizer.encode_special_tokens = True
     expected = [tokenizer.encode(x or "", add_special_tokens=False).ids for x in odd]
     assert [np.frombuffer(x, "<u4").tolist() for x in Encoder(tokenizer_file(file)).encode_all(odd)] == expected
+
+
+def test_plain_words_beyond_the_limit_of_kept_pieces(monkeypatch):
+    """Words made up for the test, plain ones with marks and accents among others."""
+    monkeypatch.setattr(tokens, "MAXPLAIN", 200)
+    rng = np.random.default_rng(5)
+    signs = list("abcdefghixyzABCXYZàéîößøÿÀÉÖÞ") * 4 + list("!&,.:;-_#~'") + list("3µªŁσΣ÷́")
+    texts = [" ".join("".join(rng.choice(signs, rng.integers(1, 9))) for _ in range(20)) for _ in range(300)]
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    encoder = Encoder(tokenizer_file("word_bpe_49k.json"))
+    for at in range(0, len(texts), 5):
+        found = encoder.encode_all(texts[at : at + 5])
+        assert [np.frombuffer(x, "<u4").tolist() for x in found] == [tokenizer.encode(x, add_special_tokens=False).ids for x in texts[at : at + 5]]
+        assert len(encoder._known) <= 300
