@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -39,9 +40,16 @@ from lathe.runtime import table
 # Contractions, words, numbers, punctuation and blanks, each encoded on its own; one blank
 # goes with the word behind it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A run of letters whose class no version of Unicode changes, with the ASCII marks behind it:
+# two matches of the split pattern, without a search for them.
+PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)?")
+# Texts without these are cut before each blank and line feed, without a search for runs.
+UNEVEN = re.compile(r"\s\s|\x00")
 # Runs whose ids a worker keeps, about 180 bytes each, and states of the transducer.
 MAX_RUNS = 900_000
 MAX_STATES = 500_000
+# First bytes of a match that are read in one step once they are known.
+HEAD = 5
 # Ids decoded at a time.
 PART = 1 << 16
 
@@ -94,6 +102,8 @@ class Transducer:
         # a state with the tokens that have become certain.
         self._next: dict[int, int] = {}
         self._emitting: list[tuple[int, tuple[int, ...]]] = []
+        # The state and the certain tokens after the first bytes, which many words share.
+        self._heads: dict[bytes, tuple[int, list[int]]] = {}
 
     def _edge(self, token: int, side: int) -> tuple[int, ...]:
         """What stands at the left (0) or right (-1) end of a token while it is merged, from
@@ -126,16 +136,16 @@ class Transducer:
         return known
 
     def _step(self, state: int, byte: int) -> int:
-        places, ending = [], None
+        places, ending, children, fits = [], None, self._children, self._fits
         for node, before, pending in self._places[state]:
-            node = self._children[node].get(byte)
+            node = children[node].get(byte)
             if node is None:
                 continue
-            if self._children[node]:
+            if children[node]:
                 places.append((node, before, pending))
             if ending is None:
                 token = self._ends[node]
-                if token >= 0 and self._fit(before, token):
+                if token >= 0 and (fits.get(before << 32 | token) or self._fit(before, token)):
                     ending = (0, token, (*pending, token))
         places.append(ending)
         agreed = 0
@@ -157,16 +167,26 @@ class Transducer:
 
     def encode(self, data: bytes) -> list[int]:
         """The token ids of the bytes of one match of the split pattern."""
-        if len(self._places) > MAX_STATES:
+        if len(self._places) + len(self._heads) > MAX_STATES:
             self._reset()
-        state, out, known = 0, [], self._next.get
+        head = self._heads.get(data[:HEAD])
+        if head is None:
+            certain: list[int] = []
+            head = self._heads[data[:HEAD]] = self._read(0, data[:HEAD], certain), certain
+        out = head[1].copy()
+        state = self._read(head[0], data[HEAD:], out)
+        return out + list(self._places[state][-1][2])
+
+    def _read(self, state: int, data: bytes, out: list[int]) -> int:
+        """The state after some more bytes; tokens that become certain are added to ``out``."""
+        known = self._next.get
         for byte in data:
             number = known(state << 8 | byte)
             state = self._step(state, byte) if number is None else number
             if state < 0:
                 state, certain = self._emitting[-state - 1]
                 out += certain
-        return out + list(self._places[state][-1][2])
+        return state
 
 
 class BytePairs:
@@ -179,13 +199,29 @@ class BytePairs:
         self._split = regex.compile(SPLIT)
         self._known: dict[str, bytes] = {}
 
+    def _encode_match(self, match: str) -> bytes:
+        return array("i", self._transducer.encode(match.encode())).tobytes()
+
     def _encode_run(self, run: str) -> bytes:
-        return array("i", [x for match in self._split.findall(run) for x in self._transducer.encode(match.encode())]).tobytes()
+        plain, known = PLAIN.fullmatch(run), self._known
+        if not plain:
+            return b"".join([known.get(x) or self._encode_match(x) for x in self._split.findall(run)])
+        word, marks = plain.groups()
+        if not marks:
+            return self._encode_match(word)
+        end = known.get(marks) or self._encode_match(marks)
+        if len(marks) < 5:
+            known[marks] = end
+        return (known.get(word) or self._encode_match(word)) + end
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as signed 32-bit integers."""
         # No match goes on from another character into a blank, so a text can be cut there.
-        runs, known = PIECES.findall(text), self._known
+        if UNEVEN.search(text):
+            runs = PIECES.findall(text)
+        else:
+            runs = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+        known = self._known
         ids = list(map(known.get, runs))
         if None in ids:
             if len(known) >= MAX_RUNS:

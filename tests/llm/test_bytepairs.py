@@ -64,3 +64,25 @@ def test_states_are_dropped_beyond_the_limit(monkeypatch):
     for word in (b"alpha", b"omega", b"something", b"else", b"entirely", b"different"):
         assert transducer.encode(word * 3) == fresh(word * 3)
     assert len(transducer._places) < 120
+
+
+def test_known_words_are_not_read_again(monkeypatch):
+    """A word with marks behind it takes the ids that the word and the marks have alone."""
+    pairs = bytepairs.BytePairs(tokenizer_file("byte_bpe_50k.tiktoken"))
+    expected = pairs.encode("an étrange wordling ,;") + pairs.encode("?!")
+    read, encode = [], pairs._transducer.encode
+    monkeypatch.setattr(pairs._transducer, "encode", lambda data: read.append(data) or encode(data))
+    pairs.encode(" wordling ?!")
+    read.clear()
+    assert pairs.encode("an étrange wordling?!")[-4:] == expected[-4:]
+    assert b" wordling" not in read
+
+
+def test_texts_cut_at_any_white_space(library):
+    """Texts made up for the test, even and uneven white space among letters and marks."""
+    path, encoding = library
+    pairs, rng = bytepairs.BytePairs(path), random.Random(6)
+    for k in range(4000):
+        signs = ("ab é,'s\n", "ab1 \n", "Zß÷ \t\n\0!", "x \x1c\u3000\x85.-")[k % 4]
+        text = "".join(rng.choice(signs) for _ in range(rng.randrange(1, 14)))
+        assert memoryview(pairs.encode(text)).cast("i").tolist() == encoding.encode_ordinary(text)
