@@ -350,6 +350,13 @@ def test_encoder_equals_the_tokenizer_on_odd_white_space(file):
     assert [np.frombuffer(x, "<u4").tolist() for x in Encoder(tokenizer_file(file)).encode_all(odd)] == expected
 
 
+def test_marks_behind_a_word_make_no_new_piece():
+    """Words made up for the test; each is encoded once, whatever follows it."""
+    encoder = Encoder(tokenizer_file("byte_bpe_50k.json"))
+    encoder.encode_all(["so wordling, so étrange wordling. wordling!", None, " wordling?! étrange;"])
+    assert {x.decode() for x in encoder._known} == {"so", " so", " wordling", " étrange", ",", ".", "!", "?!", ";"}
+
+
 def test_plain_words_beyond_the_limit_of_kept_pieces(monkeypatch):
     """Words made up for the test, plain ones with marks and accents among others."""
     monkeypatch.setattr(tokens, "MAXPLAIN", 200)
