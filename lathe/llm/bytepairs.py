@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import base64
 import codecs
-import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -34,24 +33,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lathe.llm.tokens import PIECES, tokenizer_file
+from lathe.llm.tokens import PLAIN, PieceIds, groups, tokenizer_file
 from lathe.runtime import table
 
 # Contractions, words, numbers, punctuation and blanks, each encoded on its own; one blank
 # goes with the word behind it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A run of letters whose class no version of Unicode changes, with the ASCII marks behind it:
-# two matches of the split pattern, without a search for them.
-PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)?")
-# Texts without these are cut before each blank and line feed, without a search for runs.
-UNEVEN = re.compile(r"\s\s|\x00")
-# Runs whose ids a worker keeps, about 180 bytes each, and states of the transducer.
-MAX_RUNS = 900_000
-MAX_STATES = 500_000
+# Pieces whose ids a worker keeps, about 200 bytes each, and states of the transducer.
+MAX_PIECES = 400_000
+MAX_STATES = 300_000
 # First bytes of a match that are read in one step once they are known.
 HEAD = 5
 # Ids decoded at a time.
 PART = 1 << 16
+# Bytes of text encoded together, beside the transducer's states in memory.
+GROUP = 2 << 20
+IDS = T.ArrayType(T.IntegerType())
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -197,41 +194,31 @@ class BytePairs:
         self._transducer = Transducer(ranks)
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(SPLIT)
-        self._known: dict[str, bytes] = {}
-
-    def _encode_match(self, match: str) -> bytes:
-        return array("i", self._transducer.encode(match.encode())).tobytes()
-
-    def _encode_run(self, run: str) -> bytes:
-        plain, known = PLAIN.fullmatch(run), self._known
-        if not plain:
-            return b"".join([known.get(x) or self._encode_match(x) for x in self._split.findall(run)])
-        word, marks = plain.groups()
-        if not marks:
-            return self._encode_match(word)
-        end = known.get(marks) or self._encode_match(marks)
-        if len(marks) < 5:
-            known[marks] = end
-        return (known.get(word) or self._encode_match(word)) + end
+        self._pieces = PieceIds(self._encode_pieces, MAX_PIECES, letters_apart=True)
+
+    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        return [array("i", self._encode_piece(x)).tobytes() for x in pieces]
+
+    def _encode_piece(self, piece: bytes) -> list[int]:
+        encode = self._transducer.encode
+        if PLAIN.fullmatch(piece):
+            return encode(piece)
+        return [x for match in self._split.findall(piece.decode()) for x in encode(match.encode())]
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; none for null."""
+        ids, ends = self._pieces.of(texts.to_pylist())
+        return pa.ListArray.from_arrays(pa.array(ends // 4, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as signed 32-bit integers."""
-        # No match goes on from another character into a blank, so a text can be cut there.
-        if UNEVEN.search(text):
-            runs = PIECES.findall(text)
-        else:
-            runs = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-        known = self._known
-        ids = list(map(known.get, runs))
-        if None in ids:
-            if len(known) >= MAX_RUNS:
-                known.clear()
-            for i, run in enumerate(runs):
-                if ids[i] is None:
-                    ids[i] = known.get(run) or self._encode_run(run)
-                    if len(run) < 100:
-                        known[run] = ids[i]
-        return b"".join(ids)
+        return bytes(self._pieces.of([text])[0])
+
+    def decode_all(self, ids: pa.ListArray) -> pa.StringArray:
+        """The text of each list of ids; null ids give an empty text."""
+        rows = (np.empty(0, int) if x.values is None else x.values.to_numpy() for x in ids)
+        parts = ((row[at : at + PART].tolist() for at in range(0, len(row), PART)) for row in rows)
+        return pa.array(("".join(self.decode_parts(x)) for x in parts), pa.string())
 
     def decode_parts(self, parts: Iterable[Iterable[int]]) -> Iterator[str]:
         """The text of a stream of ids, as far as its characters are whole."""
@@ -250,12 +237,10 @@ def shared_pairs(path: str) -> BytePairs:
 def encode(text: Column, ranks: str) -> Column:
     """Token ids of a text column, by the rank file at ``ranks``."""
 
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    @F.arrow_udf(IDS)
     def encoded(texts: pa.Array) -> pa.Array:
         pairs = shared_pairs(ranks)
-        rows = [pairs.encode(x.as_py() or "") for x in texts]
-        ends = np.cumsum([0, *map(len, rows)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+        return pa.concat_arrays([pairs.encode_all(texts[at:end]) for at, end in groups(texts, GROUP)])
 
     return encoded(text)
 
@@ -265,19 +250,31 @@ def decode(ids: Column, ranks: str) -> Column:
 
     @F.arrow_udf(T.StringType())
     def decoded(column: pa.Array) -> pa.Array:
-        pairs = shared_pairs(ranks)
-        rows = (np.empty(0, int) if x.values is None else x.values.to_numpy() for x in column)
-        parts = ((row[at : at + PART].tolist() for at in range(0, len(row), PART)) for row in rows)
-        return pa.array(("".join(pairs.decode_parts(x)) for x in parts), pa.string())
+        return shared_pairs(ranks).decode_all(column)
 
     return decoded(ids)
 
 
+def round_trip(text: Column, ranks: str) -> Column:
+    """The token ids of a text column with the text they decode to. Spark would encode a
+    text twice for ``encode`` with ``decode`` of its result beside it."""
+
+    @F.arrow_udf(T.StructType().add("ids", IDS).add("decoded", T.StringType()))
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pairs = shared_pairs(ranks)
+        for texts in batches:
+            for at, end in groups(texts, GROUP):
+                ids = pairs.encode_all(texts[at:end])
+                yield pa.StructArray.from_arrays([ids, pairs.decode_all(ids)], ["ids", "decoded"])
+
+    return both(text)
+
+
 def encoding_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its number of tokens and digests of its ids and of their decoding."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    ids = table(spark, tables_dir, "documents").select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    texts = table(spark, tables_dir, "documents").select("doc_id", round_trip(F.col("text"), ranks).alias("both"))
+    return texts.select("doc_id", "both.*").select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )

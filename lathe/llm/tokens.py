@@ -29,8 +29,6 @@ WIDE_STARTS = b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe2\x80", b"\xe2\x81
 # ASCII letters, and the second bytes of the letters from U+00C0 to U+00FF.
 LETTER = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
 LATIN = np.isin(np.arange(256), [x for x in range(0x80, 0xC0) if x not in (0x97, 0xB7)])
-_SPACE = "\t-\r \x85\xa0  -     　"
-PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # A run of letters that are one character in every normal form, or of ASCII marks.
 PLAIN = re.compile(rb" ?(?:(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+|[!-&(-/:-@\[-`{-~]+)")
 # A piece with its ids takes about 200 bytes, so the memory of a worker stays near 300 MB.
@@ -59,10 +57,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def groups(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """First and last row, exclusive, of neighbouring texts with about ``GROUP`` bytes."""
+def groups(texts: pa.Array, size: int = GROUP) -> Iterator[tuple[int, int]]:
+    """First and last row, exclusive, of neighbouring texts with about ``size`` bytes."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64)
-    borders = [0, *(np.flatnonzero(np.diff(ends // GROUP)) + 1).tolist(), len(texts)]
+    borders = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
     return zip(borders, borders[1:])
 
 
@@ -103,8 +101,8 @@ class PieceIds:
                 self.known[pieces[i]] = x
         return ids
 
-    def of(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text; none for null."""
+    def of(self, texts: list[str | None]) -> tuple[memoryview, np.ndarray]:
+        """The ids of all texts, none for null, and the bytes at which each text's begin and end."""
         encoded = [(x or "").encode() for x in texts]
         data, edges = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
         borders = piece_borders(data, self._letters_apart)
@@ -116,9 +114,7 @@ class PieceIds:
         distinct = distinct.to_pybytes() if distinct else b""
         ids = self._ids([distinct[a:b] for a, b in zip(ends, ends[1:])])
         _, ends, found = binary_array(np.cumsum([0, *map(len, ids)]), b"".join(ids)).take(pieces.indices).buffers()
-        ends = np.frombuffer(ends, np.int64)[np.searchsorted(starts, edges)].tolist()
-        found = memoryview(found or b"")
-        return [bytes(found[a:b]) for a, b in zip(ends, ends[1:])]
+        return memoryview(found or b""), np.frombuffer(ends, np.int64)[np.searchsorted(starts, edges)]
 
 
 def binary_array(ends: np.ndarray, data: bytes) -> pa.LargeBinaryArray:
@@ -200,7 +196,9 @@ class Encoder:
 
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
-        return self._pieces.of(texts)
+        ids, ends = self._pieces.of(texts)
+        ends = ends.tolist()
+        return [bytes(ids[a:b]) for a, b in zip(ends, ends[1:])]
 
 
 def encoded_rows(tokenizer: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:

@@ -42,6 +42,16 @@ def test_columns_round_trip(spark, library):
         assert r.ids == encoding.encode_ordinary(r.text or "") and r.decoded == (r.text or "")
 
 
+def test_round_trip_encodes_each_text_once(spark, library):
+    path, encoding = library
+    rows = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").repartition(3)
+    both = rows.select("text", bytepairs.round_trip(rows.text, path).alias("both")).select("text", "both.*")
+    for r in both.collect():
+        assert r.ids == encoding.encode_ordinary(r.text or "") and r.decoded == (r.text or "")
+    plan = both._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("both(text") == 1
+
+
 def test_decoding_holds_back_cut_characters():
     pairs = bytepairs.BytePairs(tokenizer_file("byte_bpe_50k.tiktoken"))
     ids = memoryview(pairs.encode("a😀漢")).cast("i").tolist()
@@ -78,6 +88,15 @@ def test_known_words_are_not_read_again(monkeypatch):
     assert b" wordling" not in read
 
 
+def test_a_new_word_is_read_once_whatever_follows_it(monkeypatch):
+    """Words made up for the test."""
+    pairs = bytepairs.BytePairs(tokenizer_file("byte_bpe_50k.tiktoken"))
+    read, encode = [], pairs._transducer.encode
+    monkeypatch.setattr(pairs._transducer, "encode", lambda data: read.append(data) or encode(data))
+    pairs.encode("one wordling, two wordling. wordling! wordling")
+    assert read.count(b" wordling") == 1
+
+
 def test_texts_cut_at_any_white_space(library):
     """Texts made up for the test, even and uneven white space among letters and marks."""
     path, encoding = library
