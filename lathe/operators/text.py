search_index: words are gathered by file in one aggregation

Symptom: search_index wrote and read far more shuffle data than its input holds: 175 MB written and 238 MB read for 0.02 GB of text lines.
Evidence: Occurrences were shuffled once to add them up by line and again to gather the lines of each word and file; the exchange that sorts the index into its folders came on top. The executors spent 1659 JVM CPU seconds a GB.
Fix: One aggregation counts the occurrences and collects the distinct line offsets of each word and file. Every task gathers its own part first, so a word that fills the corpus still sends one row per task and file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 691 -> 437 s, shuffle 1.85 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 2887 -> 1612 s, shuffle 11.43 -> 5.82 GB, spill 2.30 -> 2.92 GB, read 2.16 -> 2.15 GB, longest task 49 -> 48 s, peak JVM execution memory of a task 1510 -> 403 MB; with hot keys, at 1 GB of input CPU 606 -> 400 s, shuffle 1.85 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -221,13 +221,12 @@ def inverted_index(df: DataFrame, col: str = "line") -> DataFrame:
     """``word, file_name, count, offsets``: occurrences of each word in each file, and the
     ascending offsets of the lines that hold it.
 
-    Occurrences are first added up by line, so a word that fills the corpus sends one row
-    per line, and its files are grouped apart from each other.
+    Each task first gathers its own part of every word and file, so a word that fills the
+    corpus sends one row per task and file, and its files are grouped apart from each other.
     """
     tokens = df.select("file_name", "offset", F.explode(token_array(col)).alias("word"))
-    by_line = tokens.groupBy("word", "file_name", "offset").agg(F.count("*").alias("n"))
-    return by_line.groupBy("word", "file_name").agg(
-        F.sum("n").alias("count"), F.sort_array(F.collect_list("offset")).alias("offsets")
+    return tokens.groupBy("word", "file_name").agg(
+        F.count("*").alias("count"), F.sort_array(F.collect_set("offset")).alias("offsets")
     )
 
 

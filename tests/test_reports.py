@@ -87,6 +87,15 @@ def test_words_are_looked_up_in_one_folder(spark, scratch):
     assert T.look_up(spark, f"{scratch}/index", "no such word").isEmpty()
 
 
+def test_index_gathers_lines_in_one_aggregation(spark):
+    rows = [("f", 6, "b"), ("f", 0, "a b a"), ("f", 6, "b"), ("g", 3, "a"), ("g", None, "a a"), (None, 1, "a"), ("f", 9, None), ("f", 12, " \t")]
+    index = T.inverted_index(spark.createDataFrame(rows, "file_name string, offset long, line string").repartition(4))
+    assert {tuple(map(str, r)) for r in index.collect()} == {
+        ("a", "f", "2", "[0]"), ("b", "f", "3", "[0, 6]"), ("a", "g", "3", "[3]"), ("a", "None", "1", "[1]"),
+    }
+    assert index._jdf.queryExecution().sparkPlan().toString().count("Aggregate(") == 2  # within tasks, then for each word and file
+
+
 def test_deliveries_with_conflicts(spark):
     lines = [("f", 0, "7;1;10;20;6"), ("f", 12, "7;01;10;20;6"), ("f", 25, "7;1;10;20;9"), ("f", 37, "8;1;10"), ("g", 0, "7;1;10;20;6")]
     fields = R.parse_delimited(spark.createDataFrame(lines, "file_name string, offset long, line string"), keep=("file_name", "offset", "line"))
