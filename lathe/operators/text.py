search_index: the written index is spread over its folders without sampling it

Symptom: search_index read half as much shuffle data again as it wrote: 147 MB against 98 MB for 0.02 GB of text lines.
Evidence: The index was cut into ranges before it was written. Ranges need a sample, for which Spark computed the whole index a first time and read its shuffle data twice.
Fix: Rows are dealt out by folder with a rebalance, so adaptive execution merges small folders and cuts large ones by size. A word in very many files still fills several tasks. In a folder cut into several files, each file is sorted by word, but their words overlap, so a lookup there opens more files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 691 -> 437 s, shuffle 1.85 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 2887 -> 1612 s, shuffle 11.43 -> 5.82 GB, spill 2.30 -> 2.92 GB, read 2.16 -> 2.15 GB, longest task 49 -> 48 s, peak JVM execution memory of a task 1510 -> 403 MB; with hot keys, at 1 GB of input CPU 606 -> 400 s, shuffle 1.85 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -237,8 +237,9 @@ def _shard(word: Column) -> Column:
 def write_index(index: DataFrame, path: str) -> None:
     """Store an index in folders by a hash of the word, sorted by word, for :func:`look_up`."""
     placed = index.withColumn("shard", _shard(F.col("word")))
-    # Ranges, not a hash of the shard, so that a word in very many files fills several tasks.
-    placed.repartitionByRange("shard", "word", "file_name").sortWithinPartitions("shard", "word", "file_name").write.partitionBy(
+    # Adaptive execution cuts large shards, so that a word in very many files fills several
+    # tasks, and, unlike ranges, it needs no sample for which the index is computed twice.
+    placed.hint("rebalance", F.col("shard")).sortWithinPartitions("shard", "word", "file_name").write.partitionBy(
         "shard"
     ).mode("errorifexists").parquet(path)
 

@@ -7,6 +7,7 @@ import statistics
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from lathe.operators import clusterjobs as C
 from lathe.operators import links
@@ -96,6 +97,28 @@ def test_index_gathers_lines_in_one_aggregation(spark):
     assert index._jdf.queryExecution().sparkPlan().toString().count("Aggregate(") == 2  # within tasks, then for each word and file
 
 
+def test_index_is_computed_once_and_common_words_are_cut(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def row(i):
+        seen.add(1)
+        return ("the" if i % 2 else f"w{i}", f"{i:05}" * 20, 1, [i])
+
+    rows = spark.sparkContext.parallelize(range(20000), 8).map(row)
+    keys = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before = [spark.conf.get(k) for k in keys]
+    try:
+        for k, v in zip(keys, ("true", "16k")):
+            spark.conf.set(k, v)
+        T.write_index(spark.createDataFrame(rows, "word string, file_name string, count long, offsets array<long>"), f"{scratch}/index")
+    finally:
+        for k, v in zip(keys, before):
+            spark.conf.set(k, v)
+    assert seen.value == 20000
+    found = T.look_up(spark, f"{scratch}/index", "the")
+    assert found.count() == 10000 and found.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_deliveries_with_conflicts(spark):
     lines = [("f", 0, "7;1;10;20;6"), ("f", 12, "7;01;10;20;6"), ("f", 25, "7;1;10;20;9"), ("f", 37, "8;1;10"), ("g", 0, "7;1;10;20;6")]
     fields = R.parse_delimited(spark.createDataFrame(lines, "file_name string, offset long, line string"), keep=("file_name", "offset", "line"))
