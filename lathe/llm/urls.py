op5_url_filters: pages are searched for tags without a lower-case copy of their text

Symptom: op5_url_filters took 99 CPU seconds a GB, 95 of them JVM CPU time, over 0.14 GB of pages.
Evidence: The stage that reads the pages and looks for canonical links and refresh tags took 9 of about 13 JVM CPU seconds. It turned every page into lower case and then tried two words at each character.
Fix: One case-insensitive search for the start of either tag runs on the text as it is. The expressions that take the links from the tags are the same, and the search admits every page that they can match.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 222 -> 164 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 561 -> 360 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 155 -> 155 MB; with hot keys, at 0.6 GB of input CPU 203 -> 180 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -25,6 +25,7 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _AFTER_SCHEME = r"(?s)^.*?://"
 _CANONICAL = r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""
 _REFRESH = r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>"""
+_EITHER = r"(?i)<(?:link|meta)\b[^>]*(?:canonical|http-equiv)"
 
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 
@@ -51,8 +52,8 @@ def page_links(pages: DataFrame) -> DataFrame:
         F.regexp_extract(F.regexp_extract("html", _CANONICAL, 0), r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)""", 1),
         F.regexp_extract(F.regexp_extract("html", _REFRESH, 0), r"""(?is)\burl\s*=\s*["']?([^"'\s>;]+)""", 1),
     )
-    # Few pages have such tags; the plain search spares the others the expressions.
-    tagged = pages.where("url is not null").where(F.lower("html").rlike(r"canonical|http-equiv"))
+    # One search for the start of either tag, in the text as it is, spares other pages the expressions.
+    tagged = pages.where("url is not null").where(F.col("html").rlike(_EITHER))
     found = tagged.select("url", F.explode(tags).alias("to")).where("to <> ''")
     host, path, _ = address_parts(F.col("url"))
     target = (

@@ -244,6 +244,22 @@ def test_quality_statistics(spark, documents, texts):
     assert empty.select(quality.judge(empty.text)).collect() == []
 
 
+def test_links_of_pages_are_found_without_copying_their_text(spark):
+    # Made-up pages: tags in capitals, over several lines, without quotes, and words that are no tags.
+    rows = [
+        ("http://a.com/x/1", '<p>é</p><LINK\n REL="Canonical"\n HREF="http://a.com/1">'), ("http://a.com/x/2", "<link href=2b rel=canonical>"),
+        ("http://a.com/x/3", '<Meta Http-Equiv="Refresh" content="0; URL=//b.com/3">'), ("http://a.com/x/4", "<link title='<b' rel='canonical' href='/4'>"),
+        ("http://a.com/5", "<p>canonical http-equiv</p><link rel=icon href=i>"), ("http://a.com/6", '<meta http-equiv="content-type" content="text/html">'),
+        ("http://a.com/7", "<link rel=canonical href=7"), ("http://a.com/8", ""), ("http://a.com/9", None), (None, "<link rel=canonical href=/n>"),
+    ]
+    found = urls.page_links(spark.createDataFrame(rows, "url string, html string"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("http://a.com/x/1", "http://a.com/1"), ("http://a.com/x/2", "http://a.com/x/2b"),
+        ("http://a.com/x/3", "http://b.com/3"), ("http://a.com/x/4", "http://a.com/4"),
+    ]
+    assert "lower(html" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_url_decisions_follow_links(spark):
     pages = spark.createDataFrame(
         [(1, "http://a.net/x", None), (2, "http://b.com/y", '<link rel="canonical" href="http://a.net/x">'),
