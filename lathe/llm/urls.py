op5_url_filters: the alias key of an address evaluates its parts once

Symptom: op5_url_filters still took 64 CPU seconds a GB over 0.14 GB of pages, most of them in a stage that reads 3 MB of addresses.
Evidence: That stage took 3 JVM CPU seconds. The alias key stood in a branch, where Spark does not share common parts of expressions, so each address went through the same regular expressions many times.
Fix: The key is a plain concatenation that is null when the host is empty.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 222 -> 164 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 561 -> 360 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 155 -> 155 MB; with hot keys, at 0.6 GB of input CPU 203 -> 180 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -43,7 +43,8 @@ def address_parts(url: Column) -> tuple[Column, Column, Column]:
 def alias_key(url: Column) -> Column:
     """What aliases by spelling share; null for an address without a host."""
     host, path, query = address_parts(url)
-    return F.when(host != "", F.concat(host, F.regexp_replace(path, "/$", ""), query))
+    # Without a branch around them, Spark evaluates the parts that the three share only once.
+    return F.concat(F.nullif(host, F.lit("")), F.regexp_replace(path, "/$", ""), query)
 
 
 def page_links(pages: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -260,6 +261,16 @@ def test_links_of_pages_are_found_without_copying_their_text(spark):
     assert "lower(html" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_alias_keys_share_their_parts(spark):
+    expected = {
+        None: None, "": None, "a.com/x": None, "http://": None, "http:///x/": None, "http://?q": None, "http://A.com": "a.com", "https://a.COM/#f": "a.com",
+        "http://a.com/X/?q=/#f": "a.com/X?q=/", "http://a.com//": "a.com/", "http://a.com?u=http://b.com/": "a.com?u=http://b.com/", "x\n://é.com/\n/": "é.com/\n",
+    }
+    keys = spark.createDataFrame([(u,) for u in expected], "url string").select("url", urls.alias_key(F.col("url")).alias("key"))
+    assert {r.url: r.key for r in keys.collect()} == expected
+    assert "CASE WHEN NOT" not in keys._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_url_decisions_follow_links(spark):
     pages = spark.createDataFrame(
         [(1, "http://a.net/x", None), (2, "http://b.com/y", '<link rel="canonical" href="http://a.net/x">'),
